@@ -33,6 +33,7 @@ from eventide.functions import json as J
 from eventide.functions import xml as X
 from eventide.functions.numbers import strip_space
 from eventide.functions.times import epoch_ms, iso_to_epoch_ms, utc_iso_text
+from eventide.operators.util import fenced as parsed_once
 
 FEEDS = ("xml", "xml_attr", "provider", "direct")
 
@@ -83,18 +84,6 @@ def _nonempty(col: Column) -> Column:
     return col.isNotNull() & (col != "")
 
 
-def parsed_once(df: DataFrame, *cols: Column | str) -> DataFrame:
-    """Project ``cols`` so that later filters cannot re-run the parse below it.
-
-    The optimizer pushes a filter through a deterministic projection by
-    substituting the projected expressions into the condition, which would
-    repeat an expensive ``from_xml``/``from_json`` once in the filter and once
-    in the projection.  A non-deterministic column (the partition id) keeps
-    the filter above this projection, so each payload is parsed once.
-    """
-    return df.select(*cols, F.spark_partition_id().alias("_part"))
-
-
 # ---------------------------------------------------------------------------
 # Well-formedness
 # ---------------------------------------------------------------------------
@@ -159,7 +148,8 @@ def parse_xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFram
     control, action = text["control"], text["action"]
     both = control.isNotNull() & action.isNotNull()
     extras = [text[t].alias(t) for t in tags if t not in X.CHILD_TAGS]
-    return good.select(
+    return parsed_once(
+        good,
         "seq",
         "received_at",
         F.lit("iox").alias("source"),
@@ -176,7 +166,7 @@ def parse_xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFram
         text["eventInfo"].alias("event_info"),
         F.col("payload").alias("raw_xml"),
         *extras,
-    )
+    ).drop("_part")
 
 
 def _with_null_node(line: Column) -> Column:
@@ -200,7 +190,8 @@ def xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFrame:
     # Handler: a null value falls back to the action.
     parsed = parsed.withColumn("value", F.coalesce(F.col("value"), F.col("action")))
     cols = parsed.columns
-    return parsed.select(
+    return parsed_once(
+        parsed,
         "seq",
         "received_at",
         F.lit("xml").alias("feed"),
@@ -234,7 +225,7 @@ def xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFrame:
                 )
             )
         ).alias("log_line"),
-    )
+    ).drop("_part")
 
 
 # ---------------------------------------------------------------------------
@@ -262,7 +253,8 @@ def parse_attribute_events(raw: DataFrame) -> DataFrame:
         ).alias("_x"),
     )
     good = parsed.filter(X.xml_well_formed(F.col("payload"), F.col("_x._corrupt_record")))
-    return good.select(
+    return parsed_once(
+        good,
         "seq",
         "received_at",
         F.lit("iox").alias("source"),
@@ -274,7 +266,7 @@ def parse_attribute_events(raw: DataFrame) -> DataFrame:
         _int_text(F.col("_x.eventInfo._prec")).alias("prec"),
         X.root_attributes(F.col("payload")).alias("attributes"),
         F.col("payload").alias("raw_xml"),
-    )
+    ).drop("_part")
 
 
 def attribute_events(raw: DataFrame) -> DataFrame:
@@ -282,7 +274,8 @@ def attribute_events(raw: DataFrame) -> DataFrame:
     parsed = parse_attribute_events(raw).withColumn(
         "timestamp", utc_iso_text(F.col("received_at"))
     )
-    return parsed.select(
+    return parsed_once(
+        parsed,
         "seq",
         "received_at",
         F.lit("xml_attr").alias("feed"),
@@ -311,7 +304,7 @@ def attribute_events(raw: DataFrame) -> DataFrame:
                 )
             )
         ).alias("log_line"),
-    )
+    ).drop("_part")
 
 
 # ---------------------------------------------------------------------------
@@ -549,7 +542,8 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool) -> DataFra
         )
         log_line = F.when(short, short_line).otherwise(log_line)
 
-    return df.select(
+    return parsed_once(
+        df,
         "seq",
         "received_at",
         F.lit(feed).alias("feed"),
@@ -563,7 +557,7 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool) -> DataFra
         J.get_key(f, "fmtAct").alias("fmt_act"),
         event_time_ms.alias("event_time_ms"),
         log_line.alias("log_line"),
-    )
+    ).drop("_part")
 
 
 def provider_events(raw: DataFrame, unwrap_action: bool = False) -> DataFrame:
@@ -604,7 +598,8 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
     )
     a = F.col("_a")
     ts_present = J.has_key(f, "timestamp")
-    return df.select(
+    return parsed_once(
+        df,
         "seq",
         "received_at",
         F.when(J.has_key(f, "source"), J.get_key(f, "source"))
@@ -619,7 +614,7 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
         J.get_key(f, "action").alias("action"),
         F.when(F.col("_m").isNotNull(), F.col("_vm")).alias("values"),
         F.when(a.isNotNull() & (F.size(a) < 2), a).alias("payload_list"),
-    )
+    ).drop("_part")
 
 
 def adapt_events(raw: DataFrame) -> DataFrame:
@@ -674,7 +669,7 @@ def resolve_value(events: DataFrame) -> DataFrame:
     )
     keep = [c for c in events.columns if c not in ("control", "value", "node_id")]
     out = _with_handler(df)
-    return out.select(*keep, "control", "value")
+    return parsed_once(out, *keep, "control", "value").drop("_part")
 
 
 # ---------------------------------------------------------------------------

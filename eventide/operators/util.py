@@ -56,3 +56,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def fenced(df: DataFrame, *cols) -> DataFrame:
+    """Project ``cols`` (plus a ``_part`` column) behind an optimizer fence.
+
+    The optimizer pushes a filter through a deterministic projection by
+    substituting the projected expressions into the condition.  Over a chain
+    of derived columns that repeats expensive work (a ``from_xml`` or
+    ``from_json`` parse) and can grow the expression tree with every layer.  A
+    non-deterministic column -- the partition id -- keeps later filters above
+    this projection, so each expression is computed once per row.  The
+    always-true filter on that column keeps it referenced, so column pruning
+    cannot remove the fence once callers drop ``_part``.
+    """
+    return df.select(*cols, F.spark_partition_id().alias("_part")).filter(F.col("_part") >= 0)
