@@ -271,13 +271,21 @@ def correlate_series(history: DataFrame, min_overlap: int = 3) -> DataFrame:
         F.covar_samp("ma", "mb").alias("_cov"),
         F.stddev_samp("ma").alias("_sa"),
         F.stddev_samp("mb").alias("_sb"),
+        (F.min("ma") < F.max("ma")).alias("_va"),
+        (F.min("mb") < F.max("mb")).alias("_vb"),
     )
+    # A constant sequence is detected exactly (min = max), not by a rounded deviation.
     r = F.when(
-        (F.col("_sa") > 0) & (F.col("_sb") > 0),
+        F.col("_va") & F.col("_vb"),
         F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sb")),
     )
     return stats.filter(F.col("n_days") >= min_overlap).select(
-        "node_address", "property_a", "property_b", "n_days", F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)).alias("r")
+        "node_address",
+        "property_a",
+        "property_b",
+        "n_days",
+        # Clamp rounding overshoot to [-1, 1]; least/greatest skip nulls, so guard them.
+        F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("r"),
     )
 
 
