@@ -338,10 +338,10 @@ def learned_anomaly_scores(
 ) -> DataFrame:
     """Score readings against robust profiles learned from the stored history.
 
-    History readings are scored against their series' profile for the same
-    UTC hour of day, falling back to the whole-series profile when that hour
-    has fewer than ``min_support`` values; device-log readings against their
-    node's profile.  A profile is the median and the median absolute deviation
+    History readings are scored against their series' level for the same UTC
+    hour of day (the whole-series level when that hour has fewer than
+    ``min_support`` values) with the larger of the hour's and the series'
+    spread; device-log readings against their node's profile.  A profile is the median and the median absolute deviation
     (both from quantile sketches, so no group is ever collected), and the
     score is ``|x - median| / (1.4826 * MAD)``.  ``is_anomaly`` is ``score >
     threshold``; a zero MAD gives a null score.
@@ -383,7 +383,9 @@ def learned_anomaly_scores(
         series.select(*keys, F.col("median").alias("s_med"), F.col("mad").alias("s_mad")), keys, "left"
     ).join(hourly.select(*keys, "hour", F.col("median").alias("h_med"), F.col("mad").alias("h_mad")), keys + ["hour"], "left")
     med = F.coalesce("h_med", "s_med")
-    mad = F.when(F.col("h_med").isNotNull(), F.col("h_mad")).otherwise(F.col("s_mad"))
+    # The hour sets the expected level; its spread, from fewer values, never
+    # undercuts the whole-series spread.
+    mad = F.greatest(F.coalesce("h_mad", "s_mad"), F.col("s_mad"))
     spread = F.lit(1.4826) * mad
     score = F.when(spread > 0, F.abs(F.col("x") - med) / spread)
     return scored.select(
