@@ -58,3 +58,16 @@ def iso_to_timestamp(text: Column) -> Column:
 def iso_to_epoch_ms(text: Column) -> Column:
     """ISO text to epoch milliseconds (rounded down); null when not accepted."""
     return epoch_ms(iso_to_timestamp(text))
+
+
+def utc_wall_text(ts: Column) -> Column:
+    """Zoneless ISO text of an instant in UTC, the fraction left out when zero.
+
+    This is the layout of the stored readings table (``YYYY-MM-DDTHH:MM:SS``
+    or ``YYYY-MM-DDTHH:MM:SS.ffffff``).
+    """
+    wall = _to_utc_wall(ts)
+    whole = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) == 0
+    return F.when(whole, F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")).otherwise(
+        F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.functions.times import utc_day
 from eventide.functions.xml import escape_text
 from eventide.operators.filters import history_predicate
-from eventide.operators.util import epoch_micros, to_instant
+from eventide.operators.util import broadcast_if_small, epoch_micros, to_instant
 from eventide.schemas import HISTORY_COLUMNS
 
 SERIES = ("node_address", "property_id")
@@ -309,7 +309,15 @@ def adaptive_pages(history: DataFrame, start, end, max_rows: int = 5000) -> Data
         length //= 2
         levels += 1
     t = F.unix_micros(F.col("event_time"))
-    rows = history.filter(history_predicate(start=start, end=end)).select("node_address", t.alias("t"))
+    in_range = history.filter(history_predicate(start=start, end=end)).select("node_address", t.alias("t"))
+    # Most nodes never split: one grouped count settles them, and only the
+    # rows of nodes over the limit walk down the halving levels.
+    per_node = in_range.groupBy("node_address").count()
+    whole = per_node.filter(F.col("count") <= max_rows).select(
+        "node_address", F.lit(s_us).alias("s"), F.lit(e_us).alias("e"), F.col("count").alias("row_count")
+    )
+    heavy = broadcast_if_small(per_node.filter(F.col("count") > max_rows).select("node_address"), 1_000_000)
+    rows = in_range.join(heavy, "node_address", "left_semi")
 
     init = F.array(F.struct(F.lit(s_us).alias("s"), F.lit(e_us).alias("e")))
 
@@ -351,7 +359,7 @@ def adaptive_pages(history: DataFrame, start, end, max_rows: int = 5000) -> Data
     final_children = child_counts.filter(~split_cond).select(
         "node_address", "s", "e", F.col("count").alias("row_count")
     )
-    pages = roots.unionByName(final_children)
+    pages = whole.unionByName(roots).unionByName(final_children)
     return pages.select(
         "node_address",
         F.timestamp_micros("s").alias("page_start"),

@@ -119,12 +119,37 @@ def split_malformed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejected
 
 
+def _flag_or_drop(df: DataFrame, parses: Column, keep_malformed: bool) -> DataFrame:
+    """Drop rows that do not parse, or keep them flagged in ``_malformed``."""
+    if keep_malformed:
+        return df.withColumn("_malformed", ~parses)
+    return df.filter(parses)
+
+
+def _malformed_cols(keep_malformed: bool, payload: str | None = None) -> list[Column]:
+    if not keep_malformed:
+        return []
+    cols = [F.col("_malformed").alias("malformed")]
+    if payload:
+        cols.append(F.when(F.col("_malformed"), F.col(payload)).alias("payload"))
+    return cols
+
+
+def _carry_malformed(keep_malformed: bool, payload: str) -> list[Column]:
+    """Pass ``malformed`` on, with the raw payload of malformed rows."""
+    if not keep_malformed:
+        return []
+    return [F.col("malformed"), F.when(F.col("malformed"), F.col(payload)).alias("payload")]
+
+
 # ---------------------------------------------------------------------------
 # Child-form XML
 # ---------------------------------------------------------------------------
 
 
-def parse_xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFrame:
+def parse_xml_events(
+    raw: DataFrame, extra_tags: Sequence[str] = (), keep_malformed: bool = False
+) -> DataFrame:
     """Parse child-form XML messages (feed ``xml``) into event fields.
 
     Each child element's own text, trimmed, becomes field ``tag`` when it is
@@ -133,7 +158,7 @@ def parse_xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFram
     control and action are both present, ``value`` is the action and
     ``values`` is ``{control: action}``.  Root attributes are kept in
     ``attributes`` and the message text in ``raw_xml``.  Malformed messages
-    give no row.
+    give no row, unless ``keep_malformed`` keeps them flagged in ``malformed``.
     """
     tags = tuple(X.CHILD_TAGS) + tuple(t for t in extra_tags if t not in X.CHILD_TAGS)
     parsed = parsed_once(
@@ -143,7 +168,9 @@ def parse_xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFram
         "payload",
         X.parse_children(F.col("payload"), tags).alias("_x"),
     )
-    good = parsed.filter(X.xml_well_formed(F.col("payload"), F.col("_x._corrupt_record")))
+    good = _flag_or_drop(
+        parsed, X.xml_well_formed(F.col("payload"), F.col("_x._corrupt_record")), keep_malformed
+    )
     text = {t: X.child_text(F.col("_x").getField(t)) for t in tags}
     control, action = text["control"], text["action"]
     both = control.isNotNull() & action.isNotNull()
@@ -166,6 +193,7 @@ def parse_xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFram
         text["eventInfo"].alias("event_info"),
         F.col("payload").alias("raw_xml"),
         *extras,
+        *_malformed_cols(keep_malformed),
     ).drop("_part")
 
 
@@ -178,17 +206,19 @@ def _with_null_node(line: Column) -> Column:
     ).otherwise(line)
 
 
-def xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFrame:
+def xml_events(raw: DataFrame, extra_tags: Sequence[str] = (), keep_malformed: bool = False) -> DataFrame:
     """Child-form XML messages as canonical events (handler rules applied).
 
     XML events are stamped with their arrival time.  After the handler, the
     value is the action whenever an action is present.
     """
-    parsed = parse_xml_events(raw, extra_tags).withColumn(
-        "timestamp", utc_iso_text(F.col("received_at"))
+    parsed = parse_xml_events(raw, extra_tags, keep_malformed).withColumns(
+        {
+            "timestamp": utc_iso_text(F.col("received_at")),
+            # Handler: a null value falls back to the action.
+            "value": F.coalesce(F.col("value"), F.col("action")),
+        }
     )
-    # Handler: a null value falls back to the action.
-    parsed = parsed.withColumn("value", F.coalesce(F.col("value"), F.col("action")))
     cols = parsed.columns
     return parsed_once(
         parsed,
@@ -225,6 +255,7 @@ def xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFrame:
                 )
             )
         ).alias("log_line"),
+        *_carry_malformed(keep_malformed, "raw_xml"),
     ).drop("_part")
 
 
@@ -233,7 +264,7 @@ def xml_events(raw: DataFrame, extra_tags: Sequence[str] = ()) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def parse_attribute_events(raw: DataFrame) -> DataFrame:
+def parse_attribute_events(raw: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Parse attribute-form XML messages (feed ``xml_attr``).
 
     ``control``, ``action`` and ``node`` are the root attributes as written;
@@ -252,7 +283,9 @@ def parse_attribute_events(raw: DataFrame) -> DataFrame:
             {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"},
         ).alias("_x"),
     )
-    good = parsed.filter(X.xml_well_formed(F.col("payload"), F.col("_x._corrupt_record")))
+    good = _flag_or_drop(
+        parsed, X.xml_well_formed(F.col("payload"), F.col("_x._corrupt_record")), keep_malformed
+    )
     return parsed_once(
         good,
         "seq",
@@ -266,12 +299,13 @@ def parse_attribute_events(raw: DataFrame) -> DataFrame:
         _int_text(F.col("_x.eventInfo._prec")).alias("prec"),
         X.root_attributes(F.col("payload")).alias("attributes"),
         F.col("payload").alias("raw_xml"),
+        *_malformed_cols(keep_malformed),
     ).drop("_part")
 
 
-def attribute_events(raw: DataFrame) -> DataFrame:
+def attribute_events(raw: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Attribute-form XML messages as canonical events, stamped on arrival."""
-    parsed = parse_attribute_events(raw).withColumn(
+    parsed = parse_attribute_events(raw, keep_malformed).withColumn(
         "timestamp", utc_iso_text(F.col("received_at"))
     )
     return parsed_once(
@@ -304,6 +338,7 @@ def attribute_events(raw: DataFrame) -> DataFrame:
                 )
             )
         ).alias("log_line"),
+        *_carry_malformed(keep_malformed, "raw_xml"),
     ).drop("_part")
 
 
@@ -317,7 +352,7 @@ def _values_map(values_text: Column, dtype: str) -> Column:
     return F.when(t.startswith("{") & t.endswith("}"), F.from_json(t, f"map<string,{dtype}>"))
 
 
-def _json_stage(raw: DataFrame, feed: str, typed: bool) -> DataFrame:
+def _json_stage(raw: DataFrame, feed: str, typed: bool, keep_malformed: bool = False) -> DataFrame:
     """Messages of one JSON feed parsed once; unparseable payloads dropped.
 
     ``_f`` is the text field map: an object's keys, or ``{node_id, value}``
@@ -336,28 +371,29 @@ def _json_stage(raw: DataFrame, feed: str, typed: bool) -> DataFrame:
             J.json_object_typed(F.col("payload")).alias("_mv"),
             J.json_array_typed(F.col("payload")).alias("_av"),
         ]
+    if keep_malformed:
+        cols.append("payload")
     df = parsed_once(raw.filter(F.col("feed") == feed), *cols)
-    df = df.filter(F.col("_m").isNotNull() | F.col("_a").isNotNull())
+    df = _flag_or_drop(df, F.col("_m").isNotNull() | F.col("_a").isNotNull(), keep_malformed)
     m, a = F.col("_m"), F.col("_a")
     pair = a.isNotNull() & (F.size(a) >= 2)
-    df = df.withColumn(
-        "_f",
-        F.when(m.isNotNull(), m)
+    fields = {
+        "_f": F.when(m.isNotNull(), m)
         .when(pair, F.create_map(F.lit("node_id"), a[0], F.lit("value"), a[1]))
-        .otherwise(F.create_map().cast(J.TEXT_MAP)),
-    )
+        .otherwise(F.create_map().cast(J.TEXT_MAP))
+    }
     if typed:
         av = F.col("_av")
-        df = df.withColumn(
-            "_fv",
+        fields["_fv"] = (
             F.when(m.isNotNull(), F.col("_mv"))
             .when(pair, F.create_map(F.lit("node_id"), av[0], F.lit("value"), av[1]))
-            .otherwise(F.create_map().cast(J.VARIANT_MAP)),
+            .otherwise(F.create_map().cast(J.VARIANT_MAP))
         )
-    df = df.withColumn("_vm", _values_map(J.get_key(F.col("_f"), "values"), "string"))
+    df = df.withColumns(fields)
+    nested = {"_vm": _values_map(J.get_key(F.col("_f"), "values"), "string")}
     if typed:
-        df = df.withColumn("_vmv", _values_map(J.get_key(F.col("_f"), "values"), "variant"))
-    return df
+        nested["_vmv"] = _values_map(J.get_key(F.col("_f"), "values"), "variant")
+    return df.withColumns(nested)
 
 
 def _with_handler(df: DataFrame) -> DataFrame:
@@ -380,13 +416,13 @@ def _with_handler(df: DataFrame) -> DataFrame:
     has_st = F.coalesce(F.map_contains_key(vm, F.lit("ST")), F.lit(False))
     first_key = F.try_element_at(F.map_keys(vm), F.lit(1))
     from_values = F.col("_value0").isNull() & vm_ok
-    df = df.withColumn(
-        "_value_key", F.when(from_values & has_st, F.lit("ST")).when(from_values, first_key)
-    ).withColumn(
-        "node_id",
-        F.when(F.col("_node_present"), F.col("_node0")).otherwise(
-            F.when(_nonempty(node), node).otherwise(J.get_key(f, "address"))
-        ),
+    df = df.withColumns(
+        {
+            "_value_key": F.when(from_values & has_st, F.lit("ST")).when(from_values, first_key),
+            "node_id": F.when(F.col("_node_present"), F.col("_node0")).otherwise(
+                F.when(_nonempty(node), node).otherwise(J.get_key(f, "address"))
+            ),
+        }
     )
     key = F.col("_value_key")
     df = df.withColumn(
@@ -397,19 +433,18 @@ def _with_handler(df: DataFrame) -> DataFrame:
     )
     action = J.get_key(f, "action")
     control_present = J.has_key(f, "control")
-    return (
-        df.withColumn("value", F.coalesce(F.col("_value1"), action))
-        .withColumn("control", F.when(control_present, J.get_key(f, "control")).otherwise(key))
-        .withColumn("_control_set", control_present | key.isNotNull())
-        .withColumn(
-            "_value_origin",
-            F.when(F.col("_value0").isNotNull(), F.lit("own"))
+    return df.withColumns(
+        {
+            "value": F.coalesce(F.col("_value1"), action),
+            "control": F.when(control_present, J.get_key(f, "control")).otherwise(key),
+            "_control_set": control_present | key.isNotNull(),
+            "_value_origin": F.when(F.col("_value0").isNotNull(), F.lit("own"))
             .when(F.col("_value1").isNotNull(), F.lit("values"))
             .when(action.isNotNull(), F.lit("action"))
             .when(key.isNotNull(), F.lit("values"))
             .when(F.col("_value_present"), F.lit("own"))
             .otherwise(F.lit("none")),
-        )
+        }
     )
 
 
@@ -439,7 +474,7 @@ def _typed_line(
 
 def _first_present_cols(df: DataFrame, m: str, keys: tuple[str, ...], name: str, pick=None) -> DataFrame:
     present, value = J.first_present(F.col(m), keys, pick or J.get_key)
-    return df.withColumn(f"_{name}_present", present).withColumn(f"_{name}0", value)
+    return df.withColumns({f"_{name}_present": present, f"_{name}0": value})
 
 
 def _unwrap_pick(inner_col: str):
@@ -457,7 +492,7 @@ def _unwrap_pick(inner_col: str):
     return pick
 
 
-def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool) -> DataFrame:
+def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malformed: bool = False) -> DataFrame:
     """Provider or direct messages to canonical events.
 
     Provider: ``source`` defaults to ``nucore`` when its key is absent, the
@@ -467,15 +502,20 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool) -> DataFra
     message's own ``timestamp`` key only.
     """
     provider = feed == "provider"
-    df = _json_stage(raw, feed, typed=True)
+    df = _json_stage(raw, feed, typed=True, keep_malformed=keep_malformed)
     if not provider:
-        df = df.filter(F.col("_m").isNotNull() | (F.size(F.col("_a")) == 2))
+        pair_or_object = F.col("_m").isNotNull() | (F.size(F.col("_a")) == 2)
+        df = df.filter(pair_or_object | F.col("_malformed") if keep_malformed else pair_or_object)
     f, fv = F.col("_f"), F.col("_fv")
     received_iso = utc_iso_text(F.col("received_at"))
     if provider:
         if unwrap_action:
-            df = df.withColumn("_inner", _values_map(J.get_key(f, "action"), "string"))
-            df = df.withColumn("_inner_v", _values_map(J.get_key(f, "action"), "variant"))
+            df = df.withColumns(
+                {
+                    "_inner": _values_map(J.get_key(f, "action"), "string"),
+                    "_inner_v": _values_map(J.get_key(f, "action"), "variant"),
+                }
+            )
         df = _first_present_cols(df, "_f", NODE_KEYS, "node")
         df = _first_present_cols(
             df, "_f", ("value",) + VALUE_ALIASES, "value",
@@ -496,11 +536,13 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool) -> DataFra
             fv, ("value",) + VALUE_ALIASES, _unwrap_pick("_inner_v") if unwrap_action else J.get_key
         )
     else:
-        df = (
-            df.withColumn("_node_present", J.has_key(f, "node_id"))
-            .withColumn("_node0", J.get_key(f, "node_id"))
-            .withColumn("_value_present", J.has_key(f, "value"))
-            .withColumn("_value0", J.get_key(f, "value"))
+        df = df.withColumns(
+            {
+                "_node_present": J.has_key(f, "node_id"),
+                "_node0": J.get_key(f, "node_id"),
+                "_value_present": J.has_key(f, "value"),
+                "_value0": J.get_key(f, "value"),
+            }
         )
         src = J.get_key(f, "source")
         source = F.when(src.isNotNull(), src).otherwise(F.lit("iox"))
@@ -557,17 +599,18 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool) -> DataFra
         J.get_key(f, "fmtAct").alias("fmt_act"),
         event_time_ms.alias("event_time_ms"),
         log_line.alias("log_line"),
+        *_malformed_cols(keep_malformed, "payload"),
     ).drop("_part")
 
 
-def provider_events(raw: DataFrame, unwrap_action: bool = False) -> DataFrame:
+def provider_events(raw: DataFrame, unwrap_action: bool = False, keep_malformed: bool = False) -> DataFrame:
     """Provider-callback messages as canonical events (handler rules applied)."""
-    return _json_feed_events(raw, "provider", unwrap_action)
+    return _json_feed_events(raw, "provider", unwrap_action, keep_malformed)
 
 
-def direct_events(raw: DataFrame) -> DataFrame:
+def direct_events(raw: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Direct-feed messages as canonical events (handler rules applied)."""
-    return _json_feed_events(raw, "direct", False)
+    return _json_feed_events(raw, "direct", False, keep_malformed)
 
 
 # ---------------------------------------------------------------------------
@@ -682,20 +725,25 @@ def normalize_events(
     feeds: Sequence[str] = FEEDS,
     extra_tags: Sequence[str] = (),
     unwrap_action: bool = False,
+    keep_malformed: bool = False,
 ) -> DataFrame:
     """Canonical events of the chosen feeds, handler rules applied, unfiltered.
 
-    Malformed messages give no row.  Nothing is deduplicated: redelivered
-    messages give repeated events and both feeds' reports of one change stay
-    separate rows.
+    Malformed messages give no row -- or, with ``keep_malformed``, a row
+    flagged ``malformed`` that carries its raw ``payload``, so one parse
+    serves both the events and the quarantine.  Nothing is deduplicated:
+    redelivered messages give repeated events and both feeds' reports of one
+    change stay separate rows.
     """
+    k = keep_malformed
     builders = {
-        "xml": lambda: xml_events(raw, extra_tags),
-        "xml_attr": lambda: attribute_events(raw),
-        "provider": lambda: provider_events(raw, unwrap_action),
-        "direct": lambda: direct_events(raw),
+        "xml": lambda: xml_events(raw, extra_tags, k),
+        "xml_attr": lambda: attribute_events(raw, k),
+        "provider": lambda: provider_events(raw, unwrap_action, k),
+        "direct": lambda: direct_events(raw, k),
     }
-    parts = [builders[f]().select(*CANONICAL) for f in feeds]
+    columns = CANONICAL + (("malformed", "payload") if k else ())
+    parts = [builders[f]().select(*columns) for f in feeds]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

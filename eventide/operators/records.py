@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import parse_number, strip_space
-from eventide.functions.times import utc_iso_text
+from eventide.functions.times import utc_wall_text
 
 
 def callback_records(events: DataFrame) -> DataFrame:
@@ -54,10 +54,14 @@ def numeric_readings(events: DataFrame, uom: int = 2) -> DataFrame:
 
 
 def device_log_rows(readings: DataFrame) -> DataFrame:
-    """Readings in the ``device_logs`` layout: ``id, timestamp, node_id, value, uom``."""
+    """Readings in the ``device_logs`` layout: ``id, timestamp, node_id, value, uom``.
+
+    ``timestamp`` is the arrival time as zoneless ISO text in UTC, like the
+    stored rows.
+    """
     return readings.select(
         F.col("seq").alias("id"),
-        utc_iso_text(F.col("recorded_at")).alias("timestamp"),
+        utc_wall_text(F.col("recorded_at")).alias("timestamp"),
         "node_id",
         F.col("value_num").alias("value"),
         F.col("uom").cast("int").alias("uom"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.filters import complete_events
-from eventide.operators.normalize import FEEDS, normalize_events, split_malformed
+from eventide.operators.normalize import FEEDS, normalize_events
 from eventide.session import run_folder
 from eventide.sinks.writers import (
     write_callback_log,
@@ -75,16 +75,33 @@ def ingest_batch(
         staged=f"{out_dir}/_parsed",
     )
     selected = raw.filter(F.col("feed").isin(*feeds))
-    _, rejected = split_malformed(selected)
+    parsed, rejected = stage_parsed(spark, selected, run.staged, feeds, extra_tags)
     write_quarantine(rejected, run.quarantine, mode)
-    normalize_events(selected, feeds, extra_tags).write.mode("overwrite").parquet(run.staged)
-    parsed = spark.read.parquet(run.staged)
     write_event_log(parsed, run.event_log, mode)
     write_callback_log(parsed, run.callback_log, mode)
     write_events_table(complete_events(parsed).select(*EVENT_OUTPUT), run.events, mode)
     return run
 
 
+def stage_parsed(
+    spark: SparkSession,
+    raw: DataFrame,
+    path: str,
+    feeds: Sequence[str] = FEEDS,
+    extra_tags: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Parse once into a staging table; return (parsed events, rejected raw rows).
+
+    Malformed messages are kept in the staging table with a flag and their raw
+    payload, so the quarantine needs no second parse.
+    """
+    normalize_events(raw, feeds, extra_tags, keep_malformed=True).write.mode("overwrite").parquet(path)
+    staged = spark.read.parquet(path)
+    parsed = staged.filter(~F.col("malformed")).drop("malformed", "payload")
+    rejected = staged.filter(F.col("malformed")).select("seq", "received_at", "feed", "payload")
+    return parsed, rejected
+
+
 def read_ingested_events(spark: SparkSession, run: IngestRun) -> DataFrame:
     return spark.read.parquet(run.events).select(*EVENT_OUTPUT)
 

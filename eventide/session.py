@@ -15,13 +15,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the operators are written for: UTC rendering, adaptive execution
-# with skew-join splitting, and a modest broadcast threshold.
+# with skew-join splitting, a modest broadcast threshold, and no whole-stage
+# code generation for methods too large for the JVM to compile (the parsing
+# projections are wide; interpreted bytecode would be slower than plain
+# expression evaluation).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

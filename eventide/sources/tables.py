@@ -12,9 +12,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text that is parsed row by row (XML, JSON).
+TEXT_TABLES = ("raw_events", "log_lines", "history_responses")
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, which
+    then do all of the per-row parsing alone.  Only in that case are the rows
+    dealt round-robin over the default parallelism; a scan that already has
+    enough splits -- any large table -- is returned untouched, with no shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of a stored table with its fixed schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return spread_narrow_scan(df) if name in TEXT_TABLES else df
 
 
 def read_raw_events(
@@ -30,7 +50,7 @@ def read_raw_events(
     file stream; the union of all micro-batches is the same multiset of rows.
     """
     if not streaming:
-        return spark.read.schema(schemas.RAW_EVENTS).parquet(path)
+        return spread_narrow_scan(spark.read.schema(schemas.RAW_EVENTS).parquet(path))
     reader = spark.readStream.schema(schemas.RAW_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -66,3 +66,11 @@ def test_telemetry_partials_equal_batch_report(spark, sf0001, tmp_path):
     fn(raw.filter(F.col("seq") > cut), 1)
     expected = telemetry_report(N.normalize_events(raw, ("xml", "provider")))
     assert rows(P.read_telemetry(spark, out)) == rows(expected)
+
+
+def test_ingest_quarantine_equals_split(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "raw_events")
+    run = I.ingest_batch(spark, raw, str(tmp_path / "run"), N.FEEDS)
+    quarantined = spark.read.parquet(run.quarantine)
+    _, rejected = N.split_malformed(raw)
+    assert rows(quarantined) == rows(rejected)
