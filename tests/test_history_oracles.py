@@ -1,4 +1,6 @@
-"""History and report jobs against their reference SQL, at sf0.01."""
+"""History and report jobs against their reference SQL, on sf0.01 and on the odd tables."""
+
+import os
 
 import pytest
 
@@ -31,7 +33,9 @@ def test_every_sql_has_a_job():
     assert set(oracle_queries()) <= set(JOBS)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_sql(spark, sf001, name):
+def test_job_matches_sql(spark, data_root, folder, name):
+    data = os.path.join(data_root, folder)
     sql = oracle_queries()[name]
-    assert_same_rows(JOBS[name](spark, sf001), duckdb_result(sf001, sql), rel=1e-7)
+    assert_same_rows(JOBS[name](spark, data), duckdb_result(data, sql), rel=1e-7)
