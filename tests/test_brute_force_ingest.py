@@ -1,0 +1,51 @@
+"""Spark ingest against the plain-Python handler rules, on whole tables."""
+
+import os
+
+import pytest
+
+from eventide.operators import normalize as N
+from eventide.sources import read_table
+from tests import brute_force as B
+
+COLUMNS = ["seq", "source", "node_id", "control", "action", "value", "fmt_name", "fmt_act", "event_time_ms"]
+
+
+def _key(r):
+    return tuple("" if x is None else str(x) for x in r)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("feed", ["xml", "xml_attr", "provider", "direct"])
+def test_events_match_plain_python(spark, data_root, folder, feed):
+    raw = read_table(spark, os.path.join(data_root, folder), "raw_events")
+    raw_rows = [tuple(r) for r in raw.collect()]
+    want = sorted(B.events(raw_rows, (feed,)), key=_key)
+    got = sorted((tuple(r) for r in N.normalize_events(raw, (feed,)).select(*COLUMNS).collect()), key=_key)
+    assert len(got) == len(want)
+    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatches[:5]
+
+
+def test_out_of_range_and_readings_match_plain_python(spark, sf001):
+    import math
+
+    from eventide.plans import events as E
+
+    raw_rows = [tuple(r) for r in read_table(spark, sf001, "raw_events").collect()]
+    xml_complete = [e for e in B.events(raw_rows, ("xml",)) if e[2] is not None and e[5] is not None]
+    want = sorted((e[0], e[2], e[5]) for e in xml_complete if B.is_anomaly(e[5]))
+    got = sorted((r.seq, r.node_id, r.value) for r in E.out_of_range_readings(spark, sf001).collect())
+    assert got == want
+
+    complete = [e for e in B.events(raw_rows, ("xml", "provider")) if e[2] is not None and e[5] is not None]
+    want_n = sorted(
+        (e[0], "nan" if math.isnan(B.number(e[5])) else B.number(e[5]))
+        for e in complete
+        if B.number(e[5]) is not None
+    )
+    got_n = sorted(
+        (r.seq, "nan" if math.isnan(r.value_num) else r.value_num)
+        for r in E.numeric_readings(spark, sf001).collect()
+    )
+    assert got_n == want_n
