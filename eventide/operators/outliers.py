@@ -178,16 +178,19 @@ def robust_baseline(history: DataFrame, sigma: float = 3.0, min_keep: int = 5) -
     Each round computes the mean ``m`` and sample deviation ``s`` of the kept
     values and drops those with ``|x - m| > sigma * s``.  A series stops when a
     round drops nothing, ``s`` is 0 or undefined, or fewer than ``min_keep``
-    values would remain (then the previous set stays).  The kept set is always
-    an interval of values, so the per-series state is one row; each round is
-    one grouped aggregation over the readings of still-active series, and the
-    state is checkpointed so lineage stays short.  The loop ends when every
+    values would remain (then the previous set stays).
+
+    The kept set of a series is always an interval of its values, so the
+    per-series state is one row.  Each round aggregates only the values still
+    kept by still-active series, read from the previous round's checkpoint, so
+    the data shrinks round by round instead of being rescanned; state and kept
+    values are checkpointed to the shared checkpoint folder, which keeps
+    lineage short and survives lost executors.  The loop ends when every
     series has stopped.
     """
-    spark = history.sparkSession
     from eventide.session import checkpoint_root
 
-    checkpoint_root(spark)
+    checkpoint_root(history.sparkSession)
     vals = history.filter(is_finite(F.col("float_value"))).select(*SERIES, F.col("float_value").alias("x"))
     first = vals.groupBy(*SERIES).agg(
         F.count("*").alias("n"), F.avg("x").alias("m"), F.stddev_samp("x").alias("s")
@@ -198,25 +201,29 @@ def robust_baseline(history: DataFrame, sigma: float = 3.0, min_keep: int = 5) -
         "n",
         "m",
         "s",
-        F.lit(float("-inf")).alias("lo"),
-        F.lit(float("inf")).alias("hi"),
         F.lit(0).alias("rounds"),
         (F.col("s").isNull() | (F.col("s") == 0)).alias("done"),
     ).checkpoint()
+    live = vals
     while state.filter(~F.col("done")).limit(1).count() > 0:
-        active = state.filter(~F.col("done")).select(
-            *SERIES,
-            F.greatest("lo", F.col("m") - F.lit(sigma) * F.col("s")).alias("nlo"),
-            F.least("hi", F.col("m") + F.lit(sigma) * F.col("s")).alias("nhi"),
+        bounds = broadcast_if_small(
+            state.filter(~F.col("done")).select(
+                *SERIES,
+                (F.col("m") - F.lit(sigma) * F.col("s")).alias("lo"),
+                (F.col("m") + F.lit(sigma) * F.col("s")).alias("hi"),
+            ),
+            2_000_000,
         )
-        bounds = broadcast_if_small(active, 2_000_000)
-        kept = vals.join(bounds, list(SERIES)).filter(
-            (F.col("x") >= F.col("nlo")) & (F.col("x") <= F.col("nhi"))
+        candidate = (
+            live.join(bounds, list(SERIES))
+            .filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+            .select(*SERIES, "x")
+            .checkpoint()
         )
-        agg = kept.groupBy(*SERIES).agg(
+        agg = candidate.groupBy(*SERIES).agg(
             F.count("*").alias("n2"), F.avg("x").alias("m2"), F.stddev_samp("x").alias("s2")
         )
-        step = state.join(active, list(SERIES), "left").join(agg, list(SERIES), "left")
+        step = state.join(agg, list(SERIES), "left")
         n2 = F.coalesce(F.col("n2"), F.lit(0))
         moving = ~F.col("done") & (n2 < F.col("n")) & (n2 >= min_keep)
         stop_here = ~F.col("done") & ~moving
@@ -226,8 +233,6 @@ def robust_baseline(history: DataFrame, sigma: float = 3.0, min_keep: int = 5) -
             F.when(moving, n2).otherwise(F.col("n")).alias("n"),
             F.when(moving, F.col("m2")).otherwise(F.col("m")).alias("m"),
             F.when(moving, F.col("s2")).otherwise(F.col("s")).alias("s"),
-            F.when(moving, F.col("nlo")).otherwise(F.col("lo")).alias("lo"),
-            F.when(moving, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
             F.when(moving, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
             (
                 F.col("done")
@@ -235,6 +240,8 @@ def robust_baseline(history: DataFrame, sigma: float = 3.0, min_keep: int = 5) -
                 | (moving & (F.col("s2").isNull() | (F.col("s2") == 0)))
             ).alias("done"),
         ).checkpoint()
+        # Only series that moved keep going, and only with the values they kept.
+        live = candidate
     return state.select(
         *SERIES,
         F.col("n_all").cast("long").alias("n_all"),

@@ -19,9 +19,8 @@ from eventide.operators.filters import complete_events
 from eventide.operators.normalize import FEEDS, normalize_events
 from eventide.session import run_folder
 from eventide.sinks.writers import (
-    write_callback_log,
-    write_event_log,
     write_events_table,
+    write_logs,
     write_quarantine,
 )
 from eventide.sources.tables import read_raw_events, table_path
@@ -63,22 +62,22 @@ def ingest_batch(
     """Run the handler over ``raw`` for ``feeds`` and write every output.
 
     Outputs under ``out_dir``: ``quarantine`` (unparseable rows),
-    ``event_log`` and ``callback_log`` (JSON Lines of every parsed event) and
+    ``logs/log=event`` and ``logs/log=callback`` (JSON Lines of every parsed
+    event, written in one job) and
     ``events`` (complete events, partitioned by arrival date).
     """
     run = IngestRun(
         out_dir=out_dir,
         quarantine=f"{out_dir}/quarantine",
-        event_log=f"{out_dir}/event_log",
-        callback_log=f"{out_dir}/callback_log",
+        event_log=f"{out_dir}/logs/log=event",
+        callback_log=f"{out_dir}/logs/log=callback",
         events=f"{out_dir}/events",
         staged=f"{out_dir}/_parsed",
     )
     selected = raw.filter(F.col("feed").isin(*feeds))
     parsed, rejected = stage_parsed(spark, selected, run.staged, feeds, extra_tags)
     write_quarantine(rejected, run.quarantine, mode)
-    write_event_log(parsed, run.event_log, mode)
-    write_callback_log(parsed, run.callback_log, mode)
+    write_logs(parsed, f"{out_dir}/logs", mode)
     write_events_table(complete_events(parsed).select(*EVENT_OUTPUT), run.events, mode)
     return run
 

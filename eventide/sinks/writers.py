@@ -37,6 +37,23 @@ def write_callback_log(events: DataFrame, path: str, mode: str = "append") -> Da
     return lines
 
 
+def write_logs(events: DataFrame, path: str, mode: str = "append") -> None:
+    """Write the event log and the callback log of ``events`` in one job.
+
+    The lines land in one text table partitioned by ``log`` (``log=event`` and
+    ``log=callback``), the layout of the stored ``log_lines`` table.
+    """
+    event = event_log_lines(events).select(F.lit("event").alias("log"), "line")
+    callback = callback_line(events).select(F.lit("callback").alias("log"), "line")
+    (
+        event.unionByName(callback)
+        .write.mode(mode)
+        .option("compression", "none")
+        .partitionBy("log")
+        .text(path)
+    )
+
+
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> None:
     """Keep unparseable raw messages, unchanged, for inspection and replay."""
     rejected.write.mode(mode).parquet(path)

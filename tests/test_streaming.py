@@ -39,7 +39,7 @@ def test_ingest_stream_restart_equals_batch(spark, landing, tmp_path):
     batch = I.read_ingested_events(spark, I.ingest_batch(spark, raw, str(tmp_path / "batch"), N.FEEDS))
     assert 0 < first < streamed.count()
     assert rows(streamed) == rows(batch)
-    log_lines = spark.read.text(out + "/event_log").count()
+    log_lines = spark.read.text(out + "/logs").filter("log = 'event'").count()
     assert log_lines == N.normalize_events(raw).count()
 
 
@@ -51,7 +51,8 @@ def test_replayed_batch_is_idempotent(spark, sf0001, tmp_path):
     once = rows(P.read_stream_alerts(spark, out))
     fn(raw, 0)
     assert rows(P.read_stream_alerts(spark, out)) == once
-    assert spark.read.text(out + "/callback_log").count() == N.normalize_events(raw, ("xml", "provider", "xml_attr", "direct")).count()
+    callbacks = spark.read.text(out + "/logs").filter("log = 'callback'").count()
+    assert callbacks == N.normalize_events(raw, ("xml", "provider", "xml_attr", "direct")).count()
 
 
 def test_telemetry_partials_equal_batch_report(spark, sf0001, tmp_path):
