@@ -456,8 +456,12 @@ def _typed_line(
     value_v: Column,
     control_v: Column,
     control_set: Column,
+    value_set: Column,
 ) -> Column:
-    """Event-log JSON: message keys with their JSON types, then the envelope keys."""
+    """Event-log JSON: message keys with their JSON types, then the envelope keys.
+
+    ``control`` and ``value`` are written only when the event has them.
+    """
     rest = F.map_filter(mv, lambda k, v: ~k.isin(*ENVELOPE_KEYS))
     envelope = F.map_filter(
         F.create_map(
@@ -467,7 +471,7 @@ def _typed_line(
             F.lit("value"), value_v,
             F.lit("control"), control_v,
         ),
-        lambda k, v: (k != "control") | control_set,
+        lambda k, v: ((k != "control") | control_set) & ((k != "value") | value_set),
     )
     return F.to_json(F.map_concat(rest, envelope))
 
@@ -569,7 +573,10 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malfo
         .when(origin == "action", J.get_key(fv, "action"))
     )
     control_v = F.when(J.has_key(f, "control"), J.get_key(fv, "control")).otherwise(_variant(key))
-    log_line = _typed_line(fv, source_v, timestamp_v, node_v, value_v, control_v, F.col("_control_set"))
+    log_line = _typed_line(
+        fv, source_v, timestamp_v, node_v, value_v, control_v,
+        F.col("_control_set"), F.col("_value_origin") != "none",
+    )
     if provider:
         a = F.col("_a")
         short = a.isNotNull() & (F.size(a) < 2)

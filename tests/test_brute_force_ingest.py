@@ -49,3 +49,20 @@ def test_out_of_range_and_readings_match_plain_python(spark, sf001):
         for r in E.numeric_readings(spark, sf001).collect()
     )
     assert got_n == want_n
+
+
+@pytest.mark.parametrize("feed", ["xml", "xml_attr", "provider", "direct"])
+def test_event_log_lines_match_plain_python(spark, sf001, feed):
+    import json
+
+    raw = read_table(spark, sf001, "raw_events")
+    want = {}
+    for seq, received_at, f, payload in (tuple(r) for r in raw.collect()):
+        if f == feed:
+            ev = B.log_event(seq, received_at, f, payload)
+            if ev is not None:
+                want[seq] = ev
+    got = {r.seq: json.loads(r.log_line) for r in N.normalize_events(raw, (feed,)).select("seq", "log_line").collect()}
+    assert set(got) == set(want)
+    bad = [(s, got[s], want[s]) for s in sorted(got) if got[s] != want[s]]
+    assert not bad[:3]
