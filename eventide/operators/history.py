@@ -171,6 +171,31 @@ def event_fragment(rows: DataFrame) -> Column:
     return F.concat(F.lit('<event timestamp="'), ts, F.lit('">'), value, F.lit("</event>"))
 
 
+def nest_history(rows: DataFrame, as_xml: bool = False) -> DataFrame:
+    """Group history rows into node -> properties -> time-ordered events.
+
+    One row per node.  Nested form: ``properties`` is an array of
+    ``(property_id, property_name, events)`` in ascending property order, each
+    ``events`` array in ``(event_time, seq)`` order.  With ``as_xml`` the same
+    grouping is rendered as the history API's ``<node>`` document.
+    """
+    if as_xml:
+        return nest_history_xml(rows)
+    event = F.struct(
+        "event_time", "seq", "uom", "precision", "scaled_value", "float_value", "formatted_value"
+    )
+    name = F.col("property_name") if "property_name" in rows.columns else F.lit(None).cast("string")
+    per_series = rows.groupBy("node_address", "property_id").agg(
+        F.max(name).alias("property_name"),
+        F.array_sort(F.collect_list(event)).alias("events"),
+    )
+    return per_series.groupBy("node_address").agg(
+        F.array_sort(F.collect_list(F.struct("property_id", "property_name", "events"))).alias(
+            "properties"
+        )
+    )
+
+
 def nest_history_xml(rows: DataFrame) -> DataFrame:
     """One ``<node>`` document per node: properties ascending, events in time order.
 

@@ -252,27 +252,49 @@ def robust_baseline(history: DataFrame, sigma: float = 3.0, min_keep: int = 5) -
     )
 
 
-def daily_means(history: DataFrame) -> DataFrame:
-    """Mean of non-null values per series and UTC day (days without values omitted)."""
-    return (
-        history.filter(F.col("float_value").isNotNull())
-        .groupBy(*SERIES, utc_day(F.col("event_time")).alias("day"))
-        .agg(F.avg("float_value").alias("mean"))
-    )
+def daily_means(history: DataFrame, bucket: str = "1 day") -> DataFrame:
+    """Mean of non-null values per series and time bucket (empty buckets omitted).
 
+    The default bucket is the UTC day; any window duration (``"6 hours"``)
+    works, aligned to the epoch.
+    """
+    valued = history.filter(F.col("float_value").isNotNull())
+    key = (
+        utc_day(F.col("event_time"))
+        if bucket == "1 day"
+        else F.window("event_time", bucket).start
+    )
+    return valued.groupBy(*SERIES, key.alias("day")).agg(F.avg("float_value").alias("mean"))
 
-def correlate_series(history: DataFrame, min_overlap: int = 3) -> DataFrame:
-    """Pearson correlation of daily means between properties of the same node.
 
-    For each node and property pair ``a < b``: the days on which both have a
-    mean; with at least ``min_overlap`` such days, ``n_days`` and ``r`` (null
-    when either sequence is constant).  The self-join pairs properties of one
-    node-day only, after the readings are reduced to daily means.
+def correlate_series(
+    history: DataFrame,
+    min_overlap: int = 3,
+    pairs: DataFrame | None = None,
+    bucket: str = "1 day",
+) -> DataFrame:
+    """Pearson correlation of bucketed means between properties of the same node.
+
+    For each node and property pair ``a < b``: the buckets in which both have
+    a mean; with at least ``min_overlap`` of them, ``n_days`` and ``r`` (null
+    when either sequence is constant).  ``pairs`` (``property_a,
+    property_b``, optionally ``node_address``) restricts the result to the
+    listed pairs.  The self-join pairs properties of one node-bucket only,
+    after the readings are reduced to bucket means.
     """
-    daily = daily_means(history)
+    daily = daily_means(history, bucket)
     a = daily.select("node_address", "day", F.col("property_id").alias("property_a"), F.col("mean").alias("ma"))
     b = daily.select("node_address", "day", F.col("property_id").alias("property_b"), F.col("mean").alias("mb"))
-    pairs = a.join(b, ["node_address", "day"]).filter(F.col("property_a") < F.col("property_b"))
+    joined = a.join(b, ["node_address", "day"]).filter(F.col("property_a") < F.col("property_b"))
+    if pairs is not None:
+        keys = [c for c in ("node_address", "property_a", "property_b") if c in pairs.columns]
+        ordered = pairs.select(
+            *[c for c in keys if c == "node_address"],
+            F.least("property_a", "property_b").alias("property_a"),
+            F.greatest("property_a", "property_b").alias("property_b"),
+        ).dropDuplicates()
+        joined = joined.join(broadcast_if_small(ordered, 100_000), keys, "left_semi")
+    pairs = joined
     stats = pairs.groupBy("node_address", "property_a", "property_b").agg(
         F.count("*").alias("n_days"),
         F.covar_samp("ma", "mb").alias("_cov"),

@@ -69,3 +69,29 @@ def test_learned_scores_flag_planted_spikes(spark):
     scored = O.learned_anomaly_scores(history, logs, min_support=5)
     flagged = sorted(r.row_id for r in scored.filter("is_anomaly").collect())
     assert flagged == [150, 300]
+
+
+def test_correlation_pairs_restrict_result(spark, sf0001):
+    history = read_table(spark, sf0001, "property_history")
+    everything = O.correlate_series(history)
+    some = everything.select("property_a", "property_b").distinct().limit(2)
+    chosen = O.correlate_series(history, pairs=some.select(F.col("property_b").alias("property_a"), F.col("property_a").alias("property_b")))
+    want = everything.join(some, ["property_a", "property_b"], "left_semi").select(*everything.columns)
+    assert sorted(map(tuple, chosen.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_nested_history_keeps_every_row(spark, sf0001):
+    from eventide.operators.history import nest_history
+
+    history = read_table(spark, sf0001, "property_history")
+    nested = nest_history(history)
+    flat = nested.select("node_address", F.explode("properties").alias("p")).select(
+        "node_address", "p.property_id", F.explode("p.events").alias("e")
+    )
+    assert flat.count() == history.count()
+    first = nested.first()
+    ids = [p.property_id for p in first.properties]
+    assert ids == sorted(ids)
+    for p in first.properties:
+        keys = [(e.event_time, e.seq) for e in p.events]
+        assert keys == sorted(keys)
