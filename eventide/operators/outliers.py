@@ -428,3 +428,62 @@ def learned_anomaly_scores(
         score.alias("score"),
         (score > F.lit(threshold)).alias("is_anomaly"),
     )
+
+
+def previous_time(
+    readings: DataFrame,
+    keys: tuple[str, ...],
+    order: tuple[str, ...] = ("event_time", "seq"),
+    time_col: str = "event_time",
+    chunk_us: int = 24 * _HOUR_US,
+) -> DataFrame:
+    """Add ``prev_time``: the time of the row before each row within its group.
+
+    Computed per (group, time chunk) with a window, and for the first row of
+    a chunk from the last time of the nearest earlier chunk, so a busy group
+    is never ordered in one task.
+    """
+    chunk = F.floor(F.unix_micros(time_col) / F.lit(chunk_us)).cast("long")
+    r = readings.withColumn("_chunk", chunk)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    r = r.withColumn("_lag", F.lag(time_col).over(inside))
+    chunks = readings.groupBy(*keys, chunk.alias("_chunk")).agg(F.max(time_col).alias("_last"))
+    chunks = chunks.withColumn(
+        "_before", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk"))
+    ).drop("_last")
+    j = r.join(chunks, [*keys, "_chunk"], "left")
+    return j.withColumn("prev_time", F.coalesce("_lag", "_before")).drop("_chunk", "_lag", "_before")
+
+
+def history_gaps(
+    history: DataFrame,
+    factor: float = 5.0,
+    min_intervals: int = 5,
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """Silences in each series: intervals longer than ``factor`` x its median interval.
+
+    Intervals are the times between consecutive rows of a series in
+    ``(event_time, seq)`` order.  A series needs at least ``min_intervals``
+    intervals and a positive median (taken from a quantile sketch, so no
+    series is collected).  One row per gap: its bounds, its length and the
+    series' median interval, in seconds.
+    """
+    rows = previous_time(history.select(*SERIES, "event_time", "seq"), SERIES)
+    gaps = rows.filter(F.col("prev_time").isNotNull()).withColumn(
+        "interval_us", F.unix_micros("event_time") - F.unix_micros("prev_time")
+    )
+    typical = gaps.groupBy(*SERIES).agg(
+        F.count("*").alias("_n"),
+        F.percentile_approx("interval_us", 0.5, accuracy).alias("median_us"),
+    ).filter((F.col("_n") >= min_intervals) & (F.col("median_us") > 0))
+    found = gaps.join(typical, list(SERIES)).filter(
+        F.col("interval_us") > F.lit(factor) * F.col("median_us")
+    )
+    return found.select(
+        *SERIES,
+        F.col("prev_time").alias("gap_start"),
+        F.col("event_time").alias("gap_end"),
+        (F.col("interval_us") / F.lit(1e6)).alias("gap_seconds"),
+        (F.col("median_us") / F.lit(1e6)).alias("median_interval_seconds"),
+    )

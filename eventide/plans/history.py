@@ -209,3 +209,8 @@ def robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.learned_anomaly_scores(_history(spark, data_dir), read_table(spark, data_dir, "device_logs"))
+
+
+def history_gaps(spark: SparkSession, data_dir: str, factor: float = 5.0, min_intervals: int = 5) -> DataFrame:
+    """Silences per series, for spotting sensors that stopped reporting."""
+    return O.history_gaps(_history(spark, data_dir), factor, min_intervals)

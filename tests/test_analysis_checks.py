@@ -95,3 +95,29 @@ def test_nested_history_keeps_every_row(spark, sf0001):
     for p in first.properties:
         keys = [(e.event_time, e.seq) for e in p.events]
         assert keys == sorted(keys)
+
+
+def test_history_gaps_match_brute_force(spark, sf001):
+    history = read_table(spark, sf001, "property_history")
+    got = sorted(
+        (r.node_address, r.property_id, r.gap_end.isoformat(), round(r.gap_seconds, 6))
+        for r in O.history_gaps(history).collect()
+    )
+    pdf = history.select("node_address", "property_id", "event_time", "seq").toPandas()
+    want = []
+    for (node, prop), grp in pdf.groupby(["node_address", "property_id"]):
+        grp = grp.sort_values(["event_time", "seq"])
+        t = grp.event_time.astype("int64").to_numpy() // 1000
+        if t.dtype != np.int64 or len(t) < 2:
+            continue
+        intervals = np.diff(t)
+        if len(intervals) < 5:
+            continue
+        median = np.sort(intervals)[math.ceil(0.5 * len(intervals)) - 1]
+        if median <= 0:
+            continue
+        for k, iv in enumerate(intervals):
+            if iv > 5.0 * median:
+                end = grp.event_time.iloc[k + 1].to_pydatetime().replace(tzinfo=None)
+                want.append((node, prop, end.isoformat(), round(iv / 1e6, 6)))
+    assert got == sorted(want)
