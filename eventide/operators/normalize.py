@@ -37,6 +37,11 @@ from eventide.operators.util import fenced as parsed_once
 
 FEEDS = ("xml", "xml_attr", "provider", "direct")
 
+# Source tags that events carry when the message names none: XML events (and
+# direct-feed events) are tagged "iox", provider-callback events "nucore".
+XML_SOURCE = "iox"
+PROVIDER_SOURCE = "nucore"
+
 # Provider keys that name the node, in order of preference.
 NODE_KEYS = ("node_id", "node", "address", "id", "name")
 # Provider keys that carry the value when ``value`` itself is absent, in order.
@@ -179,7 +184,7 @@ def parse_xml_events(
         good,
         "seq",
         "received_at",
-        F.lit("iox").alias("source"),
+        F.lit(XML_SOURCE).alias("source"),
         X.root_attributes(F.col("payload")).alias("attributes"),
         control.alias("control"),
         action.alias("action"),
@@ -290,7 +295,7 @@ def parse_attribute_events(raw: DataFrame, keep_malformed: bool = False) -> Data
         good,
         "seq",
         "received_at",
-        F.lit("iox").alias("source"),
+        F.lit(XML_SOURCE).alias("source"),
         F.col("_x._control").alias("control"),
         F.col("_x._action").alias("action"),
         F.col("_x._node").alias("node_id"),
@@ -499,9 +504,9 @@ def _unwrap_pick(inner_col: str):
 def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malformed: bool = False) -> DataFrame:
     """Provider or direct messages to canonical events.
 
-    Provider: ``source`` defaults to ``nucore`` when its key is absent, the
+    Provider: ``source`` defaults to the provider tag when its key is absent, the
     timestamp to the arrival time; node and value keys fall back through their
-    aliases.  Direct: ``source`` defaults to ``iox`` when absent or null, only
+    aliases.  Direct: ``source`` defaults to the XML tag when absent or null, only
     the ``node_id`` and ``value`` keys count, and the event time comes from the
     message's own ``timestamp`` key only.
     """
@@ -526,9 +531,9 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malfo
             _unwrap_pick("_inner") if unwrap_action else None,
         )
         source_present = J.has_key(f, "source")
-        source = F.when(source_present, J.get_key(f, "source")).otherwise(F.lit("nucore"))
+        source = F.when(source_present, J.get_key(f, "source")).otherwise(F.lit(PROVIDER_SOURCE))
         source_v = F.when(source_present, J.get_key(fv, "source")).otherwise(
-            _variant(F.lit("nucore"))
+            _variant(F.lit(PROVIDER_SOURCE))
         )
         ts_present = J.has_key(f, "timestamp")
         timestamp = F.when(ts_present, J.get_key(f, "timestamp")).otherwise(received_iso)
@@ -549,9 +554,9 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malfo
             }
         )
         src = J.get_key(f, "source")
-        source = F.when(src.isNotNull(), src).otherwise(F.lit("iox"))
+        source = F.when(src.isNotNull(), src).otherwise(F.lit(XML_SOURCE))
         source_v = F.when(src.isNotNull(), J.get_key(fv, "source")).otherwise(
-            _variant(F.lit("iox"))
+            _variant(F.lit(XML_SOURCE))
         )
         ts_present = J.has_key(f, "timestamp")
         timestamp = J.get_key(f, "timestamp")
@@ -584,7 +589,7 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malfo
             F.to_json(
                 F.struct(
                     a.alias("payload"),
-                    F.lit("nucore").alias("source"),
+                    F.lit(PROVIDER_SOURCE).alias("source"),
                     received_iso.alias("timestamp"),
                 )
             )
@@ -630,7 +635,7 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
 
     An object gives its keys; an array of two or more gives ``node_id`` and
     ``value`` from its first two elements; a shorter array gives only
-    ``payload_list``.  ``source`` defaults to ``nucore`` and ``timestamp`` to
+    ``payload_list``.  ``source`` defaults to the provider tag and ``timestamp`` to
     the arrival time.  A missing ``node_id`` key is taken from the first
     present of ``node, address, id, name``; a missing ``value`` key from the
     first present of ``new_value, action, val`` -- presence decides, not
@@ -653,7 +658,7 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
         "seq",
         "received_at",
         F.when(J.has_key(f, "source"), J.get_key(f, "source"))
-        .otherwise(F.lit("nucore"))
+        .otherwise(F.lit(PROVIDER_SOURCE))
         .alias("source"),
         F.when(ts_present, J.get_key(f, "timestamp"))
         .otherwise(utc_iso_text(F.col("received_at")))
@@ -672,7 +677,7 @@ def adapt_events(raw: DataFrame) -> DataFrame:
 
     A JSON object gives its keys as text (JSON nulls kept as present keys); a
     two-element array gives ``{node_id, value}``.  Anything else gives no row.
-    ``source`` is the message's own when present and non-null, else ``iox``.
+    ``source`` is the message's own when present and non-null, else the XML tag.
     """
     df = _json_stage(raw, "direct", typed=False)
     df = df.filter(F.col("_m").isNotNull() | (F.size(F.col("_a")) == 2))
@@ -680,7 +685,7 @@ def adapt_events(raw: DataFrame) -> DataFrame:
     return df.select(
         "seq",
         "received_at",
-        F.when(src.isNotNull(), src).otherwise(F.lit("iox")).alias("source"),
+        F.when(src.isNotNull(), src).otherwise(F.lit(XML_SOURCE)).alias("source"),
         F.col("_f").alias("fields"),
     )
 

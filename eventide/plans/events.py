@@ -34,6 +34,7 @@ EXAMPLE_PATHS = ("events/controls/_3/NI", "controls/ST/255", "events/controls/_7
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed messages of a data folder, read with the fixed schema."""
     return read_raw_events(spark, table_path(data_dir, "raw_events"))
 
 
@@ -61,6 +62,7 @@ def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child-form XML messages parsed into their fields, root attributes and raw text."""
     return N.parse_xml_events(raw_events(spark, data_dir)).select(
         "seq", "source", "attributes", "control", "action", "node", "address", "node_id",
         "value", "values", "fmt_name", "fmt_act", "event_info", "raw_xml",
@@ -68,40 +70,48 @@ def xml_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute-form XML messages: control, action and node, unit and precision."""
     return N.parse_attribute_events(raw_events(spark, data_dir)).select(
         "seq", "source", "control", "action", "node_id", "value", "uom", "prec"
     )
 
 
 def provider_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider payloads with node and value aliases resolved, before the handler rules."""
     return N.normalize_provider_events(raw_events(spark, data_dir)).select(
         "seq", "source", "timestamp", "node_id", "value", "control", "action", "values", "payload_list"
     )
 
 
 def provider_message_fields_unwrapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider payloads where a nested action object gives its inner value."""
     return N.normalize_provider_events(raw_events(spark, data_dir), unwrap_action=True).select(
         "seq", "source", "node_id", "value", "control"
     )
 
 
 def direct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct-feed payloads lifted to field maps with their source."""
     return N.adapt_events(raw_events(spark, data_dir)).select("seq", "source", "fields")
 
 
 def direct_node_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct-feed events with node_id filled from node or address when the key is absent."""
     return N.resolve_node_id(N.adapt_events(raw_events(spark, data_dir))).select("seq", "node_id")
 
 
 def direct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct-feed events with a null value filled from values (status first), then action."""
     return N.resolve_value(N.adapt_events(raw_events(spark, data_dir))).select("seq", "control", "value")
 
 
 def event_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timestamp each parsed event carries: its own, or the arrival time."""
     return N.stamp_events(raw_events(spark, data_dir))
 
 
 def provider_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider event timestamps as epoch milliseconds (null when not ISO text)."""
     stamped = N.normalize_provider_events(raw_events(spark, data_dir))
     return N.with_event_time_ms(stamped).select("seq", "timestamp", "event_time_ms")
 
@@ -112,10 +122,12 @@ def callback_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete events whose value reads as a number, as typed readings."""
     return R.numeric_readings(complete_feed_events(spark, data_dir))
 
 
 def attribute_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute-form events projected to property-history columns."""
     return R.history_rows(N.parse_attribute_events(raw_events(spark, data_dir)))
 
 
@@ -132,26 +144,31 @@ def merged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed xml and provider events that have both a node and a value."""
     return complete_feed_events(spark, data_dir).select("seq", "source", "node_id", "control", "value")
 
 
 def recordable_attribute_events(spark: SparkSession, data_dir: str, excluded: Sequence[str] = ("UOM",)) -> DataFrame:
+    """Attribute-form events the history records (no underscore or excluded controls, non-empty nodes)."""
     attr = N.parse_attribute_events(raw_events(spark, data_dir))
     return Fi.recordable_events(attr, excluded).select("seq", "control", "action", "node_id", "uom", "prec")
 
 
 def anomaly_flags(spark: SparkSession, data_dir: str, threshold: float = 1000.0, score: int = 95) -> DataFrame:
+    """Every complete event with its (is_anomaly, score) verdict."""
     return Fi.flag_anomalies(complete_feed_events(spark, data_dir), threshold, score).select(
         "seq", "node_id", "value", "is_anomaly", "score"
     )
 
 
 def events_on_paths(spark: SparkSession, data_dir: str, paths: Sequence[str] = EXAMPLE_PATHS) -> DataFrame:
+    """XML events on the given subscription paths."""
     parsed = N.parse_xml_events(raw_events(spark, data_dir))
     return Fi.filter_by_path(parsed, paths).select("seq", "control", "action", "node_id", "value")
 
 
 def tracked_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete events of tracked (node, control) pairs."""
     tracking = read_table(spark, data_dir, "tracked_series")
     return Fi.tracked_events(complete_feed_events(spark, data_dir), tracking).select(
         "seq", "source", "node_id", "control", "value"
@@ -171,6 +188,7 @@ def out_of_range_readings(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def classified_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """XML events labelled driver or system, with taxonomy category and meaning."""
     parsed = N.parse_xml_events(raw_events(spark, data_dir))
     taxonomy = read_table(spark, data_dir, "taxonomy")
     return T.classify_events(parsed, taxonomy).select(
@@ -189,6 +207,7 @@ def routed_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def classified_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily XML event counts by kind and taxonomy category."""
     raw = raw_events(spark, data_dir)
     taxonomy = read_table(spark, data_dir, "taxonomy")
     return A.classified_event_counts(T.classify_events(N.parse_xml_events(raw), taxonomy))
@@ -224,6 +243,7 @@ def device_log_append(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def telemetry_report(spark: SparkSession, data_dir: str, window: str = "1 hour") -> DataFrame:
+    """Hourly events, complete events, anomalies and distinct nodes per source."""
     return A.telemetry_report(handler_events(spark, data_dir), window)
 
 
@@ -240,22 +260,27 @@ def event_lateness(spark: SparkSession, data_dir: str, lateness_seconds: float =
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages landed more than once, and whether the copies agree."""
     return A.duplicate_deliveries(raw_events(spark, data_dir))
 
 
 def node_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: complete events, first and last arrival, sources and controls."""
     return A.node_activity(complete_feed_events(spark, data_dir))
 
 
 def approx_distinct_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events per source with an approximate count of reporting devices."""
     return A.approx_distinct_nodes(complete_feed_events(spark, data_dir))
 
 
 def device_log_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node and stored date: statistics of the stored numeric readings."""
     return A.device_log_daily_stats(read_table(spark, data_dir, "device_logs"))
 
 
 def zscore_vs_device_logs(spark: SparkSession, data_dir: str, k: float = 3.0, min_history: int = 5) -> DataFrame:
+    """Incoming numeric readings scored against each device's stored baseline."""
     readings = R.numeric_readings(complete_feed_events(spark, data_dir))
     baseline = O.device_baseline(read_table(spark, data_dir, "device_logs"))
     return O.zscore_vs_baseline(readings, baseline, k, min_history)

@@ -67,18 +67,22 @@ def filtered_history(
     start="2026-03-10T00:00:00Z",
     end="2026-03-12T00:00:00Z",
 ) -> DataFrame:
+    """History rows of the given nodes and properties within an inclusive time range."""
     return Fi.filter_history(_history(spark, data_dir), nodes, properties, start, end)
 
 
 def history_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows that have a definition, with the property name."""
     return H.with_definitions(_history(spark, data_dir), _definitions(spark, data_dir))
 
 
 def boundary_rows(spark: SparkSession, data_dir: str, start="2026-03-10T00:00:00Z", end="2026-03-20T00:00:00Z") -> DataFrame:
+    """Per series, the last reading before start and the first after end."""
     return H.boundary_rows(_history(spark, data_dir), start, end)
 
 
 def latest_readings(spark: SparkSession, data_dir: str, as_of=WINDOW_END) -> DataFrame:
+    """Current state of every series as of an instant."""
     return H.latest_readings(_history(spark, data_dir), _definitions(spark, data_dir), as_of)
 
 
@@ -164,50 +168,62 @@ def recorded_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def adaptive_history_pages(
     spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END, max_rows: int = 5000
 ) -> DataFrame:
+    """Per node, time pages halved until each holds at most max_rows rows."""
     return H.adaptive_pages(_history(spark, data_dir), start, end, max_rows)
 
 
 def orphan_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series with history but no definition."""
     return A.orphan_series(_history(spark, data_dir), _definitions(spark, data_dir))
 
 
 def series_profile(spark: SparkSession, data_dir: str, start="2026-03-15T00:00:00Z") -> DataFrame:
+    """Per-series diagnostics: rows, rows since start, longest texts."""
     return A.series_profile(_history(spark, data_dir), start)
 
 
 def definition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: stored rows against rows the history API returns."""
     return A.definition_coverage(_history(spark, data_dir), _definitions(spark, data_dir))
 
 
 def event_rates(spark: SparkSession, data_dir: str, horizon_hours: float = 24, max_rows: int = 20000) -> DataFrame:
+    """Per-series update rate and projected rows against the response cap."""
     return A.event_rates(_history(spark, data_dir), horizon_hours, max_rows)
 
 
 def history_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and day: row counts and min, max and mean value."""
     return A.history_daily_summary(_history(spark, data_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: value count with approximate median and 95th percentile."""
     return A.approx_value_quantiles(_history(spark, data_dir))
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str, k: float = 3.0, min_history: int = 5) -> DataFrame:
+    """Each reading scored against the earlier readings of its series."""
     return O.zscore_outliers(_history(spark, data_dir), k, min_history)
 
 
 def correlate_series(spark: SparkSession, data_dir: str, min_overlap: int = 3) -> DataFrame:
+    """Pearson correlation of daily means between properties of one device."""
     return O.correlate_series(_history(spark, data_dir), min_overlap)
 
 
 def correlated_series_groups(spark: SparkSession, data_dir: str, r_min: float = 0.8) -> DataFrame:
+    """Groups of a device's series linked by strong daily correlation."""
     return O.correlated_groups(O.correlate_series(_history(spark, data_dir)), r_min)
 
 
 def robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-series baseline by repeated 3-sigma clipping."""
     return O.robust_baseline(_history(spark, data_dir))
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings scored against robust profiles learned from the stored history."""
     return O.learned_anomaly_scores(_history(spark, data_dir), read_table(spark, data_dir, "device_logs"))
 
 

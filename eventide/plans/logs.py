@@ -15,16 +15,20 @@ def _lines(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
 
 
 def event_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-log lines read back into events, unknown keys kept in extra."""
     return L.read_event_log(_lines(spark, data_dir, "event"))
 
 
 def callback_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callback-log lines read back into typed seven-field records."""
     return L.read_callback_log(_lines(spark, data_dir, "callback"))
 
 
 def replayed_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callback records rebuilt from event-log lines."""
     return L.event_log_replay(_lines(spark, data_dir, "event"))
 
 
 def history_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved history responses flattened to one row per recorded event."""
     return read_history_xml(read_table(spark, data_dir, "history_responses"))

@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs, as a second statement of what they return.
+"""SQL kept beside the jobs, as a second, independent statement of what they return.
 
 Each ``.sql`` file in ``sql/`` is a DuckDB query over the stored tables
 (registered as views under their names) whose result equals the job of the

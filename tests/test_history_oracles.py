@@ -1,4 +1,4 @@
-"""History and report jobs against their reference SQL, on sf0.01 and on the odd tables."""
+"""History and report jobs against their SQL statements, on sf0.01 and on the odd tables."""
 
 import os
 
