@@ -75,3 +75,25 @@ def test_ingest_quarantine_equals_split(spark, sf0001, tmp_path):
     quarantined = spark.read.parquet(run.quarantine)
     _, rejected = N.split_malformed(raw)
     assert rows(quarantined) == rows(rejected)
+
+
+def test_recorded_definitions_equal_batch_upsert(spark, sf0001, tmp_path):
+    from eventide.operators import filters as Fi
+    from eventide.operators import history as H
+
+    raw = read_table(spark, sf0001, "raw_events")
+    base = read_table(spark, sf0001, "property_definitions")
+    out = str(tmp_path / "record")
+    fn = P.record_history_fn(out)
+    cut = raw.approxQuantile("seq", [0.5], 0.0)[0]
+    fn(raw.filter(F.col("seq") > cut), 0)
+    fn(raw.filter(F.col("seq") <= cut), 1)
+    fn(raw.filter(F.col("seq") <= cut), 1)
+    streamed = P.read_current_definitions(spark, out, base)
+    kept = Fi.recordable_events(N.parse_attribute_events(raw), ("UOM",))
+    events = kept.select(
+        F.col("node_id").alias("node_address"), F.col("control").alias("property_id"),
+        F.lit(None).cast("string").alias("property_name"), F.col("received_at").alias("event_time"), "seq",
+    )
+    assert rows(streamed) == rows(H.upsert_definitions(base, events))
+    assert P.read_recorded_history(spark, out).count() == kept.count()
