@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventide.functions.numbers import is_finite
 from eventide.functions.times import utc_day
 from eventide.operators.history import SERIES
-from eventide.operators.util import broadcast_if_small
+from eventide.operators.util import broadcast_if_small, durable
 
 _HOUR_US = 3_600_000_000
 
@@ -181,67 +181,71 @@ def robust_baseline(history: DataFrame, sigma: float = 3.0, min_keep: int = 5) -
     values would remain (then the previous set stays).
 
     The kept set of a series is always an interval of its values, so the
-    per-series state is one row.  Each round aggregates only the values still
-    kept by still-active series, read from the previous round's checkpoint, so
-    the data shrinks round by round instead of being rescanned; state and kept
-    values are checkpointed to the shared checkpoint folder, which keeps
-    lineage short and survives lost executors.  The loop ends when every
-    series has stopped.
+    per-series state is one row holding that interval.  The narrow
+    ``(series, value)`` projection is cached for the loop (lost blocks are
+    recomputed from a one-step lineage); each round aggregates the values of
+    still-active series inside their interval, and the small state is
+    checkpointed to the shared folder so lineage never grows with the rounds.
+    The loop ends when every series has stopped.
     """
-    from eventide.session import checkpoint_root
-
-    checkpoint_root(history.sparkSession)
-    vals = history.filter(is_finite(F.col("float_value"))).select(*SERIES, F.col("float_value").alias("x"))
+    vals = (
+        history.filter(is_finite(F.col("float_value")))
+        .select(*SERIES, F.col("float_value").alias("x"))
+        .persist()
+    )
     first = vals.groupBy(*SERIES).agg(
         F.count("*").alias("n"), F.avg("x").alias("m"), F.stddev_samp("x").alias("s")
     )
-    state = first.select(
-        *SERIES,
-        F.col("n").alias("n_all"),
-        "n",
-        "m",
-        "s",
-        F.lit(0).alias("rounds"),
-        (F.col("s").isNull() | (F.col("s") == 0)).alias("done"),
-    ).checkpoint()
-    live = vals
+    state = durable(
+        first.select(
+            *SERIES,
+            F.col("n").alias("n_all"),
+            "n",
+            "m",
+            "s",
+            F.lit(float("-inf")).alias("lo"),
+            F.lit(float("inf")).alias("hi"),
+            F.lit(0).alias("rounds"),
+            (F.col("s").isNull() | (F.col("s") == 0)).alias("done"),
+        )
+    )
     while state.filter(~F.col("done")).limit(1).count() > 0:
         bounds = broadcast_if_small(
             state.filter(~F.col("done")).select(
                 *SERIES,
-                (F.col("m") - F.lit(sigma) * F.col("s")).alias("lo"),
-                (F.col("m") + F.lit(sigma) * F.col("s")).alias("hi"),
+                F.greatest("lo", F.col("m") - F.lit(sigma) * F.col("s")).alias("nlo"),
+                F.least("hi", F.col("m") + F.lit(sigma) * F.col("s")).alias("nhi"),
             ),
             2_000_000,
         )
-        candidate = (
-            live.join(bounds, list(SERIES))
-            .filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-            .select(*SERIES, "x")
-            .checkpoint()
-        )
-        agg = candidate.groupBy(*SERIES).agg(
-            F.count("*").alias("n2"), F.avg("x").alias("m2"), F.stddev_samp("x").alias("s2")
+        agg = (
+            vals.join(bounds, list(SERIES))
+            .filter((F.col("x") >= F.col("nlo")) & (F.col("x") <= F.col("nhi")))
+            .groupBy(*SERIES, "nlo", "nhi")
+            .agg(F.count("*").alias("n2"), F.avg("x").alias("m2"), F.stddev_samp("x").alias("s2"))
         )
         step = state.join(agg, list(SERIES), "left")
         n2 = F.coalesce(F.col("n2"), F.lit(0))
         moving = ~F.col("done") & (n2 < F.col("n")) & (n2 >= min_keep)
         stop_here = ~F.col("done") & ~moving
-        state = step.select(
-            *SERIES,
-            "n_all",
-            F.when(moving, n2).otherwise(F.col("n")).alias("n"),
-            F.when(moving, F.col("m2")).otherwise(F.col("m")).alias("m"),
-            F.when(moving, F.col("s2")).otherwise(F.col("s")).alias("s"),
-            F.when(moving, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
-            (
-                F.col("done")
-                | stop_here
-                | (moving & (F.col("s2").isNull() | (F.col("s2") == 0)))
-            ).alias("done"),
-        ).checkpoint()
-        # Only series that moved keep going, and only with the values they kept.
-        live = candidate
+        state = durable(
+            step.select(
+                *SERIES,
+                "n_all",
+                F.when(moving, n2).otherwise(F.col("n")).alias("n"),
+                F.when(moving, F.col("m2")).otherwise(F.col("m")).alias("m"),
+                F.when(moving, F.col("s2")).otherwise(F.col("s")).alias("s"),
+                F.when(moving, F.col("nlo")).otherwise(F.col("lo")).alias("lo"),
+                F.when(moving, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
+                F.when(moving, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
+                (
+                    F.col("done")
+                    | stop_here
+                    | (moving & (F.col("s2").isNull() | (F.col("s2") == 0)))
+                ).alias("done"),
+            )
+        )
+    vals.unpersist()
     return state.select(
         *SERIES,
         F.col("n_all").cast("long").alias("n_all"),
@@ -329,21 +333,25 @@ def correlated_groups(correlations: DataFrame, r_min: float = 0.8) -> DataFrame:
     links = correlations.filter(F.col("r").isNotNull() & (F.abs("r") >= F.lit(r_min))).select(
         "node_address", F.col("property_a").alias("src"), F.col("property_b").alias("dst")
     )
-    edges = links.unionByName(
-        links.select("node_address", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).checkpoint()
-    labels = edges.groupBy("node_address", F.col("src").alias("property_id")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("group_id")
-    ).checkpoint()
+    edges = durable(
+        links.unionByName(
+            links.select("node_address", F.col("dst").alias("src"), F.col("src").alias("dst"))
+        )
+    )
+    labels = durable(
+        edges.groupBy("node_address", F.col("src").alias("property_id")).agg(
+            F.least(F.min("dst"), F.first("src")).alias("group_id")
+        )
+    )
     while True:
         spread = edges.join(
             labels.select("node_address", F.col("property_id").alias("dst"), F.col("group_id").alias("g")),
             ["node_address", "dst"],
         ).groupBy("node_address", F.col("src").alias("property_id")).agg(F.min("g").alias("g"))
-        new_labels = (
-            labels.join(spread, ["node_address", "property_id"], "left")
-            .select("node_address", "property_id", F.least("group_id", "g").alias("group_id"))
-            .checkpoint()
+        new_labels = durable(
+            labels.join(spread, ["node_address", "property_id"], "left").select(
+                "node_address", "property_id", F.least("group_id", "g").alias("group_id")
+            )
         )
         changed = (
             new_labels.join(

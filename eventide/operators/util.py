@@ -71,3 +71,20 @@ def fenced(df: DataFrame, *cols) -> DataFrame:
     cannot remove the fence once callers drop ``_part``.
     """
     return df.select(*cols, F.spark_partition_id().alias("_part")).filter(F.col("_part") >= 0)
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    The rows are cached while the checkpoint is written (otherwise writing it
+    would compute them a second time) and released afterwards; the result
+    reads from the checkpoint files, so its lineage is cut and it survives
+    lost executors.
+    """
+    from eventide.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
