@@ -121,3 +121,75 @@ def test_history_gaps_match_brute_force(spark, sf001):
                 end = grp.event_time.iloc[k + 1].to_pydatetime().replace(tzinfo=None)
                 want.append((node, prop, end.isoformat(), round(iv / 1e6, 6)))
     assert got == sorted(want)
+
+
+def test_history_xml_matches_element_tree(spark, sf001):
+    import datetime as dt
+    import xml.etree.ElementTree as ET
+
+    from eventide.sources.history_xml import read_history_xml
+
+    responses = read_table(spark, sf001, "history_responses")
+    want = []
+    for rid, _, body in (tuple(r) for r in responses.collect()):
+        try:
+            root = ET.fromstring(body)
+        except (ET.ParseError, TypeError):
+            continue
+        for node in root.findall("node"):
+            for prop in node.findall("properties/property"):
+                for ev in prop.findall("event"):
+                    v = ev.find("value")
+                    ts = dt.datetime.fromisoformat(ev.get("timestamp").replace("Z", "+00:00"))
+                    child = {c.tag: c.text for c in v} if v is not None else {}
+                    want.append((
+                        rid, node.get("id"), prop.get("id"), prop.get("name"),
+                        ts.astimezone(dt.timezone.utc).replace(tzinfo=None),
+                        int(v.get("uom")) if v is not None and v.get("uom") else None,
+                        int(v.get("precision")) if v is not None and v.get("precision") else None,
+                        int(child["scaled"]) if child.get("scaled") else None,
+                        float(child["float"]) if child.get("float") else None,
+                        child.get("formatted"),
+                    ))
+    got = [tuple(r) for r in read_history_xml(responses).collect()]
+    key = lambda r: tuple("" if x is None else str(x) for x in r)
+    assert len(want) > 0
+    assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_correlated_groups_match_union_find(spark, sf001):
+    history = read_table(spark, sf001, "property_history")
+    corr = O.correlate_series(history)
+    links = [(r.node_address, r.property_a, r.property_b) for r in corr.collect() if r.r is not None and abs(r.r) >= 0.8]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for node, a, b in links:
+        ra, rb = find((node, a)), find((node, b))
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {key: find(key)[1] for key in list(parent)}
+    got = {(r.node_address, r.property_id): r.group_id for r in O.correlated_groups(corr).collect()}
+    assert got == want
+
+
+def test_quantiles_within_rank_bounds(spark, sf001):
+    from eventide.operators.analysis import approx_value_quantiles
+
+    history = read_table(spark, sf001, "property_history")
+    got = {(r.node_address, r.property_id): r for r in approx_value_quantiles(history).collect()}
+    pdf = history.select("node_address", "property_id", "float_value").toPandas().dropna()
+    for key, grp in pdf.groupby(["node_address", "property_id"]):
+        values = np.sort(grp.float_value.to_numpy())
+        n = len(values)
+        r = got[key]
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95)):
+            exact = math.ceil(q * n)
+            slack = max(1, math.ceil(0.01 * n))
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - exact) for k in ranks) <= slack, (key, q)
