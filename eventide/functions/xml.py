@@ -63,10 +63,13 @@ def child_text(values: Column) -> Column:
     Empty occurrences are skipped and the last non-empty one wins; null when
     there is none.
     """
-    own = F.transform(
-        values, lambda v: F.regexp_replace(F.substring_index(v, "<", 1), r"^\s+|\s+$", "")
-    )
-    return F.try_element_at(F.filter(own, lambda v: v != ""), F.lit(-1))
+    def own_text(v: Column) -> Column:
+        return F.regexp_replace(F.substring_index(v, "<", 1), r"^\s+|\s+$", "")
+
+    # A tag almost always occurs once; that case needs no lambda evaluation.
+    single = own_text(F.try_element_at(values, F.lit(1)))
+    many = F.try_element_at(F.filter(F.transform(values, own_text), lambda v: v != ""), F.lit(-1))
+    return F.when(F.size(values) == 1, F.when(single != "", single)).otherwise(many)
 
 
 def _unescape(col: Column) -> Column:

@@ -204,7 +204,7 @@ def parse_xml_events(
 
 def _with_null_node(line: Column) -> Column:
     """Append ``"node_id":null`` to a JSON object line whose node_id was left out."""
-    body = F.regexp_replace(line, r"\}$", "")
+    body = F.substring(line, F.lit(1), F.length(line) - 1)
     sep = F.when(line == "{}", F.lit("")).otherwise(F.lit(","))
     return F.when(
         F.col("node_id").isNull(), F.concat(body, sep, F.lit('"node_id":null}'))
