@@ -100,6 +100,7 @@ def query_history(
     one_after: bool = False,
     limit: int = -1,
     sort: str = "ASC",
+    ordered: bool = True,
 ) -> DataFrame:
     """The history request: range rows plus boundary rows, named, sorted, limited.
 
@@ -108,7 +109,9 @@ def query_history(
     before ``start`` when ``one_before`` and its first row after ``end`` when
     ``one_after``.  Only series with a definition survive, gaining
     ``property_name``.  Rows are ordered by ``(event_time, seq)`` in the sort
-    direction and the first ``limit`` kept (``-1`` keeps all).
+    direction and the first ``limit`` kept (``-1`` keeps all).  A caller that
+    regroups the rows anyway passes ``ordered=False`` to skip the global sort
+    when no limit is asked for.
     """
     order, start_i, end_i = validate_history_request(sort, start, end, limit)
     series_rows = history.filter(history_predicate(nodes, properties))
@@ -121,6 +124,8 @@ def query_history(
     if one_before and start_i is not None or one_after and end_i is not None:
         rows = rows.unionByName(bounds.drop("side"))
     named = with_definitions(rows, definitions)
+    if not ordered and limit < 0:
+        return named
     if order == "ASC":
         named = named.orderBy(F.col("event_time").asc(), F.col("seq").asc())
     else:

@@ -56,7 +56,13 @@ def history_query(
 
 def history_query_xml(spark: SparkSession, data_dir: str, **request) -> DataFrame:
     """The history request answered as one ``<node>`` document per node."""
-    return H.nest_history_xml(history_query(spark, data_dir, **request))
+    H.validate_history_request(
+        request.get("sort", "ASC"), request.get("start"), request.get("end"), request.get("limit", -1)
+    )
+    rows = H.query_history(
+        _history(spark, data_dir), _definitions(spark, data_dir), ordered=False, **request
+    )
+    return H.nest_history_xml(rows)
 
 
 def filtered_history(
