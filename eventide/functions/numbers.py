@@ -50,6 +50,16 @@ def parse_number(col: Column) -> Column:
     )
 
 
+# Optionally signed integer; underscores only between digits.
+INTEGER_PATTERN = rf"^[+-]?{_DIGITS}$"
+
+
+def parse_integer(col: Column, dtype: str = "long") -> Column:
+    """The trimmed text as an integer (underscores between digits allowed), else null."""
+    t = strip_space(col)
+    return F.when(t.rlike(INTEGER_PATTERN), F.regexp_replace(t, "_", "").try_cast(dtype))
+
+
 def is_finite(col: Column) -> Column:
     """True for a non-null double that is neither NaN nor infinite."""
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.functions import xml as X
-from eventide.functions.numbers import strip_space
+from eventide.functions.numbers import parse_integer, strip_space
 from eventide.functions.times import epoch_ms, iso_to_epoch_ms, utc_iso_text
 from eventide.operators.util import fenced as parsed_once
 
@@ -81,8 +81,7 @@ def _variant(col: Column) -> Column:
 
 def _int_text(col: Column) -> Column:
     """Integer reading of an attribute; null when absent or not an integer."""
-    t = strip_space(col)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return parse_integer(col, "int")
 
 
 def _nonempty(col: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.numbers import parse_number, strip_space
+from eventide.functions.numbers import parse_integer, parse_number
 from eventide.functions.times import utc_wall_text
 
 
@@ -72,11 +72,10 @@ def history_rows(attribute_events: DataFrame) -> DataFrame:
     """Project attribute-form events to property-history columns.
 
     ``scaled_value`` is the trimmed action read as a 64-bit integer (null when
-    it is not one), ``precision`` defaults to 0 and ``float_value`` is
+    it is not one; underscores between digits are allowed), ``precision`` defaults to 0 and ``float_value`` is
     ``scaled_value / 10^precision``.  Display texts are null.
     """
-    action = strip_space(F.col("action"))
-    scaled = F.when(action.rlike(r"^[+-]?[0-9]+$"), action.try_cast("long"))
+    scaled = parse_integer(F.col("action"))
     precision = F.coalesce(F.col("prec"), F.lit(0))
     return attribute_events.select(
         "seq",

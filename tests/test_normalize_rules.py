@@ -162,3 +162,14 @@ def test_numbers(spark, value, reading, anomaly):
     else:
         assert row.n == reading
     assert row.a == anomaly and row.s == (95 if anomaly else 0)
+
+
+@pytest.mark.parametrize(
+    "text,expected",
+    [("725", 725), (" -5 ", -5), ("+7", 7), ("1_001", 1001), ("1__0", None), ("1e3", None), ("3.3", None), ("", None), (None, None)],
+)
+def test_integer_reading(spark, text, expected):
+    from eventide.functions.numbers import parse_integer
+
+    df = spark.createDataFrame([(text,)], "t STRING")
+    assert df.select(parse_integer(F.col("t"))).first()[0] == expected
