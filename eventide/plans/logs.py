@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import run_folder
 from eventide.sources import logs as L
 from eventide.sources.history_xml import read_history_xml
 from eventide.sources.tables import read_table
@@ -14,14 +15,30 @@ def _lines(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines").filter(F.col("log") == log)
 
 
-def event_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-log lines read back into events, unknown keys kept in extra."""
-    return L.read_event_log(_lines(spark, data_dir, "event"))
+def _quarantine_unreadable(spark: SparkSession, lines: DataFrame, job: str, out_dir: str | None) -> None:
+    """Keep empty and non-object lines, with their line_id, in a quarantine folder."""
+    _, unreadable = L.split_unreadable(lines)
+    unreadable.write.mode("overwrite").parquet(out_dir or run_folder(spark, job))
 
 
-def callback_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Callback-log lines read back into typed seven-field records."""
-    return L.read_callback_log(_lines(spark, data_dir, "callback"))
+def event_log_records(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Event-log lines read back into events, unknown keys kept in extra.
+
+    Unreadable lines are written to a quarantine with their ``line_id``.
+    """
+    lines = _lines(spark, data_dir, "event")
+    _quarantine_unreadable(spark, lines, "event-log-quarantine", quarantine_dir)
+    return L.read_event_log(lines)
+
+
+def callback_log_records(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Callback-log lines read back into typed seven-field records.
+
+    Unreadable lines are written to a quarantine with their ``line_id``.
+    """
+    lines = _lines(spark, data_dir, "callback")
+    _quarantine_unreadable(spark, lines, "callback-log-quarantine", quarantine_dir)
+    return L.read_callback_log(lines)
 
 
 def replayed_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,17 @@ def test_logs_read_back_to_the_events(spark, sf001, tmp_path):
     got = sorted((view(r) for r in read.collect()), key=str)
     expect = sorted((view(r) for r in events.collect()), key=str)
     assert got == expect
+
+
+def test_log_readers_split_readable_from_quarantine(spark, sf001, tmp_path):
+    from eventide.plans import logs as PL
+
+    lines = read_table(spark, sf001, "log_lines")
+    for log, job in (("event", PL.event_log_records), ("callback", PL.callback_log_records)):
+        q = str(tmp_path / f"q-{log}")
+        readable = job(spark, sf001, quarantine_dir=q)
+        unreadable = spark.read.parquet(q)
+        total = lines.filter(F.col("log") == log).count()
+        assert readable.count() + unreadable.count() == total
+        assert unreadable.count() > 0
+        assert not set(r.line_id for r in readable.collect()) & set(r.line_id for r in unreadable.collect())
