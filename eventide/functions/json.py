@@ -46,16 +46,43 @@ def json_array_typed(payload: Column) -> Column:
     return F.when(t.startswith("[") & t.endswith("]"), F.from_json(t, "array<variant>"))
 
 
-def has_key(m: Column, key: str) -> Column:
+# The key helpers accept a map column or the name of one.  Given a name they
+# emit a single SQL expression, which keeps plan building cheap for the wide
+# normalization projections.
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _has_sql(name: str, key: str) -> str:
+    return f"coalesce(map_contains_key(`{name}`, {_sql_text(key)}), false)"
+
+
+def _get_sql(name: str, key: str) -> str:
+    return f"try_element_at(`{name}`, {_sql_text(key)})"
+
+
+def has_key(m: Column | str, key: str) -> Column:
+    """True when the map holds ``key`` (even with a null value); false for a null map."""
+    if isinstance(m, str):
+        return F.expr(_has_sql(m, key))
     return F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
 
 
-def get_key(m: Column, key: str) -> Column:
+def get_key(m: Column | str, key: str) -> Column:
+    """The value under ``key``, null when absent."""
+    if isinstance(m, str):
+        return F.expr(_get_sql(m, key))
     return F.try_element_at(m, F.lit(key))
 
 
-def first_present(m: Column, keys: tuple[str, ...], pick=get_key) -> tuple[Column, Column]:
+def first_present(m: Column | str, keys: tuple[str, ...], pick=get_key) -> tuple[Column, Column]:
     """(any key present, value of the first present key) -- presence, not nullness."""
+    if isinstance(m, str) and pick is get_key:
+        present = " OR ".join(_has_sql(m, k) for k in keys)
+        case = " ".join(f"WHEN {_has_sql(m, k)} THEN {_get_sql(m, k)}" for k in keys)
+        return F.expr(f"({present})"), F.expr(f"CASE {case} END")
     present = F.lit(False)
     value = None
     for k in keys:

@@ -394,9 +394,9 @@ def _json_stage(raw: DataFrame, feed: str, typed: bool, keep_malformed: bool = F
             .otherwise(F.create_map().cast(J.VARIANT_MAP))
         )
     df = df.withColumns(fields)
-    nested = {"_vm": _values_map(J.get_key(F.col("_f"), "values"), "string")}
+    nested = {"_vm": _values_map(J.get_key("_f", "values"), "string")}
     if typed:
-        nested["_vmv"] = _values_map(J.get_key(F.col("_f"), "values"), "variant")
+        nested["_vmv"] = _values_map(J.get_key("_f", "values"), "variant")
     return df.withColumns(nested)
 
 
@@ -414,7 +414,7 @@ def _with_handler(df: DataFrame) -> DataFrame:
     Adds ``node_id``, ``value``, ``control``, ``_control_set``, ``_value_key``
     and ``_value_origin`` (where the value came from, to keep its JSON type).
     """
-    f, vm = F.col("_f"), F.col("_vm")
+    f, vm = "_f", F.col("_vm")
     node = J.get_key(f, "node")
     vm_ok = vm.isNotNull() & (F.size(vm) > 0)
     has_st = F.coalesce(F.map_contains_key(vm, F.lit("ST")), F.lit(False))
@@ -481,7 +481,7 @@ def _typed_line(
 
 
 def _first_present_cols(df: DataFrame, m: str, keys: tuple[str, ...], name: str, pick=None) -> DataFrame:
-    present, value = J.first_present(F.col(m), keys, pick or J.get_key)
+    present, value = J.first_present(m, keys, pick or J.get_key)
     return df.withColumns({f"_{name}_present": present, f"_{name}0": value})
 
 
@@ -514,7 +514,7 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malfo
     if not provider:
         pair_or_object = F.col("_m").isNotNull() | (F.size(F.col("_a")) == 2)
         df = df.filter(pair_or_object | F.col("_malformed") if keep_malformed else pair_or_object)
-    f, fv = F.col("_f"), F.col("_fv")
+    f, fv = "_f", "_fv"
     received_iso = utc_iso_text(F.col("received_at"))
     if provider:
         if unwrap_action:
@@ -642,7 +642,7 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
     asks for its inner ``value``.
     """
     df = _json_stage(raw, "provider", typed=False)
-    f = F.col("_f")
+    f = "_f"
     if unwrap_action:
         df = df.withColumn("_inner", _values_map(J.get_key(f, "action"), "string"))
     df = _first_present_cols(df, "_f", NODE_KEYS, "node")
@@ -680,7 +680,7 @@ def adapt_events(raw: DataFrame) -> DataFrame:
     """
     df = _json_stage(raw, "direct", typed=False)
     df = df.filter(F.col("_m").isNotNull() | (F.size(F.col("_a")) == 2))
-    src = J.get_key(F.col("_f"), "source")
+    src = J.get_key("_f", "source")
     return df.select(
         "seq",
         "received_at",
@@ -696,7 +696,7 @@ def resolve_node_id(events: DataFrame) -> DataFrame:
     key is kept even when null or empty.  Only null and the empty string count
     as empty, and nothing is trimmed.
     """
-    f = F.col("fields")
+    f = "fields"
     node = J.get_key(f, "node")
     return events.withColumn(
         "node_id",
@@ -712,9 +712,9 @@ def resolve_value(events: DataFrame) -> DataFrame:
     ``control`` defaults to the chosen ``values`` key only when the event has no
     control key; a present control, even null, is kept.
     """
-    f = F.col("fields")
+    f = "fields"
     df = (
-        events.withColumn("_f", f)
+        events.withColumn("_f", F.col(f))
         .withColumn("_vm", _values_map(J.get_key(f, "values"), "string"))
         .withColumn("_node_present", J.has_key(f, "node_id"))
         .withColumn("_node0", J.get_key(f, "node_id"))
