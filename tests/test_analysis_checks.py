@@ -38,6 +38,7 @@ def test_robust_baseline_matches_brute_force(spark, sf0001):
 
 
 def test_correlated_groups_are_components(spark):
+    # Made-up correlations: one chain of strong links, one weak link, one null.
     corr = spark.createDataFrame(
         [("N", "A", "B", 5, 0.9), ("N", "B", "C", 5, -0.85), ("N", "C", "D", 5, 0.1), ("N", "D", "E", 5, None),
          ("N", "E", "F", 5, 0.95), ("M", "X", "Y", 4, 0.81)],
@@ -152,7 +153,9 @@ def test_history_xml_matches_element_tree(spark, sf001):
                         child.get("formatted"),
                     ))
     got = [tuple(r) for r in read_history_xml(responses).collect()]
-    key = lambda r: tuple("" if x is None else str(x) for x in r)
+    def key(r):
+        return tuple("" if x is None else str(x) for x in r)
+
     assert len(want) > 0
     assert sorted(got, key=key) == sorted(want, key=key)
 

@@ -18,6 +18,8 @@ def at(seconds):
 
 @pytest.fixture(scope="module")
 def small(spark):
+    # A made-up history: series A/ST at 10, 20, 30, 40 s, A/OL at 5 s, and
+    # B/ST at 25 s without a definition.
     rows = [
         (1, at(10), "A", "ST"), (2, at(20), "A", "ST"), (3, at(30), "A", "ST"), (4, at(40), "A", "ST"),
         (5, at(5), "A", "OL"), (6, at(25), "B", "ST"),
@@ -80,13 +82,16 @@ def test_page_numbers_last_page_holds_end(small):
 
 def test_upsert_is_idempotent(spark, small):
     _, d = small
+    # Made-up status events, one of them delivered twice.
     events = spark.createDataFrame(
         [("A", "ST", "Estado", at(50), 9), ("A", "ST", "Estado", at(50), 9), ("C", "OL", None, at(60), 10)],
         PROPERTY_DEFINITIONS,
     )
     once = H.upsert_definitions(d, events)
     twice = H.upsert_definitions(once, events)
-    key = lambda r: (r.node_address, r.property_id)
+    def key(r):
+        return (r.node_address, r.property_id)
+
     assert sorted(once.collect(), key=key) == sorted(twice.collect(), key=key)
     got = {key(r): r.property_name for r in once.collect()}
     assert got == {("A", "ST"): "Estado", ("A", "OL"): "On level", ("C", "OL"): None}

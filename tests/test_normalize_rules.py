@@ -23,6 +23,8 @@ def events_by_seq(spark, feed, payloads):
     return {r.seq: r for r in df.collect()}
 
 
+# The messages below are made up for these tests; several are deliberately
+# broken (cut-off XML, truncated or trailing-junk JSON).
 PROVIDER_CASES = [
     ('{"node":"A","address":"B","val":0}', "A", None, "0", True),
     ('{"node":null,"address":"B","value":1}', None, None, "1", False),

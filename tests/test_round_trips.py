@@ -26,7 +26,9 @@ def test_history_document_reads_back_to_its_rows(spark, sf001):
     )
     back = read_history_xml(responses).drop("response_id")
     cols = ["node_address", "property_id", "property_name", "event_time", "uom", "precision", "scaled_value", "formatted_value"]
-    key = lambda r: tuple("" if x is None else str(x) for x in r[:-1])
+    def key(r):
+        return tuple("" if x is None else str(x) for x in r[:-1])
+
     want = sorted((tuple(r) for r in rows.select(*cols, "float_value").collect()), key=key)
     got = sorted((tuple(r) for r in back.select(*cols, "float_value").collect()), key=key)
     assert len(got) == len(want) == rows.count()
