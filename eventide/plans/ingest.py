@@ -19,6 +19,7 @@ from eventide.operators.filters import complete_events
 from eventide.operators.normalize import FEEDS, normalize_events
 from eventide.session import run_folder
 from eventide.sinks.writers import (
+    remove_staging,
     write_events_table,
     write_logs,
     write_quarantine,
@@ -64,7 +65,9 @@ def ingest_batch(
     Outputs under ``out_dir``: ``quarantine`` (unparseable rows),
     ``logs/log=event`` and ``logs/log=callback`` (JSON Lines of every parsed
     event, written in one job) and
-    ``events`` (complete events, partitioned by arrival date).
+    ``events`` (complete events, partitioned by arrival date).  The parsed
+    events are staged once under ``_parsed`` for the three sinks and the
+    staging folder is removed when they are written.
     """
     run = IngestRun(
         out_dir=out_dir,
@@ -79,6 +82,7 @@ def ingest_batch(
     write_quarantine(rejected, run.quarantine, mode)
     write_logs(parsed, f"{out_dir}/logs", mode)
     write_events_table(complete_events(parsed).select(*EVENT_OUTPUT), run.events, mode)
+    remove_staging(spark, run.staged)
     return run
 
 

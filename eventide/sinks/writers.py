@@ -6,7 +6,7 @@ there, ``mode="overwrite"`` replaces it (the reset at startup).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.times import utc_day
@@ -93,3 +93,11 @@ def write_history(history: DataFrame, path: str, mode: str = "append") -> None:
         .partitionBy("event_date")
         .parquet(path)
     )
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created, once its readers are done."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
