@@ -55,3 +55,14 @@ def read_history_xml(responses: DataFrame) -> DataFrame:
         F.trim(v["float"]).try_cast("double").alias("float_value"),
         v["formatted"].alias("formatted_value"),
     )
+
+
+def read_history_xml_files(spark, path: str) -> DataFrame:
+    """Flatten a folder of saved response documents, one document per file."""
+    files = spark.read.option("wholetext", "true").text(path)
+    responses = files.select(
+        F.xxhash64(F.input_file_name()).alias("response_id"),
+        F.current_timestamp().alias("requested_at"),
+        F.col("value").alias("body"),
+    )
+    return read_history_xml(responses)

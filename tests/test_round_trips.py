@@ -75,3 +75,25 @@ def test_log_readers_split_readable_from_quarantine(spark, sf001, tmp_path):
         assert readable.count() + unreadable.count() == total
         assert unreadable.count() > 0
         assert not set(r.line_id for r in readable.collect()) & set(r.line_id for r in unreadable.collect())
+
+
+def test_path_readers(spark, sf001, tmp_path):
+    from eventide.plans import ingest as I
+    from eventide.sources.history_xml import read_history_xml_files
+
+    raw = read_table(spark, sf001, "raw_events")
+    run = I.ingest_batch(spark, raw, str(tmp_path / "run"), N.FEEDS)
+    events = L.read_log(spark, f"{run.out_dir}/logs", "event")
+    callbacks = L.read_log(spark, run.callback_log, "callback")
+    parsed = N.normalize_events(raw)
+    assert events.count() == callbacks.count() == parsed.count()
+
+    history = read_table(spark, sf001, "property_history")
+    defs = read_table(spark, sf001, "property_definitions")
+    docs = H.nest_history_xml(H.query_history(history, defs, nodes="0E 44 B7 1"))
+    folder = str(tmp_path / "responses")
+    docs.select(F.concat(F.lit("<nodes>"), F.col("xml"), F.lit("</nodes>")).alias("value")).write.text(folder)
+    back = read_history_xml_files(spark, folder)
+    assert back.count() == history.filter(F.col("node_address") == "0E 44 B7 1").join(
+        defs.select("node_address", "property_id"), ["node_address", "property_id"]
+    ).count()
