@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventide.functions.numbers import strip_space
+
 TEXT_MAP = "map<string,string>"
 VARIANT_MAP = "map<string,variant>"
 
 
 def _trimmed(payload: Column) -> Column:
-    return F.regexp_replace(payload, r"^\s+|\s+$", "")
+    return strip_space(payload)
 
 
 def json_object(payload: Column) -> Column:

@@ -23,9 +23,13 @@ DECIMAL_PATTERN = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE]
 SPECIAL_PATTERN = r"^(?i)[+-]?(?:inf|infinity|nan)$"
 
 
+# White space as in regular expressions' \s: blank, tab, newline, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_numeric_text(col: Column) -> Column:

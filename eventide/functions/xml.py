@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventide.functions.numbers import strip_space
+
 # Optional declaration, then the root start tag; group 1 is the root name.
 _ROOT_START = r"^\s*(?:<\?xml[^>]*\?>\s*)?<([A-Za-z_][A-Za-z0-9_.:\-]*)"
 # One attribute; group 2 is its value with the quotes.
@@ -32,7 +34,7 @@ def xml_well_formed(payload: Column, corrupt: Column) -> Column:
     over the same payload.
     """
     name = root_name(payload)
-    text = F.regexp_replace(payload, r"\s+$", "")
+    text = strip_space(payload)
     closes = text.endswith(F.concat(F.lit("</"), name, F.lit(">"))) | F.regexp_replace(
         text, r"\s+>$", ">"
     ).endswith(F.concat(F.lit("</"), name, F.lit(">")))
@@ -64,7 +66,7 @@ def child_text(values: Column) -> Column:
     there is none.
     """
     def own_text(v: Column) -> Column:
-        return F.regexp_replace(F.substring_index(v, "<", 1), r"^\s+|\s+$", "")
+        return strip_space(F.substring_index(v, "<", 1))
 
     # A tag almost always occurs once; that case needs no lambda evaluation.
     single = own_text(F.try_element_at(values, F.lit(1)))
