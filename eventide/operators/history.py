@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import utc_day
@@ -328,9 +328,10 @@ def adaptive_pages(history: DataFrame, start, end, max_rows: int = 5000) -> Data
     are half-open except the one ending at ``end``.
 
     Where a row falls at each halving level depends only on its time, so one
-    pass assigns every row its page at every level and a single grouped count
-    gives all page sizes; a page is final when its parent split and it does
-    not.  No node is ever collected into one task.
+    pass assigns every row its page (and that page's parent) at every level;
+    one grouped count gives all page sizes, and a window over sibling pages
+    gives each parent's size.  A page is final when its parent split and it
+    does not.  No node is ever collected into one task.
     """
     s_us, e_us = epoch_micros(start), epoch_micros(end)
     levels = 0
@@ -349,47 +350,48 @@ def adaptive_pages(history: DataFrame, start, end, max_rows: int = 5000) -> Data
     heavy = broadcast_if_small(per_node.filter(F.col("count") > max_rows).select("node_address"), 1_000_000)
     rows = in_range.join(heavy, "node_address", "left_semi")
 
-    init = F.array(F.struct(F.lit(s_us).alias("s"), F.lit(e_us).alias("e")))
+    none = F.lit(None).cast("long")
+    init = F.array(
+        F.struct(F.lit(s_us).alias("s"), F.lit(e_us).alias("e"), none.alias("ps"), none.alias("pe"))
+    )
 
     def descend(acc, _):
         last = F.element_at(acc, -1)
         mid = last["s"] + F.floor((last["e"] - last["s"]) / 2).cast("long")
-        nxt = F.when(
-            F.col("t") < mid, F.struct(last["s"].alias("s"), mid.alias("e"))
-        ).otherwise(F.struct(mid.alias("s"), last["e"].alias("e")))
-        return F.concat(acc, F.array(nxt))
+        left = F.struct(last["s"].alias("s"), mid.alias("e"), last["s"].alias("ps"), last["e"].alias("pe"))
+        right = F.struct(mid.alias("s"), last["e"].alias("e"), last["s"].alias("ps"), last["e"].alias("pe"))
+        return F.concat(acc, F.array(F.when(F.col("t") < mid, left).otherwise(right)))
 
+    # Every row's page at every level, with the bounds of that page's parent.
     path = F.aggregate(F.sequence(F.lit(1), F.lit(max(levels, 1))), init, descend)
     counts = (
         rows.select("node_address", F.posexplode(path).alias("level", "p"))
-        .groupBy("node_address", "level", F.col("p.s").alias("s"), F.col("p.e").alias("e"))
+        .groupBy("node_address", "level", "p.s", "p.e", "p.ps", "p.pe")
         .count()
     )
-    split_cond = (F.col("count") > max_rows) & ((F.col("e") - F.col("s")) >= _MIN_SPLIT_US)
-    split = counts.filter(split_cond).select("node_address", "level", "s", "e")
-    roots = counts.filter((F.col("level") == 0) & ~split_cond).select(
+    # Pages with the same parent are siblings: their counts add up to the
+    # parent's, which decides whether the parent split.
+    siblings = Window.partitionBy("node_address", "level", "ps", "pe")
+    counts = counts.withColumns(
+        {"_parent_rows": F.sum("count").over(siblings), "_siblings": F.count("*").over(siblings)}
+    )
+    parent_split = (F.col("level") == 0) | (
+        (F.col("_parent_rows") > max_rows) & ((F.col("pe") - F.col("ps")) >= _MIN_SPLIT_US)
+    )
+    own_split = (F.col("count") > max_rows) & ((F.col("e") - F.col("s")) >= _MIN_SPLIT_US)
+    in_tree = counts.filter(parent_split)
+    final_pages = in_tree.filter(~own_split).select(
         "node_address", "s", "e", F.col("count").alias("row_count")
     )
-    mid = F.col("s") + F.floor((F.col("e") - F.col("s")) / 2).cast("long")
-    children = split.select(
+    # A split page whose other half holds no rows still yields that half, empty.
+    lone = in_tree.filter((F.col("level") > 0) & (F.col("_siblings") == 1))
+    empty_halves = lone.select(
         "node_address",
-        (F.col("level") + 1).alias("level"),
-        F.explode(
-            F.array(
-                F.struct(F.col("s").alias("s"), mid.alias("e")),
-                F.struct(mid.alias("s"), F.col("e").alias("e")),
-            )
-        ).alias("c"),
-    ).select("node_address", "level", "c.s", "c.e")
-    child_counts = children.join(
-        counts.select("node_address", "level", "s", "e", "count"),
-        ["node_address", "level", "s", "e"],
-        "left",
-    ).fillna(0, subset=["count"])
-    final_children = child_counts.filter(~split_cond).select(
-        "node_address", "s", "e", F.col("count").alias("row_count")
+        F.when(F.col("s") == F.col("ps"), F.col("e")).otherwise(F.col("ps")).alias("s"),
+        F.when(F.col("s") == F.col("ps"), F.col("pe")).otherwise(F.col("s")).alias("e"),
+        F.lit(0).cast("long").alias("row_count"),
     )
-    pages = whole.unionByName(roots).unionByName(final_children)
+    pages = whole.unionByName(final_pages).unionByName(empty_halves)
     return pages.select(
         "node_address",
         F.timestamp_micros("s").alias("page_start"),
