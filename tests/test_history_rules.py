@@ -129,3 +129,27 @@ def test_adaptive_pages_match_brute_force(spark, sf0001):
             F.unix_micros("page_start").alias("s"), F.unix_micros("page_end").alias("e"), "row_count"
         ).collect()
         assert sorted((r.s, r.e, r.row_count) for r in rows) == want, node
+
+
+def test_adaptive_pages_deep_splits_and_empty_halves(spark):
+    from eventide.operators.util import epoch_micros
+
+    # Made-up rows: a burst of 60 readings within one second, plus a few spread out.
+    start, end = "2026-03-01T00:00:00Z", "2026-03-02T00:00:00Z"
+    s, e = epoch_micros(start), epoch_micros(end)
+    burst = [s + 3_600_000_000 * 5 + k * 10_000 for k in range(60)]
+    spread = [s + 3_600_000_000 * h for h in (1, 9, 17, 23)] + [e]
+    times = burst + spread
+    rows = [
+        (i, BASE.replace(day=1) + dt.timedelta(microseconds=t - s), "N", "ST", None, None, None, None, None, None)
+        for i, t in enumerate(times)
+    ]
+    history = spark.createDataFrame(rows, PROPERTY_HISTORY)
+    got = H.adaptive_pages(history, start, end, max_rows=10).select(
+        F.unix_micros("page_start").alias("s"), F.unix_micros("page_end").alias("e"), "row_count"
+    )
+    got_rows = sorted((r.s, r.e, r.row_count) for r in got.collect())
+    want = brute_force_pages(times, s, e, 10)
+    assert got_rows == want
+    assert any(n == 0 for _, _, n in want)
+    assert any(n > 10 for _, _, n in want)
