@@ -51,11 +51,12 @@ def test_out_of_range_and_readings_match_plain_python(spark, sf001):
     assert got_n == want_n
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("feed", ["xml", "xml_attr", "provider", "direct"])
-def test_event_log_lines_match_plain_python(spark, sf001, feed):
+def test_event_log_lines_match_plain_python(spark, data_root, folder, feed):
     import json
 
-    raw = read_table(spark, sf001, "raw_events")
+    raw = read_table(spark, os.path.join(data_root, folder), "raw_events")
     want = {}
     for seq, received_at, f, payload in (tuple(r) for r in raw.collect()):
         if f == feed:
