@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.functions.times import utc_day
 from eventide.functions.xml import escape_text
 from eventide.operators.filters import history_predicate
-from eventide.operators.util import broadcast_if_small, epoch_micros, to_instant
+from eventide.operators.util import epoch_micros, to_instant
 from eventide.schemas import HISTORY_COLUMNS
 
 SERIES = ("node_address", "property_id")
@@ -347,7 +347,9 @@ def adaptive_pages(history: DataFrame, start, end, max_rows: int = 5000) -> Data
     whole = per_node.filter(F.col("count") <= max_rows).select(
         "node_address", F.lit(s_us).alias("s"), F.lit(e_us).alias("e"), F.col("count").alias("row_count")
     )
-    heavy = broadcast_if_small(per_node.filter(F.col("count") > max_rows).select("node_address"), 1_000_000)
+    # The node list is an aggregate of this plan: adaptive execution broadcasts
+    # it from its measured size, with no second pass to count it.
+    heavy = per_node.filter(F.col("count") > max_rows).select("node_address")
     rows = in_range.join(heavy, "node_address", "left_semi")
 
     none = F.lit(None).cast("long")

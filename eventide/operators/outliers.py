@@ -151,18 +151,18 @@ def zscore_vs_baseline(
     baseline: DataFrame,
     k: float = 3.0,
     min_history: int = 5,
-    max_broadcast_rows: int = 500_000,
 ) -> DataFrame:
     """Score finite readings (``value_num``) against their node's stored baseline.
 
     ``z`` is null without a baseline, with fewer than ``min_history`` values or
-    zero spread.  The baseline has one row per node; it is broadcast only when
-    that count is checked to be small, else joined by shuffle.  Works on a
-    stream as a stream-static join.
+    zero spread.  The baseline has one row per node and is computed in the
+    same plan, so no size check runs it twice: adaptive execution broadcasts
+    it when its measured size is small and otherwise joins by shuffle,
+    splitting a busy node's partition.  Works on a stream as a stream-static
+    join.
     """
-    base = broadcast_if_small(baseline, max_broadcast_rows)
     r = readings.filter(is_finite(F.col("value_num")))
-    j = r.join(base, "node_id", "left")
+    j = r.join(baseline, "node_id", "left")
     z = F.when(
         (F.col("base_n") >= min_history) & (F.col("base_sd") != 0),
         (F.col("value_num") - F.col("base_mean")) / F.col("base_sd"),

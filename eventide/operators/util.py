@@ -51,7 +51,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
     is returned unhinted and the join shuffles (adaptive execution may still
-    broadcast it from runtime statistics).
+    broadcast it from runtime statistics).  Meant for stored or checkpointed
+    inputs; an aggregate computed in the same plan is left to adaptive
+    execution, since counting it first would compute it twice.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
