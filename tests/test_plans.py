@@ -1,7 +1,6 @@
 """Plan properties: pushdown, no Python evaluation or Cartesian products, partitioning-free results."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.operators import analysis as A
 from eventide.operators import normalize as N
