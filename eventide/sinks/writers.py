@@ -82,13 +82,16 @@ def write_events_table(events: DataFrame, path: str, mode: str = "append") -> No
 def write_history(history: DataFrame, path: str, mode: str = "append") -> None:
     """Write property-history rows partitioned by UTC date of ``event_time``.
 
-    Rows are sorted by series and time inside each file, so range and series
-    filters skip row groups.
+    Rows are range-partitioned on (date, series, time, seq): each task gets a
+    contiguous, sampled key range of similar size -- a busy series is spread
+    over many tasks by time, never one task per day -- and files come out
+    sorted, so range and series filters skip row groups.
     """
+    keyed = history.withColumn("event_date", utc_day(F.col("event_time")))
+    order = ["event_date", "node_address", "property_id", "event_time", "seq"]
     (
-        history.withColumn("event_date", utc_day(F.col("event_time")))
-        .repartition("event_date")
-        .sortWithinPartitions("node_address", "property_id", "event_time", "seq")
+        keyed.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy("event_date")
         .parquet(path)
