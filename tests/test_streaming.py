@@ -97,3 +97,14 @@ def test_recorded_definitions_equal_batch_upsert(spark, sf0001, tmp_path):
     )
     assert rows(streamed) == rows(H.upsert_definitions(base, events))
     assert P.read_recorded_history(spark, out).count() == kept.count()
+
+
+def test_stream_read_equals_batch_read(spark, sf0001, tmp_path):
+    from eventide.sources.tables import table_path
+
+    path = table_path(sf0001, "raw_events")
+    stream = read_raw_events(spark, path, streaming=True)
+    out = str(tmp_path / "raw_copy")
+    P.run_file_sink(stream, out, str(tmp_path / "cp"))
+    copied = spark.read.schema("seq BIGINT, received_at TIMESTAMP, feed STRING, payload STRING").parquet(out)
+    assert rows(copied) == rows(read_raw_events(spark, path))
