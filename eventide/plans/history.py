@@ -236,3 +236,8 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_gaps(spark: SparkSession, data_dir: str, factor: float = 5.0, min_intervals: int = 5) -> DataFrame:
     """Silences per series, for spotting sensors that stopped reporting."""
     return O.history_gaps(_history(spark, data_dir), factor, min_intervals)
+
+
+def node_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, property and UTC hour: counts and min, max and mean value, for dashboards."""
+    return A.hourly_rollup(_history(spark, data_dir))

@@ -26,6 +26,7 @@ JOBS = {
     "duplicate_deliveries": E.duplicate_deliveries,
     "correlate_series": H.correlate_series,
     "zscore_outliers": H.zscore_outliers,
+    "node_rollup_hourly": H.node_rollup_hourly,
 }
 
 
