@@ -480,9 +480,13 @@ def _typed_line(
     return F.to_json(F.map_concat(rest, envelope))
 
 
-def _first_present_cols(df: DataFrame, m: str, keys: tuple[str, ...], name: str, pick=None) -> DataFrame:
-    present, value = J.first_present(m, keys, pick or J.get_key)
-    return df.withColumns({f"_{name}_present": present, f"_{name}0": value})
+def _resolve_aliases(df: DataFrame, m: str, value_pick=None) -> DataFrame:
+    """Add ``_node_present``/``_node0`` and ``_value_present``/``_value0`` in one projection."""
+    node_present, node = J.first_present(m, NODE_KEYS)
+    value_present, value = J.first_present(m, ("value",) + VALUE_ALIASES, value_pick or J.get_key)
+    return df.withColumns(
+        {"_node_present": node_present, "_node0": node, "_value_present": value_present, "_value0": value}
+    )
 
 
 def _unwrap_pick(inner_col: str):
@@ -524,11 +528,7 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malfo
                     "_inner_v": _values_map(J.get_key(f, "action"), "variant"),
                 }
             )
-        df = _first_present_cols(df, "_f", NODE_KEYS, "node")
-        df = _first_present_cols(
-            df, "_f", ("value",) + VALUE_ALIASES, "value",
-            _unwrap_pick("_inner") if unwrap_action else None,
-        )
+        df = _resolve_aliases(df, "_f", _unwrap_pick("_inner") if unwrap_action else None)
         source_present = J.has_key(f, "source")
         source = F.when(source_present, J.get_key(f, "source")).otherwise(F.lit(PROVIDER_SOURCE))
         source_v = F.when(source_present, J.get_key(fv, "source")).otherwise(
@@ -645,11 +645,7 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
     f = "_f"
     if unwrap_action:
         df = df.withColumn("_inner", _values_map(J.get_key(f, "action"), "string"))
-    df = _first_present_cols(df, "_f", NODE_KEYS, "node")
-    df = _first_present_cols(
-        df, "_f", ("value",) + VALUE_ALIASES, "value",
-        _unwrap_pick("_inner") if unwrap_action else None,
-    )
+    df = _resolve_aliases(df, "_f", _unwrap_pick("_inner") if unwrap_action else None)
     a = F.col("_a")
     ts_present = J.has_key(f, "timestamp")
     return parsed_once(
