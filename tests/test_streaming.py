@@ -108,3 +108,16 @@ def test_stream_read_equals_batch_read(spark, sf0001, tmp_path):
     P.run_file_sink(stream, out, str(tmp_path / "cp"))
     copied = spark.read.schema("seq BIGINT, received_at TIMESTAMP, feed STRING, payload STRING").parquet(out)
     assert rows(copied) == rows(read_raw_events(spark, path))
+
+
+def test_many_micro_batches_equal_batch(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "raw_events")
+    folder = str(tmp_path / "landing")
+    raw.repartition(3, "seq").write.parquet(folder)
+    out = str(tmp_path / "out")
+    stream = read_raw_events(spark, folder, streaming=True, max_files_per_trigger=1)
+    P.ingest_stream(spark, stream, out, str(tmp_path / "cp"))
+    batches = spark.read.parquet(out + "/events").select("batch").distinct().count()
+    batch = I.read_ingested_events(spark, I.ingest_batch(spark, raw, str(tmp_path / "batch"), N.FEEDS))
+    assert batches >= 3
+    assert rows(P.read_stream_events(spark, out)) == rows(batch)
