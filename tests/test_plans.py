@@ -67,3 +67,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         assert _rows(A.series_profile(h)) == _rows(A.series_profile(history))
         assert _rows(N.normalize_events(r).drop("log_line")) == _rows(N.normalize_events(raw).drop("log_line"))
         assert _rows(O.history_gaps(h)) == _rows(O.history_gaps(history))
+
+
+def test_per_series_results_avoid_whole_series_windows(spark, sf0001):
+    boundary = plan_text(H.boundary_rows(spark, sf0001))
+    assert "Window" not in boundary
+    assert "partial_max_by" in boundary or "partial_min_by" in boundary
+    zscore = plan_text(H.zscore_outliers(spark, sf0001))
+    windows = [line for line in zscore.splitlines() if "Window [" in line]
+    row_windows = [line for line in windows if "float_value" in line]
+    # Windows over the readings themselves are cut by time chunk; only the
+    # small per-chunk table is windowed by series alone.
+    assert row_windows and all("_chunk" in line.rsplit("windowspecdefinition", 1)[-1] for line in row_windows)
