@@ -23,6 +23,7 @@ from eventide.llm.wordscan import SPACED, find_words, mix, slices
 SHINGLE_WORDS = 5
 BINS = 125
 BAND = 5
+BLOCK_SHINGLES = 500_000
 
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
@@ -78,16 +79,20 @@ def sketch(shingles: np.ndarray, first: np.ndarray, bins: int = BINS) -> np.ndar
     return out.reshape(n, bins)
 
 
+def band_values(coordinates: np.ndarray) -> np.ndarray:
+    """One 64-bit value per band of coordinates; equal values of different bands differ."""
+    bands = np.zeros((len(coordinates), BINS // BAND), np.uint64)
+    for k in range(BAND):
+        bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + coordinates[:, k::BAND], k)
+    return mix(bands + np.arange(bands.shape[1], dtype=np.uint64))
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high, data, at in slices(batch.column(1)):
             sets, first = shingle_sets(data, at)
             counts = np.diff(first)
-            coordinates = sketch(sets, first)
-            bands = np.zeros((high - low, BINS // BAND), np.uint64)
-            for k in range(BAND):
-                bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + coordinates[:, k::BAND], k)
-            bands = mix(bands + np.arange(bands.shape[1], dtype=np.uint64))
+            bands = band_values(sketch(sets, first))
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets, s))]) for s in (11, 12)]
             whole = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
             offsets = pa.array(np.arange(high - low + 1) * bands.shape[1], pa.int32())
@@ -107,27 +112,81 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high, data, at in slices(batch.column(1)):
             sets, first = shingle_sets(data, at)
-            raw = [sets[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            coordinates = sketch(sets, first)
+            rows = [
+                [sets[a:b].tobytes() for a, b in zip(first[:-1], first[1:])],
+                [row.tobytes() for row in coordinates.astype(np.uint8)],
+                [row.tobytes() for row in band_values(coordinates)],
+            ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(low, high - low), pa.array(raw, pa.binary())], names=["id", "shingles"]
+                [batch.column(0).slice(low, high - low), *(pa.array(x, pa.binary()) for x in rows)], names=["id", "shingles", "marks", "bands"]
             )
 
 
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of ``percent`` or more."""
+    short, long = (a, b) if len(a) < len(b) else (b, a)
+    spot = np.searchsorted(long, short)
+    shared = int((long[np.minimum(spot, len(long) - 1)] == short).sum())
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
 def _similar(percent: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                short, long = (a, b) if len(a) < len(b) else (b, a)
-                spot = np.searchsorted(long, short)
-                shared = int((long[np.minimum(spot, len(long) - 1)] == short).sum())
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+                keep.append(_alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return check
 
 
+def _bridges(percent: int):
+    """For a block of one bucket: links that join members of different components.
+
+    Rows with ``seeks`` are compared with the others.  Of a pair that shares
+    several buckets, only the first one looks at it.  Sketch coordinates five
+    standard deviations short of the wanted similarity rule a pair out before
+    its sets are compared, and so does a link that has already joined the two
+    components.
+    """
+    wanted = percent / 100
+    least = int(BINS * (wanted - 5 * (wanted * (1 - wanted) / BINS) ** 0.5))
+
+    def search(block: pa.Table) -> pa.Table:
+        columns = {name: block.column(name).to_numpy() for name in ("bucket", "id", "part", "apart", "seeks")}
+        table = lambda name, kind: np.frombuffer(b"".join(block.column(name).to_pylist()), kind).reshape(block.num_rows, -1)
+        marks, bands = table("marks", np.uint8), table("bands", np.int64)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        ids, parts, apart = columns["id"], columns["part"], columns["apart"]
+        seekers, others = np.flatnonzero(columns["seeks"]), np.flatnonzero(~columns["seeks"])
+        joined: dict[int, int] = {}
+
+        def top(part: int) -> int:
+            while part in joined:
+                part = joined[part]
+            return part
+
+        links = []
+        for x in seekers if len(others) else ():
+            near = (marks[others] == marks[x]).sum(axis=1)
+            possible = (near >= least) & (parts[others] != parts[x]) & (~apart[others] | (ids[x] < ids[others]))
+            possible &= 100 * np.minimum(sizes[others], sizes[x]) >= percent * np.maximum(sizes[others], sizes[x])
+            chosen = np.flatnonzero(possible)
+            shared = bands[others[chosen]] == bands[x]
+            chosen = chosen[bands[x][shared.argmax(axis=1)] == columns["bucket"][x]]
+            for y in others[chosen[np.argsort(-near[chosen], kind="stable")]]:
+                a, b = top(int(parts[x])), top(int(parts[y]))
+                if a != b and _alike(sets[x], sets[y], percent):
+                    joined[max(a, b)] = min(a, b)
+                    links.append((int(ids[x]), int(ids[y])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return search
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -163,7 +222,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = stored(in_bucket.join(buckets.select("bucket", "lead"), "bucket"), "near-buckets")
 
     ids = crowded.select("id").distinct()
-    sets = stored(base.join(ids.hint("shuffle_hash"), "id", "left_semi").mapInArrow(_with_sets, "id long, shingles binary"), "near-sets")
+    sets = stored(base.join(ids.hint("shuffle_hash"), "id", "left_semi").mapInArrow(_with_sets, "id long, shingles binary, marks binary, bands binary"), "near-sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the distinct pairs ``a, b`` whose full sets are similar enough."""
@@ -178,17 +237,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         crowded.join(known, "id", "left").select("bucket", "id", "n_shingles", "lead", F.coalesce("component", "id").alias("part")),
         "near-parts",
     )
-    # Members outside the component of the bucket's smallest id, against the rest of the bucket.
+    # Members outside the component of the bucket's smallest id, against the whole bucket in blocks.
     lead_part = placed.filter("id = lead").select("bucket", F.col("part").alias("main")).distinct()
-    apart = placed.join(lead_part, "bucket").filter("part != main").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("n_shingles").alias("n_a"))
-    rest = apart.join(placed.select("bucket", F.col("id").alias("b"), "part", "n_shingles", "lead"), "bucket").filter(
-        (F.col("part_a") != F.col("part"))
-        & (F.col("b") != F.col("lead"))
-        & (100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
-    )
-    more = linked(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    marked = placed.join(lead_part, "bucket").select("bucket", "id", "part", "n_shingles", (F.col("part") != F.col("main")).alias("apart"))
+    outside = F.when(F.col("apart"), F.col("n_shingles"))
+    sizes = marked.groupBy("bucket").agg(F.ceil(F.sum(outside) / BLOCK_SHINGLES).alias("outside"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("whole"))
+    mixed = marked.join(sizes.filter("outside > 0"), "bucket")
+    deal = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    seekers = mixed.filter("apart").select("bucket", deal("outside").alias("i"), every("whole").alias("j"), "id", "part", "apart", F.lit(True).alias("seeks"))
+    others = mixed.select("bucket", every("outside").alias("i"), deal("whole").alias("j"), "id", "part", "apart", F.lit(False).alias("seeks"))
+    more = seekers.unionByName(others).join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(_bridges(percent), "a long, b long")
     parts = connected_components(
-        first.unionByName(more).unionByName(members.filter("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")))
+        first.unionByName(stored(more, "near-bridges")).unionByName(members.filter("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")))
     )
     joined = sketches.select("id", "n_shingles").join(parts, "id", "left")
     component = F.coalesce("component", "id")
