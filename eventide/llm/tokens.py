@@ -14,7 +14,6 @@ import io
 import json
 import os
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +24,12 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.wordscan import SPACED, find_words, slices
 from eventide.session import run_folder
 
 LEXICON_WORDS = 100_000
 MEMO_WORDS = 400_000
-GROUP_CHARS = 1 << 20
+GROUP_BYTES = 2 << 20
 LONG_WORD = 48
 NO_MERGE = 2**31 - 1
 
@@ -201,30 +201,21 @@ class WordBpe:
         return [flat[b - n : b] for n, b in zip(sizes.tolist(), ends)]
 
 
-def word_counts(docs: DataFrame, bpe: WordBpe, text_col: str = "text") -> DataFrame:
-    """``word, n``: how often each word of the tokenizer occurs in all texts."""
+def piece_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``piece, n``: how often each piece between white space occurs in all texts, A-Z lower-cased."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, words, seen = bpe.chunker(), regex.compile(bpe.pattern).findall, Counter()
-
-        def flush():
-            total = Counter()
-            for chunk, n in seen.items():
-                for word in () if chunk[:1] == " " else (chunk,) if chunk.isascii() and chunk.isalpha() else words(chunk):
-                    total[word] += n
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["word", "n"])
-
         for batch in batches:
-            for text in batch.column(0):
-                if text.is_valid:
-                    seen.update(chunks(text.as_py()))
-                if len(seen) > MEMO_WORDS:
-                    yield flush()
-        yield flush()
+            for _, _, data, at in slices(batch.column(0)):
+                words = find_words(data, at, SPACED)
+                _, place, n = np.unique(words.hashes(), return_index=True, return_counts=True)
+                # As one binary column, the text alternates between words and what separates them.
+                cuts = np.append(np.stack([words.start, words.end], axis=1).ravel(), len(words.data)).astype(np.int32)
+                parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(words.data)])
+                yield pa.RecordBatch.from_arrays([parts.take(pa.array(2 * place)), pa.array(n, pa.int64())], names=["piece", "n"])
 
-    counted = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    counted = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "piece binary, n long")
+    return counted.groupBy("piece").agg(F.sum("n").alias("n"))
 
 
 def compile_words(words: list[bytes], outputs: list[bytes]) -> bytes:
@@ -283,11 +274,11 @@ class Lexicon:
     """A memory-mapped transducer file; looks up many words at a time."""
 
     def __init__(self, path: str):
-        flat = np.memmap(path, np.uint8, "r")
+        flat = np.asarray(np.memmap(path, np.uint8, "r"))
         self.root, *lengths = flat[:48].view("<i8").tolist()
         cuts = 48 + 8 * np.cumsum([0, *lengths])
         self.keys, self.targets, self.adds, self.accepts, self.ends = (flat[a:b].view("<i8") for a, b in zip(cuts, cuts[1:]))
-        self.ids = flat[cuts[-1] :]
+        self.ids = memoryview(flat[cuts[-1] :])
 
     def find(self, words: list[bytes]) -> list[bytes | None]:
         """The stored id sequence of each word; None for a word that is not in the lexicon."""
@@ -317,15 +308,17 @@ class Lexicon:
 
 
 def build_lexicon(docs: DataFrame, bpe: WordBpe, text_col: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the corpus' ``size`` most frequent words; returns the name that tasks open.
+    """Compile the words of the corpus' ``size`` most frequent pieces; returns the name that tasks open.
 
-    Counts cover every text.  Only the ``size`` chosen words reach the driver.
+    Counts cover every text.  Only the ``size`` chosen pieces reach the driver.
     The file is written to the session's shared folder and handed to every
     executor, also to those that join later.
     """
     spark = docs.sparkSession
-    top = word_counts(docs, bpe, text_col).orderBy(F.desc("n"), "word").limit(size)
-    words = sorted(r.word.encode() for r in top.select("word").toLocalIterator())
+    top = piece_counts(docs, text_col).orderBy(F.desc("n"), "piece").limit(size).select("piece")
+    chunks, split = bpe.chunker(), regex.compile(bpe.pattern).findall
+    found = {w for r in top.collect() for c in chunks(bytes(r["piece"]).decode("utf-8", "replace")) if c[:1] != " " for w in split(c)}
+    words = sorted(w.encode() for w in found)
     image = compile_words(words, bpe.merge(words))
     path = f"{run_folder(spark, 'lexicon')}.words"
     jvm = spark.sparkContext._jvm
@@ -363,20 +356,14 @@ def encoded(text: str | Column, bpe: WordBpe, lexicon: str) -> Column:
             for group in groups:
                 yield b"".join(map(memo.__getitem__, group))
 
-        for texts in batches:
-            out: list[bytes] = []
-            group, chars = [], 0
-            for text in texts:
-                value = text.as_py() or ""
-                group.append(chunks(value))
-                chars += len(value)
-                if chars > GROUP_CHARS:
-                    out += resolve(group)
-                    group, chars = [], 0
-            out += resolve(group)
+        def listed(out: list[bytes]) -> pa.Array:
             ends = np.cumsum([0, *(len(x) // 4 for x in out)])
-            ids = pa.array(np.frombuffer(b"".join(out), "<u4").astype(np.int32))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
+
+        for texts in batches:
+            # A few megabytes at a time: ids take more room than their texts.
+            for low, high, *_ in slices(texts, GROUP_BYTES):
+                yield listed(list(resolve([chunks(x or "") for x in texts[low:high].to_pylist()])))
 
     return encode(text)
 
@@ -388,7 +375,8 @@ def decoded(ids: str | Column, bpe: WordBpe) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         name = bpe.names.__getitem__
         for lists in batches:
-            yield pa.array([" ".join(map(name, x.values.to_numpy().tolist())) if x.is_valid else "" for x in lists], pa.string())
+            for low in range(0, len(lists), 500):
+                yield pa.array([" ".join(map(name, x.values.to_numpy().tolist())) if x.is_valid else "" for x in lists[low : low + 500]], pa.string())
 
     return decode(ids)
 

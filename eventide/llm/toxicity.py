@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.wordscan import ALNUM, find_words, mix, slices
 
-SAMPLE_DOCS = 4_000
+SAMPLE_DOCS = 1_500
 WINDOW = 24
 STRIDE = 12
 HIDDEN = 8

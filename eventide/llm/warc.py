@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 
+from eventide.llm.components import stored
+
 SCHEMA = "record_id string, record_type string, target_uri string, warc_date string, payload_digest string, refers_to string, payload_bytes long, payload binary"
 HEADERS = {
     "record_id": "WARC-Record-ID",
@@ -224,7 +226,8 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("target_uri"), payload.alias("payload"))
     rows = rows.withColumn("digest", base32_sha1(F.col("payload")))
     large = (F.octet_length("payload") >= least_bytes) & F.col("id").isNotNull()
-    copied = rows.filter(large).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Stored first, so that the join below knows its size and leaves the payloads in place while it is small.
+    copied = stored(rows.filter(large).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1"), "page-copies")
     joined = rows.join(copied.select(F.col("digest").alias("copied"), "first"), (F.col("digest") == F.col("copied")) & large, "left")
     revisit = F.coalesce(F.col("first") != F.col("id"), F.lit(False))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c), F.lit(">"))
