@@ -6,8 +6,8 @@ strings come out unquoted and numbers, booleans and objects as compact JSON
 text.  A parallel ``map<string,variant>`` keeps the JSON types for the event
 log, where ``5`` and ``"5"`` must stay different.
 
-``from_json`` tolerates trailing text after the top-level value, so a payload
-also has to end with the closing bracket of the value it opens.
+A payload is read as the only element of an array, so trailing text and further
+values make it malformed.  Of repeated keys, the last one counts.
 """
 
 from __future__ import annotations
@@ -19,33 +19,47 @@ from eventide.functions.numbers import strip_space
 
 TEXT_MAP = "map<string,string>"
 VARIANT_MAP = "map<string,variant>"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
-def _trimmed(payload: Column) -> Column:
-    return strip_space(payload)
+def _only(payload: Column, opening: str, closing: str, dtype: str) -> Column:
+    """The payload as one JSON value of ``dtype``, or null when it is anything else."""
+    t = strip_space(payload)
+    values = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{dtype}>", _STRICT)
+    return F.when(t.startswith(opening) & t.endswith(closing) & (F.size(values) == 1), values[0])
+
+
+def last_of_each_key(m: Column) -> Column:
+    """A map without repeated keys: the last value of each stays."""
+    keys = F.map_keys(m)
+    back = F.reverse(keys)
+    last = F.filter(F.map_entries(m), lambda e, i: i == F.size(keys) - F.array_position(back, e["key"]).cast("int"))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(m)
 
 
 def json_object(payload: Column) -> Column:
     """The payload's keys as a text map, or null when it is not one JSON object."""
-    t = _trimmed(payload)
-    return F.when(t.startswith("{") & t.endswith("}"), F.from_json(t, TEXT_MAP))
+    return last_of_each_key(_only(payload, "{", "}", TEXT_MAP))
 
 
 def json_object_typed(payload: Column) -> Column:
-    """The payload's keys as a variant map, or null when it is not one JSON object."""
-    t = _trimmed(payload)
-    return F.when(t.startswith("{") & t.endswith("}"), F.from_json(t, VARIANT_MAP))
+    """The payload's keys as a variant map, or null when it is not one JSON object.
+
+    A nested object with repeated keys has no typed form; its message keeps
+    that object as text and the other values typed.
+    """
+    typed = _only(payload, "{", "}", VARIANT_MAP)
+    text = F.transform_values(_only(payload, "{", "}", TEXT_MAP), lambda _, v: F.coalesce(F.try_parse_json(v), v.cast("variant")))
+    return last_of_each_key(F.coalesce(typed, text))
 
 
 def json_array(payload: Column) -> Column:
     """The payload's elements as text, or null when it is not one JSON array."""
-    t = _trimmed(payload)
-    return F.when(t.startswith("[") & t.endswith("]"), F.from_json(t, "array<string>"))
+    return _only(payload, "[", "]", "array<string>")
 
 
 def json_array_typed(payload: Column) -> Column:
-    t = _trimmed(payload)
-    return F.when(t.startswith("[") & t.endswith("]"), F.from_json(t, "array<variant>"))
+    return _only(payload, "[", "]", "array<variant>")
 
 
 # The key helpers accept a map column or the name of one.  Given a name they

@@ -38,7 +38,9 @@ def xml_well_formed(payload: Column, corrupt: Column) -> Column:
     closes = text.endswith(F.concat(F.lit("</"), name, F.lit(">"))) | F.regexp_replace(
         text, r"\s+>$", ">"
     ).endswith(F.concat(F.lit("</"), name, F.lit(">")))
-    self_closing = ~text.contains("><") & text.endswith("/>")
+    # A declaration or comment may stand before a self-closing root.
+    root = F.regexp_replace(text, r"^(?:<\?xml[^>]*\?>|<!--(?s:.*?)-->|\s)+", "")
+    self_closing = ~root.contains("><") & root.endswith("/>")
     return (
         payload.isNotNull()
         & (F.length(F.trim(payload)) > 0)

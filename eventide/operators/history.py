@@ -337,7 +337,7 @@ def adaptive_pages(history: DataFrame, start, end, max_rows: int = 5000) -> Data
     levels = 0
     length = e_us - s_us
     while length >= _MIN_SPLIT_US:
-        length //= 2
+        length = (length + 1) // 2  # the right half may be one microsecond longer
         levels += 1
     t = F.unix_micros(F.col("event_time"))
     in_range = history.filter(history_predicate(start=start, end=end)).select("node_address", t.alias("t"))

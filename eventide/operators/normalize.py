@@ -351,9 +351,14 @@ def attribute_events(raw: DataFrame, keep_malformed: bool = False) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _values_map(values_text: Column, dtype: str) -> Column:
-    t = strip_space(values_text)
-    return F.when(t.startswith("{") & t.endswith("}"), F.from_json(t, f"map<string,{dtype}>"))
+def _nested_map(fields: str, typed_fields: str | None, key: str, dtype: str) -> Column:
+    """The object under ``key`` as a map; null for anything else, also for text that looks like one."""
+    text = J.get_key(fields, key)
+    read = J.json_object_typed if dtype == "variant" else J.json_object
+    if typed_fields is None:
+        return read(text)
+    kind = F.schema_of_variant(J.get_key(typed_fields, key))
+    return F.when(kind.startswith("OBJECT"), read(text))
 
 
 def _json_stage(raw: DataFrame, feed: str, typed: bool, keep_malformed: bool = False) -> DataFrame:
@@ -394,9 +399,10 @@ def _json_stage(raw: DataFrame, feed: str, typed: bool, keep_malformed: bool = F
             .otherwise(F.create_map().cast(J.VARIANT_MAP))
         )
     df = df.withColumns(fields)
-    nested = {"_vm": _values_map(J.get_key("_f", "values"), "string")}
+    typed_fields = "_fv" if typed else None
+    nested = {"_vm": _nested_map("_f", typed_fields, "values", "string")}
     if typed:
-        nested["_vmv"] = _values_map(J.get_key("_f", "values"), "variant")
+        nested["_vmv"] = _nested_map("_f", typed_fields, "values", "variant")
     return df.withColumns(nested)
 
 
@@ -524,8 +530,8 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malfo
         if unwrap_action:
             df = df.withColumns(
                 {
-                    "_inner": _values_map(J.get_key(f, "action"), "string"),
-                    "_inner_v": _values_map(J.get_key(f, "action"), "variant"),
+                    "_inner": _nested_map("_f", "_fv", "action", "string"),
+                    "_inner_v": _nested_map("_f", "_fv", "action", "variant"),
                 }
             )
         df = _resolve_aliases(df, "_f", _unwrap_pick("_inner") if unwrap_action else None)
@@ -644,7 +650,7 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
     df = _json_stage(raw, "provider", typed=False)
     f = "_f"
     if unwrap_action:
-        df = df.withColumn("_inner", _values_map(J.get_key(f, "action"), "string"))
+        df = df.withColumn("_inner", _nested_map("_f", "_fv", "action", "string"))
     df = _resolve_aliases(df, "_f", _unwrap_pick("_inner") if unwrap_action else None)
     a = F.col("_a")
     ts_present = J.has_key(f, "timestamp")
@@ -711,7 +717,7 @@ def resolve_value(events: DataFrame) -> DataFrame:
     f = "fields"
     df = (
         events.withColumn("_f", F.col(f))
-        .withColumn("_vm", _values_map(J.get_key(f, "values"), "string"))
+        .withColumn("_vm", _nested_map(f, None, "values", "string"))
         .withColumn("_node_present", J.has_key(f, "node_id"))
         .withColumn("_node0", J.get_key(f, "node_id"))
         .withColumn("_value_present", J.has_key(f, "value"))

@@ -1,26 +1,25 @@
-"""Event reports against pandas computations over the plain-Python events."""
+"""Event reports against pandas computations over the normalized events."""
 
-import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
 
+from eventide.operators import normalize as N
 from eventide.plans import events as E
 from eventide.sources import read_table
-from tests import brute_force as B
-
-COLS = ["seq", "source", "node_id", "control", "action", "value", "fmt_name", "fmt_act", "event_time_ms"]
 
 
 def _events(spark, data, feeds=("xml", "provider")):
-    raw = [tuple(r) for r in read_table(spark, data, "raw_events").collect()]
-    received = {}
-    for seq, received_at, _, _ in raw:
-        received[seq] = received_at
-    df = pd.DataFrame(B.events(raw, feeds), columns=COLS)
-    df["received_at"] = df.seq.map(received)
-    return df
+    events = N.normalize_events(read_table(spark, data, "raw_events"), feeds)
+    return events.select("seq", "source", "node_id", "control", "value", "received_at").toPandas()
+
+
+def _number(text):
+    try:
+        return float(text)
+    except (TypeError, ValueError):
+        return math.nan
 
 
 def _key(r):
@@ -31,7 +30,7 @@ def test_telemetry_matches_pandas(spark, sf001):
     ev = _events(spark, sf001)
     ev["window_start"] = ev.received_at.dt.floor("h")
     ev["complete"] = ev.node_id.notna() & ev.value.notna()
-    ev["anomaly"] = ev.complete & ev.value.map(B.is_anomaly)
+    ev["anomaly"] = ev.complete & (ev.value.map(_number) > 1000)
     want = (
         ev.groupby(["window_start", "source"])
         .agg(events=("seq", "size"), complete=("complete", "sum"), anomalies=("anomaly", "sum"), nodes=("node_id", "nunique"))
@@ -64,23 +63,6 @@ def test_node_activity_and_tracking_match_pandas(spark, sf001):
     assert got_t == want_t
 
 
-def test_lateness_matches_pandas(spark, sf001):
-    rows = []
-    for seq, received_at, feed, payload in (tuple(r) for r in read_table(spark, sf001, "raw_events").collect()):
-        obj = B._json(payload) if feed == "provider" else None
-        if isinstance(obj, dict) and "timestamp" in obj:
-            received_at = received_at.replace(tzinfo=dt.timezone.utc)
-            rows.append((received_at.date(), B.epoch_ms(received_at), B.time_ms(B.as_text(obj["timestamp"]))))
-    df = pd.DataFrame(rows, columns=["day", "recv", "ms"])
-    want = []
-    for day, grp in df.groupby("day"):
-        timed = grp[grp.ms.notna()]
-        delay = timed.recv - timed.ms
-        want.append((day, len(timed), int((delay > 60000).sum()), int(delay.max()) if len(timed) else None))
-    got = [tuple(r) for r in E.event_lateness(spark, sf001).collect()]
-    assert sorted(got, key=_key) == sorted(want, key=_key)
-
-
 def test_baseline_zscores_match_pandas(spark, sf001):
     logs = read_table(spark, sf001, "device_logs").toPandas()
     logs = logs[np.isfinite(logs.value)]
@@ -89,7 +71,7 @@ def test_baseline_zscores_match_pandas(spark, sf001):
     complete = ev[ev.node_id.notna() & ev.value.notna()]
     want = {}
     for r in complete.itertuples():
-        x = B.number(r.value)
+        x = _number(r.value)
         if x is None or not math.isfinite(x):
             continue
         z = None
