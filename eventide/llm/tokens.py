@@ -24,6 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.components import stored
 from eventide.llm.wordscan import SPACED, find_words, slices
 from eventide.session import run_folder
 
@@ -308,16 +309,24 @@ class Lexicon:
 
 
 def build_lexicon(docs: DataFrame, bpe: WordBpe, text_col: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the words of the corpus' ``size`` most frequent pieces; returns the name that tasks open.
+    """Compile the words of the corpus' ``size`` most frequent pieces (at most); returns the name that tasks open.
 
     Counts cover every text.  Only the ``size`` chosen pieces reach the driver.
     The file is written to the session's shared folder and handed to every
     executor, also to those that join later.
     """
     spark = docs.sparkSession
-    top = piece_counts(docs, text_col).orderBy(F.desc("n"), "piece").limit(size).select("piece")
+    counts = stored(piece_counts(docs, text_col).filter("n > 1"), "piece-counts")
+    # The count that a piece needs, so that no task sends more than its share of the chosen ones.
+    least, chosen = 2**62, 0
+    for r in counts.groupBy("n").agg(F.count("*").alias("pieces")).orderBy(F.desc("n")).toLocalIterator():
+        chosen += r["pieces"]
+        if chosen > size:
+            break
+        least = r["n"]
+    top = counts.filter(F.col("n") >= least).select("piece").toArrow().column("piece").to_pylist()
     chunks, split = bpe.chunker(), regex.compile(bpe.pattern).findall
-    found = {w for r in top.collect() for c in chunks(bytes(r["piece"]).decode("utf-8", "replace")) if c[:1] != " " for w in split(c)}
+    found = {w for piece in top for c in chunks(piece.decode("utf-8", "replace")) if c[:1] != " " for w in split(c)}
     words = sorted(w.encode() for w in found)
     image = compile_words(words, bpe.merge(words))
     path = f"{run_folder(spark, 'lexicon')}.words"

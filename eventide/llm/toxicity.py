@@ -175,13 +175,19 @@ def _all_logits(network: Network, values: np.ndarray, start: np.ndarray, size: n
 
 def _evidence(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smoothed log ratio of a feature's toxic share to the overall share, for features of three texts or more."""
-    distinct = [np.unique(f) for f in features]
-    keys, spot, n = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
-    hits = np.bincount(spot, weights=np.repeat(toxic, [len(d) for d in distinct]), minlength=len(keys))
     base = min(max(toxic.mean(), 1e-3), 1 - 1e-3)
-    value = np.log((hits + 3 * base) / (n + 3) / base)
-    use = (n >= 3) & (np.abs(value) > 0.2)
-    return keys[use], value[use].astype(np.float32)
+    found = []
+    # One input at a time: the hashes of different inputs differ, and this bounds the driver's memory.
+    for k in range(1 + len(PIECES)):
+        distinct = [np.unique(f[:, k]) for f in features]
+        keys, spot, n = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
+        hits = np.bincount(spot, weights=np.repeat(toxic, [len(d) for d in distinct]), minlength=len(keys))
+        value = np.log((hits + 3 * base) / (n + 3) / base)
+        use = (n >= 3) & (np.abs(value) > 0.2)
+        found.append((keys[use], value[use].astype(np.float32)))
+    keys, values = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
 
 def fit_texts(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, seed: int = 7, turns: int = 4, batches: int = 40) -> ToxicityModel:
