@@ -22,19 +22,28 @@ VARIANT_MAP = "map<string,variant>"
 _STRICT = {"allowSingleQuotes": "false"}
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _only(payload: Column, opening: str, closing: str, dtype: str) -> Column:
     """The payload as one JSON value of ``dtype``, or null when it is anything else."""
     t = strip_space(payload)
     values = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{dtype}>", _STRICT)
-    return F.when(t.startswith(opening) & t.endswith(closing) & (F.size(values) == 1), values[0])
+    return F.when(t.startswith(opening) & t.endswith(closing), _once(values, lambda v: F.when(F.size(v) == 1, v[0])))
 
 
 def last_of_each_key(m: Column) -> Column:
     """A map without repeated keys: the last value of each stays."""
-    keys = F.map_keys(m)
-    back = F.reverse(keys)
-    last = F.filter(F.map_entries(m), lambda e, i: i == F.size(keys) - F.array_position(back, e["key"]).cast("int"))
-    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(m)
+
+    def clean(x: Column) -> Column:
+        keys = F.map_keys(x)
+        back = F.reverse(keys)
+        last = F.filter(F.map_entries(x), lambda e, i: i == F.size(keys) - F.array_position(back, e["key"]).cast("int"))
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(x)
+
+    return _once(m, clean)
 
 
 def json_object(payload: Column) -> Column:

@@ -647,7 +647,7 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
     nullness.  A nested action object is taken whole unless ``unwrap_action``
     asks for its inner ``value``.
     """
-    df = _json_stage(raw, "provider", typed=False)
+    df = _json_stage(raw, "provider", typed=unwrap_action)
     f = "_f"
     if unwrap_action:
         df = df.withColumn("_inner", _nested_map("_f", "_fv", "action", "string"))
