@@ -9,6 +9,7 @@ and a text scores as its most toxic window.  Fitting is plain numpy.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -177,7 +178,7 @@ def _evidence(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray
     """Smoothed log ratio of a feature's toxic share to the overall share, for features of three texts or more."""
     base = min(max(toxic.mean(), 1e-3), 1 - 1e-3)
     found = []
-    # One input at a time: the hashes of different inputs differ, and this bounds the driver's memory.
+    # One input at a time: the hashes of different inputs differ, and this bounds the memory.
     for k in range(1 + len(PIECES)):
         distinct = [np.unique(f[:, k]) for f in features]
         keys, spot, n = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
@@ -217,7 +218,7 @@ def fit_texts(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, seed: int
         own = [features[i] for i in rows]
         first = np.concatenate([[0], np.cumsum([len(f) for f in own])]).astype(np.int64)
         start, size, row = _windows(first)
-        values = learned.inputs(np.concatenate(own)) if own else np.zeros((0, 1 + len(PIECES)), np.float32)
+        values = np.concatenate([learned.inputs(f) for f in own]) if own else np.zeros((0, 1 + len(PIECES)), np.float32)
         sets.append((values, start, size, rows[row]))
     moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.weights.items()}
     steps = 0
@@ -262,17 +263,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on labelled documents, about ``sample_docs`` of each label, chosen by a hash of their id.
 
-    Rows with a null label, id or text are left out.  The chosen texts are
-    collected; everything else about a model is independent of corpus size.
+    Rows with a null label, id or text are left out.  One task fits the model on
+    the chosen texts, and only the model reaches the driver; its size does not
+    depend on that of the corpus.
     """
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).filter("id is not null and toxic in (0, 1)")
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = [min(1.0, sample_docs / max(1, sizes.get(k, 0))) for k in (0, 1)]
     picked = rows.filter(F.pmod(F.xxhash64("id"), F.lit(2**31)) < F.when(F.col("toxic") == 1, share[1] * 2**31).otherwise(share[0] * 2**31))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).filter(F.col("text").isNotNull())
-    found = texts.join(picked.distinct(), "id").select("id", "text", "toxic").toArrow().sort_by([("id", "ascending"), ("text", "ascending"), ("toxic", "ascending")])
-    toxic = found.column("toxic").to_numpy().astype(np.float64)
-    return fit_texts(found.column("text"), toxic, np.where(toxic == 1, 1 / share[1], 1 / share[0]))
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("id", "ascending"), ("text", "ascending"), ("toxic", "ascending")])
+        toxic = sample.column("toxic").to_numpy().astype(np.float64)
+        model = fit_texts(sample.column("text"), toxic, np.where(toxic == 1, 1 / share[1], 1 / share[0]))
+        return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    sample = texts.join(picked.distinct(), "id").select(F.lit(0).alias("model"), "id", "text", "toxic")
+    fitted = sample.groupBy("model").applyInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit_texts(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
 
 
 def toxicity(text: str | Column, model: ToxicityModel) -> Column:
