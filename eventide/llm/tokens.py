@@ -311,8 +311,8 @@ class Lexicon:
 def build_lexicon(docs: DataFrame, bpe: WordBpe, text_col: str = "text", size: int = LEXICON_WORDS) -> str:
     """Compile the words of the corpus' ``size`` most frequent pieces (at most); returns the name that tasks open.
 
-    Counts cover every text.  Only the ``size`` chosen pieces reach the driver.
-    The file is written to the session's shared folder and handed to every
+    Counts cover every text.  One task compiles the chosen pieces, and only the
+    finished file image reaches the driver.  It is written to the session's shared folder and handed to every
     executor, also to those that join later.
     """
     spark = docs.sparkSession
@@ -324,11 +324,17 @@ def build_lexicon(docs: DataFrame, bpe: WordBpe, text_col: str = "text", size: i
         if chosen > size:
             break
         least = r["n"]
-    top = counts.filter(F.col("n") >= least).select("piece").toArrow().column("piece").to_pylist()
-    chunks, split = bpe.chunker(), regex.compile(bpe.pattern).findall
-    found = {w for piece in top for c in chunks(piece.decode("utf-8", "replace")) if c[:1] != " " for w in split(c)}
-    words = sorted(w.encode() for w in found)
-    image = compile_words(words, bpe.merge(words))
+
+    def compiled(top: pa.Table) -> pa.Table:
+        chunks, split = bpe.chunker(), regex.compile(bpe.pattern).findall
+        pieces = (piece.decode("utf-8", "replace") for piece in top.column("piece").to_pylist())
+        found = {w for piece in pieces for c in chunks(piece) if c[:1] != " " for w in split(c)}
+        words = sorted(w.encode() for w in found)
+        return pa.table({"image": pa.array([compile_words(words, bpe.merge(words))], pa.binary())})
+
+    top = counts.filter(F.col("n") >= least).select(F.lit(0).alias("lexicon"), "piece")
+    built = top.groupBy("lexicon").applyInArrow(compiled, "image binary").first()
+    image = bytes(built["image"]) if built else compile_words([], [])
     path = f"{run_folder(spark, 'lexicon')}.words"
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
