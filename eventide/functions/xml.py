@@ -1,9 +1,8 @@
 """XML message helpers built on Spark's ``from_xml``.
 
 ``from_xml`` in PERMISSIVE mode reports a truncated document through
-``_corrupt_record`` but accepts trailing content after the root element, so
-``xml_well_formed`` also requires the text to end by closing the root element
-it opened.
+``_corrupt_record`` but accepts anything after the root element, so
+``xml_well_formed`` also requires that the root is the only one.
 """
 
 from __future__ import annotations
@@ -15,39 +14,40 @@ from pyspark.sql import functions as F
 
 from eventide.functions.numbers import strip_space
 
-# Optional declaration, then the root start tag; group 1 is the root name.
-_ROOT_START = r"^\s*(?:<\?xml[^>]*\?>\s*)?<([A-Za-z_][A-Za-z0-9_.:\-]*)"
+# Declaration and comments, then the root start tag; group 1 is its name, group 2 the rest of it.
+_ROOT_START = (
+    r"^(?:\s++|<\?[^>]*+>|<!--(?s:.*?)-->)*+"
+    r"""<([A-Za-z_][A-Za-z0-9_.:\-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
+)
+_LAST_COMMENTS = r"(?:\s++|<!--(?s:.*?)-->)++$"
 # One attribute; group 2 is its value with the quotes.
 _ATTRIBUTE = r"""([A-Za-z_][A-Za-z0-9_.:\-]*)\s*=\s*("[^"]*"|'[^']*')"""
 # The child tags read from child-form messages.
 CHILD_TAGS = ("control", "action", "node", "address", "eventInfo", "fmtName", "fmtAct")
-
-
-def root_name(payload: Column) -> Column:
-    return F.regexp_extract(payload, _ROOT_START, 1)
+# Stands for an escaped "<" while a text is told from nested elements; a code point reserved for such use.
+_LESS = "\ufdd0"
 
 
 def xml_well_formed(payload: Column, corrupt: Column) -> Column:
     """True when the payload is one complete XML document.
 
-    ``corrupt`` is the ``_corrupt_record`` field of a PERMISSIVE ``from_xml``
-    over the same payload.
+    A declaration and comments may surround the root.  ``corrupt`` is the
+    ``_corrupt_record`` field of a PERMISSIVE ``from_xml`` over the same payload.
     """
-    name = root_name(payload)
-    text = strip_space(payload)
-    closes = text.endswith(F.concat(F.lit("</"), name, F.lit(">"))) | F.regexp_replace(
-        text, r"\s+>$", ">"
-    ).endswith(F.concat(F.lit("</"), name, F.lit(">")))
-    # A declaration or comment may stand before a self-closing root.
-    root = F.regexp_replace(text, r"^(?:<\?xml[^>]*\?>|<!--(?s:.*?)-->|\s)+", "")
-    self_closing = ~root.contains("><") & root.endswith("/>")
-    return (
-        payload.isNotNull()
-        & (F.length(F.trim(payload)) > 0)
-        & corrupt.isNull()
-        & (name != "")
-        & (closes | self_closing)
+    name = F.regexp_extract(payload, _ROOT_START, 1)
+    rest = strip_space(F.regexp_replace(payload, _ROOT_START, ""))
+    rest = F.when(rest.endswith("-->"), F.regexp_replace(rest, _LAST_COMMENTS, "")).otherwise(rest)
+    last_tag = F.substring_index(rest, "</", -1)
+    inner = F.substring(rest, F.lit(1), F.length(rest) - F.length(last_tag) - 2)
+    # Between the tags of a single root everything is balanced; between those of two roots it is not.
+    balanced = F.from_xml(F.concat(F.lit("<all>"), inner, F.lit("</all>")), "_corrupt_record STRING", {"mode": "PERMISSIVE"})
+    one_root = (
+        F.when(F.regexp_extract(payload, _ROOT_START, 2).endswith("/"), rest == "")
+        .when(F.regexp_replace(last_tag, r"\s*>$", ">") != F.concat(name, F.lit(">")), False)
+        .when(inner.contains(F.concat(F.lit("</"), name)), balanced["_corrupt_record"].isNull())
+        .otherwise(rest.contains("</"))
     )
+    return payload.isNotNull() & corrupt.isNull() & (name != "") & one_root
 
 
 def child_schema(tags: Sequence[str]) -> str:
@@ -57,8 +57,9 @@ def child_schema(tags: Sequence[str]) -> str:
 
 
 def parse_children(payload: Column, tags: Sequence[str]) -> Column:
-    """Struct with one ``array<string>`` per tag plus ``_corrupt_record``."""
-    return F.from_xml(payload, child_schema(tags), {"mode": "PERMISSIVE"})
+    """Struct with one ``array<string>`` per tag plus ``_corrupt_record``; read the texts by ``child_text``."""
+    marked = F.regexp_replace(payload, "&(?:lt|#0*60|#x0*3[cC]);", _LESS)
+    return F.from_xml(F.when(payload.contains("&"), marked).otherwise(payload), child_schema(tags), {"mode": "PERMISSIVE"})
 
 
 def child_text(values: Column) -> Column:
@@ -68,7 +69,7 @@ def child_text(values: Column) -> Column:
     there is none.
     """
     def own_text(v: Column) -> Column:
-        return strip_space(F.substring_index(v, "<", 1))
+        return strip_space(F.replace(F.substring_index(v, "<", 1), F.lit(_LESS), F.lit("<")))
 
     # A tag almost always occurs once; that case needs no lambda evaluation.
     single = own_text(F.try_element_at(values, F.lit(1)))
@@ -76,20 +77,22 @@ def child_text(values: Column) -> Column:
     return F.when(F.size(values) == 1, F.when(single != "", single)).otherwise(many)
 
 
-def _unescape(col: Column) -> Column:
-    out = col
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+def _unescape(text: Column) -> Column:
+    """An attribute value with its entities and character references decoded."""
+    parsed = F.from_xml(F.concat(F.lit("<r><v>"), text, F.lit("</v></r>")), "v STRING", {"ignoreSurroundingSpaces": "false"})
+    return F.when(text.contains("&"), parsed["v"]).otherwise(text)
 
 
 def root_attributes(payload: Column) -> Column:
-    """The root element's attributes as ``map<string,string>`` (entities decoded)."""
-    start = F.regexp_extract(payload, r"^\s*(?:<\?xml[^>]*\?>\s*)?<[^\s>/]+([^>]*)>", 1)
+    """The root element's attributes as ``map<string,string>`` (entities decoded).
+
+    Null when an attribute is repeated, which no well-formed document does.
+    """
+    start = F.regexp_extract(payload, _ROOT_START, 2)
     names = F.regexp_extract_all(start, F.lit(_ATTRIBUTE), 1)
     quoted = F.regexp_extract_all(start, F.lit(_ATTRIBUTE), 2)
-    vals = F.transform(quoted, lambda q: _unescape(F.substring(q, 2, F.length(q) - 2)))
-    return F.map_from_arrays(names, vals)
+    vals = F.transform(quoted, lambda q: _unescape(F.substring(q, F.lit(2), F.length(q) - 2)))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, vals))
 
 
 def escape_text(col: Column) -> Column:
