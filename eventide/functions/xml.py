@@ -35,19 +35,23 @@ def xml_well_formed(payload: Column, corrupt: Column) -> Column:
     ``_corrupt_record`` field of a PERMISSIVE ``from_xml`` over the same payload.
     """
     name = F.regexp_extract(payload, _ROOT_START, 1)
-    rest = strip_space(F.regexp_replace(payload, _ROOT_START, ""))
-    rest = F.when(rest.endswith("-->"), F.regexp_replace(rest, _LAST_COMMENTS, "")).otherwise(rest)
-    last_tag = F.substring_index(rest, "</", -1)
-    inner = F.substring(rest, F.lit(1), F.length(rest) - F.length(last_tag) - 2)
-    # Between the tags of a single root everything is balanced; between those of two roots it is not.
-    balanced = F.from_xml(F.concat(F.lit("<all>"), inner, F.lit("</all>")), "_corrupt_record STRING", {"mode": "PERMISSIVE"})
-    one_root = (
-        F.when(F.regexp_extract(payload, _ROOT_START, 2).endswith("/"), rest == "")
-        .when(F.regexp_replace(last_tag, r"\s*>$", ">") != F.concat(name, F.lit(">")), False)
-        .when(inner.contains(F.concat(F.lit("</"), name)), balanced["_corrupt_record"].isNull())
-        .otherwise(rest.contains("</"))
-    )
-    return payload.isNotNull() & corrupt.isNull() & (name != "") & one_root
+
+    def one_root(rest: Column) -> Column:
+        last_tag = F.substring_index(rest, "</", -1)
+        inner = F.substring(rest, F.lit(1), F.length(rest) - F.length(last_tag) - 2)
+        # Between the tags of a single root everything is balanced; between those of two roots it is not.
+        balanced = F.from_xml(F.concat(F.lit("<all>"), inner, F.lit("</all>")), "_corrupt_record STRING", {"mode": "PERMISSIVE"})
+        return (
+            F.when(rest == "", F.regexp_extract(payload, _ROOT_START, 2).endswith("/"))
+            .when(~rest.contains("</") | (F.regexp_replace(last_tag, r"\s*>$", ">") != F.concat(name, F.lit(">"))), False)
+            .when(F.regexp_extract(payload, _ROOT_START, 2).endswith("/"), False)
+            .when(inner.contains(F.concat(F.lit("</"), name)), balanced["_corrupt_record"].isNull())
+            .otherwise(True)
+        )
+
+    # One-element arrays, so that what follows the start tag is computed a single time.
+    rest = F.transform(F.array(strip_space(F.regexp_replace(payload, _ROOT_START, ""))), lambda r: F.when(r.endswith("-->"), F.regexp_replace(r, _LAST_COMMENTS, "")).otherwise(r))
+    return payload.isNotNull() & corrupt.isNull() & (name != "") & F.transform(rest, one_root)[0]
 
 
 def child_schema(tags: Sequence[str]) -> str:
