@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from eventide.llm import jobs, mixing, near_dedup, secrets, tokens, toxicity
 from eventide.session import run_folder
 
+NEAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the toxicity model rejects; null and empty texts stay."""
@@ -21,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
-    dropped = near_dedup.near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    """Keep one document of each group whose shingle sets are ``NEAR_PERCENT`` alike, that with the smallest id."""
+    dropped = near_dedup.near_duplicates(docs, percent=NEAR_PERCENT).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
