@@ -23,6 +23,7 @@ MAX_LISTS = 1_024
 BLOCK_ROWS = 4_000
 COLUMNS = 16
 CAUTION = 2.1
+ROUNDING = 1e-12
 PROBED_SHARE = 0.98
 
 
@@ -32,9 +33,14 @@ def rotation(width: int, seed: int = 5) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def scan(query: np.ndarray, turned_query: np.ndarray, rows: np.ndarray, turned: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and exact distances of a query's ``k`` nearest rows, ties to the smaller id."""
+def scan(query: np.ndarray, turned_query: np.ndarray, rows: np.ndarray, turned: np.ndarray, norms: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and exact distances of a query's ``k`` nearest rows, ties to the smaller id.
+
+    ``norms`` are the squared lengths of ``rows``.
+    """
     width = rows.shape[1]
+    # Rotation rounds in proportion to the vectors' lengths, so copies of the query are not exactly 0 away.
+    slack = ROUNDING * (norms + query @ query)
     distance = lambda at: np.sqrt(((rows[at] - query) ** 2).sum(axis=1))
     live = np.arange(len(rows))
     # The first rows set a limit that the others are tested against.
@@ -44,9 +50,9 @@ def scan(query: np.ndarray, turned_query: np.ndarray, rows: np.ndarray, turned:
         high = min(low + COLUMNS, width)
         partial = partial + ((turned[live, low:high] - turned_query[low:high]) ** 2).sum(axis=1)
         if high < width:
-            stay = partial * width / high <= limit * (1 + CAUTION / np.sqrt(high)) ** 2
+            stay = partial * width / high <= limit * (1 + CAUTION / np.sqrt(high)) ** 2 + slack[live]
         else:
-            stay = partial <= limit * (1 + 1e-9)
+            stay = partial <= limit * (1 + 1e-9) + slack[live]
         live, partial = live[stay], partial[stay]
     exact = distance(live)
     order = np.lexsort((ids[live], exact))[:k]
@@ -116,11 +122,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         found = []
         if left.num_rows and right.num_rows:
             rows, ids = matrix(left.column("vec")), left.column("id").to_numpy()
-            turned = rows @ turn
+            turned, norms = rows @ turn, (rows**2).sum(axis=1)
             wanted = matrix(right.column("vec"))
             for q, vec, turned_vec in zip(right.column("id").to_pylist(), wanted, wanted @ turn):
                 # One more than asked for: the query itself may be among them.
-                near, far = scan(vec, turned_vec, rows, turned, ids, k + 1)
+                near, far = scan(vec, turned_vec, rows, turned, norms, ids, k + 1)
                 found.append((np.full(len(near), q), near, far))
         a, b, c = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table({"query_id": pa.array(a, pa.int64()), "vec_id": pa.array(b, pa.int64()), "score": pa.array(c, pa.float64())})

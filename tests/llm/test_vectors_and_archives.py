@@ -34,6 +34,15 @@ def test_neighbours_recall_and_order(vectors):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_lone_query_finds_its_copies(spark):
+    rng = np.random.default_rng(4)
+    copied = (1000 * rng.normal(size=64)).tolist()
+    rows = [(k, copied if k % 5 == 0 else rng.normal(size=64).tolist()) for k in range(150)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(5 * k, 0.0) for k in range(1, 11)]
+
+
 @pytest.mark.parametrize("cell_rows, block_rows", [(20_000, 2_000), (50, 30)])
 def test_similar_vectors_equal_all_pairs(vectors, monkeypatch, cell_rows, block_rows):
     monkeypatch.setattr(vector_dedup, "CELL_ROWS", cell_rows)
