@@ -9,6 +9,8 @@ test, that its full distance would exceed the query's tenth best so far
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from eventide.llm.components import stored
-from eventide.llm.vectors import k_means, matrix, nearest, sample_matrix, valid_vectors
+from eventide.llm.vectors import by_length, k_means, matrix, nearest, sample_matrices, share_of_cells, valid_vectors
 
 LIST_ROWS = 1_000
 MAX_LISTS = 1_024
@@ -27,6 +29,7 @@ ROUNDING = 1e-12
 PROBED_SHARE = 0.98
 
 
+@lru_cache(maxsize=4)
 def rotation(width: int, seed: int = 5) -> np.ndarray:
     """A random orthogonal matrix."""
     q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width)))
@@ -81,7 +84,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     finds rows with its own id.  Returns ``query_id, rank`` (from 1)``, vec_id,
     score`` (the exact distance), nearest first, ties to the smaller id; fewer
     rows where there are fewer candidates.  Unusable vectors (see
-    ``valid_vectors``) neither ask nor answer; repeated rows answer once.
+    ``valid_vectors``) neither ask nor answer; repeated rows answer once.  A
+    query's neighbours have its length.
 
     Lists and the number of probed ones are fitted on a bounded sample, with
     probing deep enough for nearly all neighbours in the sample; every vector
@@ -93,35 +97,42 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     schema = "query_id long, rank int, vec_id long, score double"
     if not total:
         return spark.createDataFrame([], schema)
-    sample = sample_matrix(usable, total)
-    if not len(sample):
-        sample = matrix(usable.limit(1).toArrow().column("vec"))
-    centres = k_means(sample, min(MAX_LISTS, max(1, total // LIST_ROWS)), spherical=False)
-    probes = probes_needed(sample, centres, k)
-    turn = rotation(sample.shape[1])
+    samples = sample_matrices(usable, total)
+    centres = {width: k_means(x, share_of_cells(x, samples, total, LIST_ROWS, MAX_LISTS), spherical=False) for width, x in samples.items()}
+    probes = {width: probes_needed(x, centres[width], k) for width, x in samples.items()}
 
+    # Lengths too rare for the sample have one list.
     @F.arrow_udf("int")
     def home(vec: pa.Array) -> pa.Array:
-        return pa.array(nearest(matrix(vec), centres).astype(np.int32)) if len(vec) else pa.array([], pa.int32())
+        found = np.zeros(len(vec), np.int32)
+        for at, x in by_length(vec):
+            if x.shape[1] in centres:
+                found[at] = nearest(x, centres[x.shape[1]])
+        return pa.array(found)
 
     @F.arrow_udf("array<int>")
     def probed(vec: pa.Array) -> pa.Array:
-        if not len(vec):
-            return pa.array([], pa.list_(pa.int32()))
-        x = matrix(vec)
-        return pa.array(list(np.argsort((centres**2).sum(axis=1) - 2 * (x @ centres.T), axis=1)[:, :probes].astype(np.int32)), pa.list_(pa.int32()))
-
-    indexed = stored(usable.withColumn("list", home("vec")), "neighbour-lists")
-    blocks = indexed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    candidates = indexed.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.hash("id"), F.col("blocks"))).drop("blocks")
-    asking = valid_vectors(queries, id_col, vec_col).filter(F.size("vec") == sample.shape[1]).dropDuplicates(["id"])
-    asked = asking.select("id", "vec", F.explode(probed("vec")).alias("list")).join(F.broadcast(blocks), "list")
-    asked = asked.select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vec")
+        found = [np.zeros(1, np.int32)] * len(vec)
+        for at, x in by_length(vec):
+            if x.shape[1] in centres:
+                middle = centres[x.shape[1]]
+                order = np.argsort((middle**2).sum(axis=1) - 2 * (x @ middle.T), axis=1)
+                for row, lists in zip(at, order[:, : probes[x.shape[1]]].astype(np.int32)):
+                    found[row] = lists
+        return pa.array(found, pa.list_(pa.int32()))
+
+    indexed = stored(usable.select("id", "vec", F.size("vec").alias("width"), home("vec").alias("list")), "neighbour-lists")
+    blocks = indexed.groupBy("width", "list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    candidates = indexed.join(F.broadcast(blocks), ["width", "list"]).withColumn("block", F.pmod(F.hash("id"), F.col("blocks"))).drop("blocks")
+    asking = valid_vectors(queries, id_col, vec_col).dropDuplicates(["id"])
+    asked = asking.select("id", "vec", F.size("vec").alias("width"), F.explode(probed("vec")).alias("list")).join(F.broadcast(blocks), ["width", "list"])
+    asked = asked.select("width", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vec")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
             rows, ids = matrix(left.column("vec")), left.column("id").to_numpy()
+            turn = rotation(rows.shape[1])
             turned, norms = rows @ turn, (rows**2).sum(axis=1)
             wanted = matrix(right.column("vec"))
             for q, vec, turned_vec in zip(right.column("id").to_pylist(), wanted, wanted @ turn):
@@ -131,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         a, b, c = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table({"query_id": pa.array(a, pa.int64()), "vec_id": pa.array(b, pa.int64()), "score": pa.array(c, pa.float64())})
 
-    found = candidates.groupBy("list", "block").cogroup(asked.groupBy("list", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = candidates.groupBy("width", "list", "block").cogroup(asked.groupBy("width", "list", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     distinct = found.filter("query_id != vec_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return distinct.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components, stored
-from eventide.llm.vectors import k_means, matrix, sample_matrix, unit, valid_vectors
+from eventide.llm.vectors import by_length, k_means, matrix, sample_matrices, share_of_cells, unit, valid_vectors
 
 CELL_ROWS = 20_000
 MAX_CELLS = 1_024
@@ -65,6 +65,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "
     directly), ``component_id`` (smallest id reachable by links, itself
     included) and ``kept`` (the id is its component's smallest).
 
+    * Vectors link only with others of their length.
     * Unusable vectors (see ``valid_vectors``) and rows with a null label link
       with nothing; rows with a null id have a null component and are kept.
     * Ids are expected once; repeated rows of one id are one node and link as copies.
@@ -78,24 +79,28 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "
     classes = stored(usable.groupBy("label", "vec").agg(F.min("id").alias("head"), F.count("*").alias("copies")), "similar-classes")
     heads = classes.select(F.col("head").alias("id"), "label", "vec", "copies")
     total = heads.count()
-    sample = unit(sample_matrix(heads, total)) if total else np.zeros((0, 1))
-    centres = k_means(sample, min(MAX_CELLS, max(1, total // CELL_ROWS)), spherical=True) if len(sample) else np.ones((1, 1))
+    samples = sample_matrices(heads, total)
+    centres = {width: k_means(unit(x), share_of_cells(x, samples, total, CELL_ROWS, MAX_CELLS), spherical=True) for width, x in samples.items()}
 
     @F.arrow_udf("array<int>")
     def cells(vec: pa.Array) -> pa.Array:
-        if len(centres) == 1 or not len(vec):
-            return pa.array([[0]] * len(vec), pa.list_(pa.int32()))
-        return pa.array(cells_of(unit(matrix(vec)), centres, least), pa.list_(pa.int32()))
-
-    placed = stored(heads.select("id", "label", "vec", "copies", F.posexplode(cells("vec")).alias("visit", "cell")), "similar-cells")
-    sizes = placed.groupBy("label", "cell").agg(
+        # Lengths too rare for the sample have one cell.
+        found = [[0]] * len(vec)
+        for at, x in by_length(vec):
+            if len(centres.get(x.shape[1], ())) > 1:
+                for row, visits in zip(at, cells_of(unit(x), centres[x.shape[1]], least)):
+                    found[row] = visits
+        return pa.array(found, pa.list_(pa.int32()))
+
+    placed = stored(heads.select("id", "label", F.size("vec").alias("width"), "vec", "copies", F.posexplode(cells("vec")).alias("visit", "cell")), "similar-cells")
+    sizes = placed.groupBy("label", "width", "cell").agg(
         F.ceil(F.count_if(F.col("visit") == 0) / BLOCK_ROWS).cast("int").alias("home_blocks"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("seek_blocks")
     )
-    sized = placed.join(sizes, ["label", "cell"]).filter("home_blocks > 0")
+    sized = placed.join(sizes, ["label", "width", "cell"]).filter("home_blocks > 0")
     turns = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    seekers = sized.select("label", "cell", deal("seek_blocks").alias("i"), turns("home_blocks").alias("j"), "id", "vec", F.lit(None).cast("long").alias("copies"))
-    homes = sized.filter("visit = 0").select("label", "cell", turns("seek_blocks").alias("i"), deal("home_blocks").alias("j"), "id", "vec", "copies")
+    seekers = sized.select("label", "width", "cell", deal("seek_blocks").alias("i"), turns("home_blocks").alias("j"), "id", "vec", F.lit(None).cast("long").alias("copies"))
+    homes = sized.filter("visit = 0").select("label", "width", "cell", turns("seek_blocks").alias("i"), deal("home_blocks").alias("j"), "id", "vec", "copies")
 
     def compare(block: pa.Table) -> pa.Table:
         """Rows without a number of copies seek links among those that have one."""
@@ -107,7 +112,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "
             found = link_block(unit(matrix(left.column("vec"))), ids, unit(matrix(right.column("vec"))), home_ids, copies, least)
         return pa.table(dict(zip(("id", "links", "low"), (pa.array(x, pa.int64()) for x in found))))
 
-    blocks = seekers.unionByName(homes).groupBy("label", "cell", "i", "j")
+    blocks = seekers.unionByName(homes).groupBy("label", "width", "cell", "i", "j")
     linked = stored(blocks.applyInArrow(compare, "id long, links long, low long"), "similar-links")
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(linked.filter("id != low"), "id", "low")

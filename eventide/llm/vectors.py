@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +17,12 @@ def valid_vectors(df: DataFrame, id_col: str, vec_col: str, *more: Column) -> Da
     """``id, vec`` (double) of usable rows, and more columns.
 
     Rows with a null id or vector, null or non-finite components, or only
-    zeros take no part; nor do vectors whose length differs from the largest one.
+    zeros take no part.  Vectors may differ in length; only those of equal
+    length can be compared.
     """
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec"), *more)
     finite = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.filter(F.col("id").isNotNull() & finite & F.exists("vec", lambda x: x != 0))
-    width = rows.agg(F.max(F.size("vec"))).first()[0] or 0
-    return rows.filter(F.size("vec") == width)
+    return rows.filter(F.col("id").isNotNull() & finite & F.exists("vec", lambda x: x != 0))
 
 
 def matrix(lists: pa.Array) -> np.ndarray:
@@ -31,10 +33,25 @@ def matrix(lists: pa.Array) -> np.ndarray:
     return flat.reshape(len(lists), -1) if len(lists) else flat.reshape(0, 0)
 
 
-def sample_matrix(vectors: DataFrame, total: int, size: int = SAMPLE_VECTORS) -> np.ndarray:
-    """About ``size`` vectors, chosen by a hash of their id and in a fixed order."""
+def by_length(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in a column of arrays, the places of its arrays and their matrix."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        yield at, matrix(lists if len(at) == len(lists) else lists.take(pa.array(at)))
+
+
+def sample_matrices(vectors: DataFrame, total: int, size: int = SAMPLE_VECTORS) -> dict[int, np.ndarray]:
+    """About ``size`` vectors by their length, chosen by a hash of their id and in a fixed order."""
     pick = F.pmod(F.xxhash64("id"), F.lit(2**31)) < int(min(1.0, size / max(total, 1)) * 2**31)
-    return matrix(vectors.filter(pick).select("id", "vec").toArrow().sort_by("id").column("vec"))
+    return {x.shape[1]: x for _, x in by_length(vectors.filter(pick).select("id", "vec").toArrow().sort_by("id").column("vec"))}
+
+
+def share_of_cells(sample: np.ndarray, samples: dict[int, np.ndarray], total: int, rows: int, most: int) -> int:
+    """How many cells of about ``rows`` vectors one length gets, by its share of the samples."""
+    return min(most, max(1, total * len(sample) // sum(map(len, samples.values())) // rows))
 
 
 def unit(x: np.ndarray) -> np.ndarray:

@@ -43,6 +43,16 @@ def test_lone_query_finds_its_copies(spark):
     assert [(r.vec_id, r.score) for r in found] == [(5 * k, 0.0) for k in range(1, 11)]
 
 
+def test_other_lengths_leave_vectors_alone(vectors, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 100)
+    longer = vectors.sparkSession.createDataFrame([(k, [1.0] * 13, 1) for k in (800, 801)], vectors.schema)
+    both = vectors.unionByName(longer)
+    near = lambda t: {(r.query_id, r.rank, r.vec_id) for r in neighbours.nearest_neighbours(t, t.filter("vec_id % 100 = 0")).collect()}
+    assert near(both) == near(vectors) | {(800, 1, 801)} and len(near(vectors)) >= 60
+    groups = lambda t: {tuple(r) for r in vector_dedup.similar_vectors(t).collect()}
+    assert groups(both) == groups(vectors) | {(800, 1, 800, True), (801, 1, 800, False)}
+
+
 @pytest.mark.parametrize("cell_rows, block_rows", [(20_000, 2_000), (50, 30)])
 def test_similar_vectors_equal_all_pairs(vectors, monkeypatch, cell_rows, block_rows):
     monkeypatch.setattr(vector_dedup, "CELL_ROWS", cell_rows)
