@@ -1,6 +1,7 @@
 """Finding licence notices with a positional index of rare template words.
 
-Templates are the opening or key sentences of common licences.  The index maps
+Templates are the opening or key sentences of common licences; full names and
+their usual short forms count wherever they stand.  The index maps
 each template word to its places.  In a text, only words that some template
 holds are looked at; those that the corpus uses least (highest IDF) propose an
 alignment of a template, the other template words vote by relative position,
@@ -13,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +37,57 @@ TEMPLATES = [
     ("gpl-2.0", "this work is licensed under the gnu general public license version 2", ["gnu general public license", "version 2"]),
     ("lgpl", "licensed under the gnu lesser general public license", ["lesser general public license"]),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
-    ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc"]),
-    ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
     ("cc0", "to the extent possible under law the author has waived all copyright and related rights", ["waived all copyright"]),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her rights", ["dedicated the work to the public domain"]),
+    *(
+        (f"{label}-{version}.0", f"under the terms of the gnu {name} public license as published by the free software foundation either version {version} of the license or at your option any later version", [f"gnu {name} public license", f"version {version}"])
+        for label, name, version in [("gpl", "general", 2), ("gpl", "general", 3), ("agpl", "affero general", 3)]
+    ),
+    *(
+        ("isc", f"permission to use copy modify {joined} distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice", ["distribute this software for any purpose", "granted provided that the above copyright notice"])
+        for joined in ("and", "and or")
+    ),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ["free and unencumbered software"]),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software", ["in no event will the authors be held liable"]),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", ["any person or organization obtaining a copy"]),
 ]
+
+
+def licence_names() -> dict[str, str]:
+    """Names of licences, each with its label; where one begins another, the longer counts."""
+    names = {
+        "apache-2.0": ["apache license 2 0", "apache license version 2 0", "apache license v2 0", "apache 2 0 license", "apache 2 0"],
+        "mit": ["mit license", "mit licensed", "expat license"],
+        "bsd": ["bsd license", "bsd style license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"],
+        "lgpl": ["gnu lesser general public license", "gnu library general public license", "gnu lgpl", "lgplv2", "lgplv3", "lgpl 2 1", "lgpl 3"],
+        "agpl-3.0": ["gnu affero general public license", "gnu agpl", "agplv3", "agpl 3"],
+        "gfdl": ["gnu free documentation license"],
+        "isc": ["isc license"],
+        "unlicense": ["the unlicense", "unlicense org"],
+        "zlib": ["zlib license"],
+        "bsl-1.0": ["boost software license"],
+        "artistic-2.0": ["artistic license 2 0"],
+        "ofl-1.1": ["sil open font license"],
+        "cddl-1.0": ["common development and distribution license"],
+        "cc0": ["cc0", "creative commons zero"],
+    }
+    for version in (2, 3):
+        written = [f"{version}", f"v{version}", f"v {version}", f"version {version}"]
+        names[f"gpl-{version}.0"] = [f"{name} {v}" for name in ("gnu general public license", "gnu gpl", "gpl") for v in written] + [f"gplv{version}", f"version {version} of the gnu general public license"]
+    for label, name, short, versions in [("mpl", "mozilla public license", "mpl", ("1 1", "2 0")), ("epl", "eclipse public license", "epl", ("1 0", "2 0"))]:
+        for version in versions:
+            names[f"{label}-{version.replace(' ', '.')}"] = [f"{n} {v}{version}" for n in (name, short) for v in ("", "v", "v ", "version ")]
+    terms = {"nc": ["noncommercial", "non commercial"], "sa": ["sharealike", "share alike"], "nd": ["noderivatives", "noderivs", "no derivatives", "no derivs"]}
+    for kind in ([], ["sa"], ["nc"], ["nd"], ["nc", "sa"], ["nc", "nd"]):
+        full = [" ".join(words) for words in product(["creative commons attribution"], *(terms[t] for t in kind))]
+        names["-".join(["cc-by", *kind])] = [*full, " ".join(["cc by", *kind])]
+    identifiers = {"mit": "mit", "bsd": "bsd", "isc": "isc", "unlicense": "unlicense", "zlib": "zlib", "bsl-1.0": "bsl 1 0"}
+    for label, identifier in identifiers.items():
+        names[label].append(f"spdx license identifier {identifier}")
+    return {name: label for label, all_names in names.items() for name in all_names}
+
+
+NAMES = licence_names()
 RARE_WORDS = 4
 COVERAGE = 0.6
 
@@ -52,6 +101,7 @@ class LicenceIndex:
     postings: dict[int, list[tuple[int, int]]]
     templates: list[tuple[str, list[int], list[list[int]]]]
     phrases: list[tuple[str, list[int]]]
+    names: dict[int, list[tuple[str, list[int]]]]
 
     @classmethod
     def build(cls, used_by: dict[str, int], total: int) -> LicenceIndex:
@@ -64,14 +114,25 @@ class LicenceIndex:
             for place, word in enumerate(words):
                 postings[word].append((number, place))
             templates.append((label, words, [[hashed[w] for w in p.split()] for p in mandatory]))
+        names: dict[int, list[tuple[str, list[int]]]] = defaultdict(list)
+        for name in sorted(NAMES, key=lambda n: -len(n.split())):
+            words = [hashed[w] for w in name.split()]
+            names[words[0]].append((NAMES[name], words))
         return cls(
             known=np.array(sorted(hashed.values()), np.uint64),
             weight={h: math.log((total + 1) / (used_by.get(w, 0) + 1)) + 1e-6 for w, h in hashed.items()},
             postings=dict(postings),
             templates=templates,
             phrases=[(label, [hashed[w] for w in phrase.split()]) for phrase, label in PHRASES.items()],
+            names=dict(names),
         )
 
+    def anchors(self) -> set[int]:
+        """Words of which every text with a notice holds one: the rarest that each template or name requires."""
+        required = [[w for phrase in mandatory for w in phrase] for _, _, mandatory in self.templates]
+        required += [words for same_start in self.names.values() for _, words in same_start]
+        return {min(words, key=lambda w: (-self.weight[w], w)) for words in required}
+
     def notices(self, places: list[int], words: list[int]) -> dict[str, float]:
         """Labels found among the template words of one text, each with its best coverage."""
         at = dict(zip(places, words))
@@ -79,9 +140,16 @@ class LicenceIndex:
         for place, word in at.items():
             by_word[word].append(place)
         found: dict[str, float] = {}
+        for first in self.names.keys() & by_word.keys():
+            for place in by_word[first]:
+                named = next((label for label, name in self.names[first] if all(at.get(place + k) == w for k, w in enumerate(name))), None)
+                if named:
+                    found[named] = 1.0
         tried = set()
         # A template's own rarest words that the text holds propose where it starts.
         for number, (label, wording, mandatory) in enumerate(self.templates):
+            if any(w not in by_word for phrase in mandatory for w in phrase):
+                continue
             present = sorted({w for w in wording if w in by_word}, key=lambda w: (-self.weight[w], w))[:RARE_WORDS]
             whole = sum(self.weight[w] for w in wording)
             for word in present:
@@ -102,8 +170,8 @@ class LicenceIndex:
 
 
 def template_words() -> list[str]:
-    """Every word of the templates and phrases."""
-    return sorted({w for _, wording, mandatory in TEMPLATES for t in (wording, *mandatory) for w in t.split()} | {w for p in PHRASES for w in p.split()})
+    """Every word of the templates, names and phrases."""
+    return sorted({w for _, wording, mandatory in TEMPLATES for t in (wording, *mandatory) for w in t.split()} | {w for p in (*PHRASES, *NAMES) for w in p.split()})
 
 
 def build_index(docs: DataFrame, text_col: str = "text") -> LicenceIndex:
@@ -136,15 +204,14 @@ def licence_scan(text: str | Column, index: LicenceIndex) -> Column:
 
     A struct of ``n_words``, ``n_base`` (places of the fixed phrases),
     ``first_word`` and ``last_word`` (their smallest and largest start, null
-    without any), ``base_labels``, ``labels`` (with those of matched templates;
+    without any), ``base_labels``, ``labels`` (with those of matched templates and names;
     both distinct, sorted and comma-joined) and ``score`` (1 for a fixed
     phrase, else the best template coverage, else 0).  Null and empty texts
     have no words.
     """
     kind = "struct<n_words: bigint, n_base: bigint, first_word: bigint, last_word: bigint, base_labels: string, labels: string, score: double>"
-    # Words too common to start an alignment need not be looked at in texts without a rarer one.
-    anchors = {sorted({*wording}, key=lambda w: (-index.weight[w], w))[k] for _, wording, _ in index.templates for k in range(min(RARE_WORDS, len({*wording})))}
-    rare = np.array(sorted(anchors), np.uint64)
+    # Texts without any of these words need no closer look.
+    rare = np.array(sorted(index.anchors()), np.uint64)
 
     @F.arrow_udf(kind)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
