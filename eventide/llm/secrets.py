@@ -1,15 +1,17 @@
 """Finding secrets in texts: fixed patterns, and random-looking strings by Markov models.
 
 Two first-order character models, one of random strings and one of ordinary
-identifiers, are trained from labelled samples.  A long run of key characters
-is a secret when the random model explains it better by a clear log-likelihood
-margin.  Everything is a Spark SQL expression.
+text, are trained from labelled samples.  A long run of key characters is a
+secret when the random model explains some stretch of it better by a clear
+log-likelihood margin.  Everything is a Spark SQL expression.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,13 @@ PATTERNS = [
 ]
 # Shorter hex runs are everywhere in prose; this finds the same runs of 24 and more.
 _SEARCHED = {"hex": r"[0-9a-f]{24,}", "access": r"AKIA[A-Z0-9]{16,}"}
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+STRETCH = 20
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{STRETCH},}}"
+# Long words that mix letters and digits may be keys, so nothing ordinary is learned from them.
+_KEY_LIKE = r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,}"
 RANDOM = "random"
 MIN_MARGIN = 8.0
+BY_KIND = 0.25
 SAMPLE_DOCS = 2_000
 
 _SPAN = "struct<start: bigint, kind_no: int, end: bigint, kind: string, value: string>"
@@ -63,18 +69,27 @@ def base_spans(text: Column) -> Column:
 def labelled_samples(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """``value, is_random``: strings to train on, from about ``sample_docs`` documents.
 
-    Ordinary identifiers are the long words of documents without a secret, as
-    they stand and joined to the next one as code joins them.  Random strings
-    are hashes of the ids in the spellings that keys have: hex, base 64 and
-    upper-case.
+    Ordinary strings are the runs of key characters in documents without a
+    secret, and their words joined and numbered as names, paths and versions
+    are, since few texts hold enough of those.  Random strings are hashes of
+    the ids in the spellings that keys have: hex, base 64 and upper-case.
     """
     total = docs.count()
     pick = F.pmod(F.xxhash64(F.col(id_col)), F.lit(2**31)) < int(min(1.0, sample_docs / max(total, 1)) * 2**31)
     chosen = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text")).filter(pick & F.col("text").isNotNull() & F.col("id").isNotNull())
     clean = chosen.filter(~F.regexp_like("text", F.lit("|".join(f"(?:{_SEARCHED.get(k, p)})" for k, p, _, _ in PATTERNS))))
-    words = clean.select(F.regexp_extract_all("text", F.lit("[A-Za-z_]{4,}"), F.lit(0)).alias("w"))
-    pairs = F.zip_with(F.col("w"), F.slice(F.col("w"), 2, F.greatest(F.size("w"), F.lit(1))), lambda a, b: F.concat_ws("_", a, b))
-    ordinary = words.select(F.explode(F.concat("w", pairs, F.transform("w", F.initcap))).alias("value"), F.lit(False).alias("is_random"))
+    found = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    runs = F.filter(found("[A-Za-z0-9+/_=-]{2,}"), lambda r: ~F.regexp_like(r, F.lit(_KEY_LIKE)))
+    words = clean.select(runs.alias("runs"), found("[A-Za-z_]{4,}").alias("w"))
+
+    def spellings(a: Column, b: Column) -> Column:
+        number = F.crc32(a)
+        short = (number % 100).cast("string")
+        joined = [F.concat_ws(mark, a, b) for mark in "_/-"]
+        return F.array(*joined, F.concat(a, F.initcap(F.coalesce(b, a))), F.upper(joined[0]), number.cast("string"), F.concat_ws("/", F.concat(a, short), b), F.concat_ws("-", a, short, short, b))
+
+    joined = F.flatten(F.zip_with("w", F.slice("w", 2, F.greatest(F.size("w"), F.lit(1))), spellings))
+    ordinary = words.select(F.explode(F.concat("runs", joined)).alias("value"), F.lit(False).alias("is_random"))
     digest = F.sha2("id", 256)
     code = F.base64(F.unhex(digest))
     random = chosen.select(F.explode(F.array(digest, code, F.upper(F.regexp_replace(code, "[+/=]", "")))).alias("value"), F.lit(True).alias("is_random"))
@@ -85,33 +100,78 @@ def train_margin(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random to ordinary) of every ASCII character pair, at ``128 * first + second``.
 
     Pairs are counted over all samples; the table has 16,384 entries whatever
-    their number.  Unseen pairs are smoothed; without samples every ratio is 0.
+    their number.  Part of each chance is that of the characters' kinds (small
+    and capital letters, digits, single marks), so that a pair no sample holds is
+    judged by pairs like it; without samples every ratio is 0.
     """
     chars = F.split("value", "")
     codes = samples.filter("value is not null and is_random is not null").select("is_random", F.transform(chars, F.ascii).alias("c"))
     pairs = codes.select("is_random", F.explode(F.zip_with("c", F.slice("c", 2, F.greatest(F.size("c"), F.lit(1))), lambda a, b: F.struct(a.alias("a"), b.alias("b")))).alias("p"))
     counted = pairs.select("is_random", "p.*").filter("a between 1 and 127 and b between 1 and 127").groupBy("a", "b").agg(F.count_if("is_random").alias("r"), F.count_if(~F.col("is_random")).alias("o"))
     seen = {(x["a"], x["b"]): (x["r"], x["o"]) for x in counted.collect()}
-    rows = {k: [sum(v[k] for (a, _), v in seen.items() if a == c) for c in range(128)] for k in (0, 1)}
-    letters = 64
+
+    def kind(c: int) -> str:
+        return next((name for name, low, high in (("lower", "a", "z"), ("upper", "A", "Z"), ("digit", "0", "9")) if low <= chr(c) <= high), chr(c))
+
+    kinds = [kind(c) for c in range(128)]
+    members = {"lower": 26, "upper": 26, "digit": 10}
+    letters = sum(members.values()) + len("+/_=-")
+
+    def chances(k: int) -> Callable[[int, int], float]:
+        rows, between, leaving = Counter(), Counter(), Counter()
+        for (a, b), counts in seen.items():
+            rows[a] += counts[k]
+            between[kinds[a], kinds[b]] += counts[k]
+            leaving[kinds[a]] += counts[k]
+
+        def chance(a: int, b: int) -> float:
+            like = members.get(kinds[b], 1)
+            by_kind = (between[kinds[a], kinds[b]] + 0.5 * like) / (leaving[kinds[a]] + 0.5 * letters) / like
+            own = seen.get((a, b), (0, 0))[k] / rows[a] if rows[a] else by_kind
+            return (1 - BY_KIND) * own + BY_KIND * by_kind
+
+        return chance
+
+    random, ordinary = chances(0), chances(1)
 
     def ratio(a: int, b: int) -> float:
-        r, o = seen.get((a, b), (0, 0))
-        return math.log((r + 0.5) / (rows[0][a] + 0.5 * letters)) - math.log((o + 0.5) / (rows[1][a] + 0.5 * letters))
+        found = math.log(random(a, b)) - math.log(ordinary(a, b))
+        # Repeated marks draw lines in texts; they never speak for a key.
+        return min(found, 0.0) if a == b and not chr(a).isalnum() else found
 
     return [round(ratio(a, b), 4) if seen else 0.0 for a in range(128) for b in range(128)]
 
 
 def random_spans(text: Column, margin: list[float], least: float = MIN_MARGIN) -> Column:
-    """Runs of 20 and more key characters that the random model explains better by ``least`` and more."""
+    """Runs of key characters with a stretch that the random model explains better by ``least`` and more.
+
+    A stretch has ``STRETCH`` characters or more; the whole run is reported, as
+    a key's exact ends are not known.
+    """
     table = F.from_json(F.lit(json.dumps(margin)), "array<double>")
+    pairs = STRETCH - 1
+
+    def best_stretch(steps: Column) -> Column:
+        """The largest sum of ``pairs`` or more consecutive steps: a running total less the lowest one that far back."""
+        more = F.size(steps) - pairs + 1
+        ends = F.zip_with(F.slice(steps, pairs, more), F.slice(F.concat(F.array(F.lit(0.0)), steps), 1, more), lambda x, y: F.struct(x.alias("x"), y.alias("y")))
+        head = F.aggregate(F.slice(steps, 1, pairs - 1), F.lit(0.0), lambda total, x: total + x)
+        begin = F.struct(head.alias("total"), F.lit(0.0).alias("back"), F.lit(0.0).alias("low"), F.lit(float("-inf")).alias("best"))
+
+        def step(so_far: Column, end: Column) -> Column:
+            total, back = so_far["total"] + end["x"], so_far["back"] + end["y"]
+            low = F.least(so_far["low"], back)
+            return F.struct(total.alias("total"), back.alias("back"), low.alias("low"), F.greatest(so_far["best"], total - low).alias("best"))
+
+        return F.aggregate(ends, begin, step, lambda s: s["best"])
 
     def surplus(value: Column) -> Column:
         codes = F.transform(F.split(value, ""), F.ascii)
-        steps = F.zip_with(codes, F.slice(codes, 2, F.greatest(F.size(codes), F.lit(1))), lambda a, b: F.coalesce(F.get(table, a * 128 + b), F.lit(0.0)))
-        return F.aggregate(steps, F.lit(0.0), lambda s, x: s + x)
+        last = F.char_length(value) - 1
+        steps = F.zip_with(F.slice(codes, 1, last), F.slice(codes, 2, last), lambda a, b: F.coalesce(F.get(table, a * 128 + b), F.lit(0.0)))
+        return F.get(F.transform(F.array(steps), best_stretch), F.lit(0))
 
-    found = _matches(text, RANDOM, len(PATTERNS), CANDIDATE, 0, 20)
+    found = _matches(text, RANDOM, len(PATTERNS), CANDIDATE, 0, STRETCH)
     return F.filter(found, lambda s: surplus(s["value"]) >= least)
 
 
