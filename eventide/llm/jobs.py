@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import language, licences, mixing, near_dedup, neighbours, secrets, tokens, toxicity, vector_dedup, warc
+from eventide.llm import exact_dedup, language, licences, mixing, near_dedup, neighbours, secrets, source_audit, tokens, toxicity, vector_dedup, warc
 from eventide.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -103,3 +103,14 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     found = docs.select("doc_id", licences.licence_scan("text", licences.build_index(docs)).alias("found"))
     return found.select("doc_id", "found.*")
+
+
+def source_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source depart from those of the other sources of its language."""
+    return source_audit.source_divergence(read(spark, data_dir, "documents"))
+
+
+def exact_groups(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Exact copies among all documents, found through a digest index (by default a new one)."""
+    index = exact_dedup.DigestIndex.open(spark, index_dir or run_folder(spark, "digest-index"))
+    return exact_dedup.exact_duplicates(read(spark, data_dir, "documents"), index)
