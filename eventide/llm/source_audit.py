@@ -143,13 +143,16 @@ def source_divergence(
     rows.
     """
     counts = stored(term_counts(distinct_texts(docs, lang_col, source_col, text_col)), "source-terms")
-    terms = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).filter(F.col("docs") >= min_docs)
-    entries = stored(counts.select("lang", "source", "term", "n").join(terms.select("lang", "term", "lang_n"), ["lang", "term"]), "kept-terms")
+    # A term has one row per source, so its window is short.
+    term = Window.partitionBy("lang", "term")
+    entries = counts.select("*", F.sum("docs").over(term).alias("lang_docs"), F.sum("n").over(term).alias("lang_n"), F.min("source").over(term).alias("first"))
+    entries = entries.filter(F.col("lang_docs") >= min_docs).select("lang", "source", "term", "n", "lang_n", (F.col("source") == F.col("first")).alias("first"))
+    entries = stored(entries, "kept-terms")
 
     # Sources have many terms of the same count, and a count decides the share.
     same = entries.groupBy("lang", "source", "n").agg(F.count("*").alias("terms"))
     same = same.groupBy("lang", "source").agg(F.sum(F.col("n") * F.col("terms")).alias("total"), F.collect_list(F.struct("n", "terms")).alias("same"))
-    langs = entries.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_n").alias("lang_total"))
+    langs = entries.groupBy("lang").agg(F.count_if("first").alias("kept"), F.sum("n").alias("lang_total"))
     plain = lambda c, name: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
     groups = docs.select(plain(lang_col, "lang"), plain(source_col, "source")).distinct().join(langs, "lang", "left").join(same, ["lang", "source"], "left")
     groups = groups.na.fill(0, ["kept", "lang_total", "total"]).withColumn("all", F.col("total") + F.col("kept"))
