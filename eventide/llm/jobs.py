@@ -40,8 +40,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and decoded text."""
-    done = tokens.encode_documents(read(spark, data_dir, "documents"), tokenizer_path())
-    return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return tokens.encoding_digests(read(spark, data_dir, "documents"), tokenizer_path())
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from eventide.llm.wordscan import ALNUM, find_words, slices
 MIN_DOCS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000
-SLICE_BYTES = 8 << 20
-PAIR_BLOCK = 2_000_000
+SLICE_BYTES = 4 << 20
+PAIR_BLOCK = 500_000
 
 # Terms are runs of ASCII letters and of every character outside ASCII.
 LETTERS = ALNUM.copy()

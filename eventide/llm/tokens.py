@@ -9,12 +9,13 @@ that every executor memory-maps.  Words outside it are merged exactly.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import io
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,13 +24,14 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from eventide.llm.components import stored
 from eventide.llm.wordscan import SPACED, find_words, slices
 from eventide.session import run_folder
 
 LEXICON_WORDS = 100_000
-MEMO_WORDS = 400_000
+MEMO_BYTES = 48 << 20
 GROUP_BYTES = 2 << 20
 LONG_WORD = 48
 NO_MERGE = 2**31 - 1
@@ -44,6 +46,23 @@ def _byte_names() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+def _same_classes(pattern: str) -> str:
+    """``pattern`` with letters and digits as the tokenizers library knows them.
+
+    The regex module follows a newer Unicode version, so the characters added
+    since are taken out of its classes.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for kind in (r"\p{L}", r"\p{N}"):
+        known = "".join(regex.findall(kind, every))
+        newer = pre_tokenizers.Split(Regex(f"{kind}+"), "removed").pre_tokenize_str(known)
+        if newer:
+            # Neighbours in the text of all members need not be neighbours in Unicode.
+            members = "".join(regex.escape(c) for run, _ in newer for c in run)
+            pattern = pattern.replace(kind, f"[{kind}--[{members}]]")
+    return f"(?V1){pattern}"
+
+
 @dataclass
 class WordBpe:
     """A word-level BPE vocabulary as arrays, small enough to travel with a task."""
@@ -75,7 +94,7 @@ class WordBpe:
         pairs = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], np.int64)
         order = np.argsort(pairs, kind="stable")
         return cls(
-            pattern=spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
+            pattern=_same_classes(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]),
             specials=specials,
             names=names,
             plain=np.array([vocab[c] for c in _byte_names()], np.int32),
@@ -345,42 +364,76 @@ def build_lexicon(docs: DataFrame, bpe: WordBpe, text_col: str = "text", size: i
     return path.rsplit("/", 1)[1]
 
 
+def encoder(bpe: WordBpe, lexicon: str) -> Callable[[pa.Array], Iterator[bytes]]:
+    """A function for use in a task: the ids of each text, as little-endian 32-bit integers."""
+    chunks, words, known = bpe.chunker(), regex.compile(bpe.pattern).findall, Lexicon(SparkFiles.get(lexicon))
+    special = {f" {name}": np.array([i], "<u4").tobytes() for name, i in bpe.specials.items()}
+    memo: dict[str, bytes] = dict(special)
+    held = 0
+
+    def resolve(groups: list[list[str]]) -> Iterator[bytes]:
+        nonlocal held
+        if held > MEMO_BYTES:
+            memo.clear()
+            memo.update(special)
+            held = 0
+        new = list(set().union(*groups).difference(memo))
+        parts = [(c,) if c.isascii() and c.isalpha() else words(c) for c in new]
+        distinct = list(set().union(*parts))
+        spelled = [w.encode() for w in distinct]
+        ids = known.find(spelled)
+        missing = [i for i, x in enumerate(ids) if x is None]
+        for i, merged in zip(missing, bpe.merge([spelled[i] for i in missing])):
+            ids[i] = merged
+        of = dict(zip(distinct, ids)).__getitem__
+        memo.update((c, b"".join(map(of, p))) for c, p in zip(new, parts))
+        # A piece and its ids take about this much beside their own bytes.
+        held += sum(len(c) + len(memo[c]) + 150 for c in new)
+        for group in groups:
+            yield b"".join(map(memo.__getitem__, group))
+
+    def encode(texts: pa.Array) -> Iterator[bytes]:
+        # A few megabytes at a time: ids take more room than their texts.
+        for low, high, *_ in slices(texts, GROUP_BYTES):
+            yield from resolve([chunks(x or "") for x in texts[low:high].to_pylist()])
+
+    return encode
+
+
 def encoded(text: str | Column, bpe: WordBpe, lexicon: str) -> Column:
     """Token ids (array of int) of a text column; a null text has none."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        chunks, words, known = bpe.chunker(), regex.compile(bpe.pattern).findall, Lexicon(SparkFiles.get(lexicon))
-        special = {f" {name}": np.array([i], "<u4").tobytes() for name, i in bpe.specials.items()}
-        memo: dict[str, bytes] = dict(special)
-
-        def resolve(groups: list[list[str]]) -> Iterator[bytes]:
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
-                memo.update(special)
-            new = list(set().union(*groups).difference(memo))
-            parts = [(c,) if c.isascii() and c.isalpha() else words(c) for c in new]
-            distinct = list(set().union(*parts))
-            spelled = [w.encode() for w in distinct]
-            ids = known.find(spelled)
-            missing = [i for i, x in enumerate(ids) if x is None]
-            for i, merged in zip(missing, bpe.merge([spelled[i] for i in missing])):
-                ids[i] = merged
-            of = dict(zip(distinct, ids)).__getitem__
-            memo.update((c, b"".join(map(of, p))) for c, p in zip(new, parts))
-            for group in groups:
-                yield b"".join(map(memo.__getitem__, group))
-
-        def listed(out: list[bytes]) -> pa.Array:
+        ids_of = encoder(bpe, lexicon)
+        for texts in batches:
+            out = list(ids_of(texts))
             ends = np.cumsum([0, *(len(x) // 4 for x in out)])
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
+
+    return encode(text)
 
+
+def token_digests(text: str | Column, bpe: WordBpe, lexicon: str) -> Column:
+    """``n_tokens, ids_sha256, decoded_sha256`` of each text, encoded and decoded again in one go.
+
+    For checking a corpus without storing its ids: only the digests leave the
+    task.  Ids are hashed as little-endian unsigned 32-bit integers, the decoded
+    text as UTF-8.  A null text counts as empty.
+    """
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids_of, name = encoder(bpe, lexicon), [n.encode() for n in bpe.names].__getitem__
         for texts in batches:
-            # A few megabytes at a time: ids take more room than their texts.
-            for low, high, *_ in slices(texts, GROUP_BYTES):
-                yield listed(list(resolve([chunks(x or "") for x in texts[low:high].to_pylist()])))
+            sizes, ids_sha, text_sha = [], [], []
+            for ids in ids_of(texts):
+                sizes.append(len(ids) // 4)
+                ids_sha.append(hashlib.sha256(ids).hexdigest())
+                text_sha.append(hashlib.sha256(b" ".join(map(name, np.frombuffer(ids, "<u4").tolist()))).hexdigest())
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encode(text)
+    return digest(text)
 
 
 def decoded(ids: str | Column, bpe: WordBpe) -> Column:
@@ -417,3 +470,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     lexicon = build_lexicon(docs, bpe, text_col)
     ids = docs.select(F.col(id_col), encoded(F.col(text_col).cast("string"), bpe, lexicon).alias("ids"))
     return ids.select(id_col, "ids", decoded("ids", bpe).alias("decoded"), ids_digest("ids").alias("ids_sha256"))
+
+
+def encoding_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, n_tokens, ids_sha256, decoded_sha256`` of every whole text; rows are treated as in ``encode_documents``."""
+    bpe = WordBpe.load(tokenizer)
+    digests = token_digests(F.col(text_col).cast("string"), bpe, build_lexicon(docs, bpe, text_col))
+    return docs.select(F.col(id_col), digests.alias("digests")).select(id_col, "digests.*")

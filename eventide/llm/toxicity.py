@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.components import stored
 from eventide.llm.wordscan import ALNUM, find_words, mix, slices
 
 SAMPLE_DOCS = 1_500
@@ -279,7 +280,9 @@ def fit_toxicity(
         model = fit_texts(sample.column("text"), toxic, np.where(toxic == 1, 1 / share[1], 1 / share[0]))
         return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    sample = texts.join(picked.distinct(), "id").select(F.lit(0).alias("model"), "id", "text", "toxic")
+    # Stored first, so that the join knows how small the sample is: its size bounds what is broadcast.
+    picked = stored(picked.distinct(), "toxicity-sample")
+    sample = texts.join(F.broadcast(picked), "id").select(F.lit(0).alias("model"), "id", "text", "toxic")
     fitted = sample.groupBy("model").applyInArrow(fit, "model binary").first()
     return pickle.loads(fitted["model"]) if fitted else fit_texts(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
 
