@@ -54,6 +54,11 @@ def xml_well_formed(payload: Column, corrupt: Column) -> Column:
     return payload.isNotNull() & corrupt.isNull() & (name != "") & F.transform(rest, one_root)[0]
 
 
+def root_name(payload: Column) -> Column:
+    """The name of the root element; empty if the text does not start with one."""
+    return F.regexp_extract(payload, _ROOT_START, 1)
+
+
 def child_schema(tags: Sequence[str]) -> str:
     """DDL for reading every occurrence of each child tag as text."""
     fields = [f"`{t}` ARRAY<STRING>" for t in tags]

@@ -227,30 +227,59 @@ def nest_history_xml(rows: DataFrame) -> DataFrame:
             F.transform(F.array_sort(F.collect_list(F.struct("_day", "x"))), lambda e: e["x"]), ""
         ).alias("x"),
     )
-    prop = per_series.select(
-        "node_address",
-        "property_id",
-        F.concat(
-            F.lit("<property"),
-            _attr("id", F.col("property_id")),
-            _attr("name", F.col("property_name")),
-            F.lit(">"),
-            F.col("x"),
-            F.lit("</property>"),
-        ).alias("x"),
-    )
-    return prop.groupBy("node_address").agg(
-        F.concat(
-            F.lit("<node"),
-            _attr("id", F.col("node_address")),
-            F.lit("><properties>"),
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("property_id", "x"))), lambda e: e["x"]),
-                "",
-            ),
-            F.lit("</properties></node>"),
-        ).alias("xml")
+    prop = per_series.select("node_address", "property_id", _property_document().alias("x"))
+    return prop.groupBy("node_address").agg(_node_document().alias("xml"))
+
+
+def _property_document() -> Column:
+    """A ``<property>`` element around the events ``x`` of a series."""
+    attributes = (_attr("id", F.col("property_id")), _attr("name", F.col("property_name")))
+    return F.concat(F.lit("<property"), *attributes, F.lit(">"), F.col("x"), F.lit("</property>"))
+
+
+def _node_document() -> Column:
+    """An aggregate: the ``<node>`` document of the properties ``x`` of ``node_address``, in ascending order."""
+    properties = F.transform(F.array_sort(F.collect_list(F.struct("property_id", "x"))), lambda e: e["x"])
+    node = F.concat(F.lit("<node"), _attr("id", F.first("node_address")), F.lit("><properties>"))
+    return F.concat(node, F.array_join(properties, ""), F.lit("</properties></node>"))
+
+
+def with_pages(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Rows with the ``page_start, page_end`` of their node's page, of whatever lengths pages are.
+
+    Pages cover the time of all rows without overlap; a row at a border belongs
+    to the later one.  Every page leaves a mark at its start and at each
+    midnight it spans, and a row takes the last mark before it on its day, so
+    no range join compares rows with pages and no node is ordered as a whole.
+    """
+    day = F.explode(F.sequence(utc_day(F.col("page_start")), utc_day(F.col("page_end")))).alias("_day")
+    marks = pages.select("node_address", day, F.struct("page_start", "page_end").alias("_page"))
+    midnight = F.timestamp_seconds(F.unix_date("_day").cast("long") * 86_400)
+    marks = marks.withColumn("_at", F.greatest(F.col("_page.page_start"), midnight))
+    own = rows.select("node_address", utc_day(F.col("event_time")).alias("_day"), F.col("event_time").alias("_at"), F.struct(*rows.columns).alias("_row"))
+    so_far = Window.partitionBy("node_address", "_day").orderBy("_at", F.col("_row").isNotNull(), "_page.page_start")
+    both = marks.unionByName(own, allowMissingColumns=True)
+    found = both.withColumn("_page", F.last("_page", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    return found.filter(F.col("_row").isNotNull()).select("_row.*", "_page.*")
+
+
+def page_documents(history: DataFrame, definitions: DataFrame, start, end, max_rows: int = 5000) -> DataFrame:
+    """The history of ``[start, end]`` as one ``<node>`` document per node and page of time.
+
+    Pages are those of ``adaptive_pages``, so a document has at most
+    ``max_rows`` events (more only if they fall into less than two seconds).
+    Series without a definition are left out, and pages without rows give none.
+    """
+    rows = query_history(history, definitions, start=start, end=end, ordered=False)
+    paged = with_pages(rows, adaptive_pages(history, start, end, max_rows))
+    page = ("node_address", "page_start", "page_end")
+    series = paged.groupBy(*page, "property_id").agg(
+        F.max("property_name").alias("property_name"),
+        F.count("*").alias("row_count"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("event_time", "seq", event_fragment(paged).alias("x")))), lambda e: e["x"]), "").alias("x"),
     )
+    series = series.select(*page, "property_id", "row_count", _property_document().alias("x"))
+    return series.groupBy(*page).agg(F.sum("row_count").alias("row_count"), _node_document().alias("xml"))
 
 
 # ---------------------------------------------------------------------------

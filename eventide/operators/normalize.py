@@ -51,7 +51,7 @@ ENVELOPE_KEYS = ("source", "timestamp", "node_id", "value", "control")
 
 ATTRIBUTE_SCHEMA = (
     "_control STRING, _action STRING, _node STRING, "
-    "eventInfo STRUCT<_uom: STRING, _prec: STRING>, _corrupt_record STRING"
+    "eventInfo STRUCT<_uom: STRING, _prec: STRING>, fmtName ARRAY<STRING>, _corrupt_record STRING"
 )
 
 CANONICAL = (
@@ -273,8 +273,8 @@ def parse_attribute_events(raw: DataFrame, keep_malformed: bool = False) -> Data
 
     ``control``, ``action`` and ``node`` are the root attributes as written;
     ``uom`` and ``prec`` are the ``eventInfo`` child's attributes read as
-    integers (null when absent or not an integer).  ``node_id`` is the node and
-    ``value`` the action.  Malformed messages give no row.
+    integers (null when absent or not an integer), ``fmt_name`` the text of the
+    ``fmtName`` child.  ``node_id`` is the node and ``value`` the action.  Malformed messages give no row.
     """
     parsed = parsed_once(
         raw.filter(F.col("feed") == "xml_attr"),
@@ -301,6 +301,7 @@ def parse_attribute_events(raw: DataFrame, keep_malformed: bool = False) -> Data
         F.col("_x._action").alias("value"),
         _int_text(F.col("_x.eventInfo._uom")).alias("uom"),
         _int_text(F.col("_x.eventInfo._prec")).alias("prec"),
+        X.child_text(F.col("_x.fmtName")).alias("fmt_name"),
         X.root_attributes(F.col("payload")).alias("attributes"),
         F.col("payload").alias("raw_xml"),
         *_malformed_cols(keep_malformed),

@@ -68,6 +68,17 @@ def device_log_rows(readings: DataFrame) -> DataFrame:
     )
 
 
+def definition_events(events: DataFrame) -> DataFrame:
+    """Status events as definitions of their series: named by ``fmt_name``, dated by their arrival."""
+    return events.select(
+        F.col("node_id").alias("node_address"),
+        F.col("control").alias("property_id"),
+        F.col("fmt_name").alias("property_name"),
+        F.col("received_at").alias("event_time"),
+        "seq",
+    )
+
+
 def history_rows(attribute_events: DataFrame) -> DataFrame:
     """Project attribute-form events to property-history columns.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,6 +60,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def numbered(df: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """``df`` with consecutive numbers from ``start``, in no particular order.
+
+    Rows are counted per partition, so none but the short list of partitions
+    is ordered as a whole.  The rows are checkpointed first: their places must
+    not change.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    rows = durable(df.select("*", F.spark_partition_id().alias("_part"), place.alias("_place")))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part").count()
+    first = parts.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+    number = F.lit(start) + F.col("_first") + F.col("_place")
+    return rows.join(first, "_part").select(*df.columns, number.alias(name))
+
+
 def fenced(df: DataFrame, *cols) -> DataFrame:
     """Project ``cols`` (plus a ``_part`` column) behind an optimizer fence.
 

@@ -22,6 +22,7 @@ from eventide.operators import normalize as N
 from eventide.operators import outliers as O
 from eventide.operators import records as R
 from eventide.operators import taxonomy as T
+from eventide.operators.outages import outages
 from eventide.schemas import DEVICE_LOGS
 from eventide.session import run_folder
 from eventide.sinks import writers as W
@@ -284,3 +285,8 @@ def zscore_vs_device_logs(spark: SparkSession, data_dir: str, k: float = 3.0, mi
     readings = R.numeric_readings(complete_feed_events(spark, data_dir))
     baseline = O.device_baseline(read_table(spark, data_dir, "device_logs"))
     return O.zscore_vs_baseline(readings, baseline, k, min_history)
+
+
+def outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When devices, internet access or the controller were out of order, and for how long."""
+    return outages(handler_events(spark, data_dir, N.FEEDS))

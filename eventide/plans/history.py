@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import analysis as A
+from eventide.operators import backfill as B
 from eventide.operators import filters as Fi
 from eventide.operators import history as H
 from eventide.operators import normalize as N
 from eventide.operators import outliers as O
 from eventide.operators import records as R
+from eventide.operators import usage as U
+from eventide.operators.util import durable, numbered
 from eventide.schemas import HISTORY_COLUMNS, PROPERTY_DEFINITIONS, PROPERTY_HISTORY
 from eventide.session import run_folder
 from eventide.sinks.writers import write_history
-from eventide.sources.tables import read_raw_events, read_table, table_path
+from eventide.sources.history_xml import read_history_xml
+from eventide.sources.tables import is_directory, read_raw_events, read_table, table_path
 
 WINDOW_START = "2026-03-01T00:00:00Z"
 WINDOW_END = "2026-03-31T00:00:00Z"
@@ -127,13 +131,7 @@ def pruned_history(
 def _status_definitions(raw: DataFrame) -> DataFrame:
     parsed = N.parse_xml_events(raw)
     kept = Fi.recordable_events(parsed, ("UOM",), node="node_id")
-    return kept.select(
-        F.col("node_id").alias("node_address"),
-        F.col("control").alias("property_id"),
-        F.col("fmt_name").alias("property_name"),
-        F.col("received_at").alias("event_time"),
-        "seq",
-    )
+    return R.definition_events(kept)
 
 
 def upserted_definitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -158,14 +156,7 @@ def recorded_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rows = R.history_rows(kept)
     write_history(rows, f"{out}/history", "append")
     appended = spark.read.schema(PROPERTY_HISTORY).parquet(f"{out}/history").select(*HISTORY_COLUMNS)
-    events = kept.select(
-        F.col("node_id").alias("node_address"),
-        F.col("control").alias("property_id"),
-        F.lit(None).cast("string").alias("property_name"),
-        F.col("received_at").alias("event_time"),
-        "seq",
-    )
-    H.upsert_definitions(_definitions(spark, data_dir), events).write.mode("overwrite").parquet(
+    H.upsert_definitions(_definitions(spark, data_dir), R.definition_events(kept)).write.mode("overwrite").parquet(
         f"{out}/definitions"
     )
     return appended
@@ -178,6 +169,42 @@ def adaptive_history_pages(
     return H.adaptive_pages(_history(spark, data_dir), start, end, max_rows)
 
 
+def history_pages_xml(
+    spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END, max_rows: int = 5000
+) -> DataFrame:
+    """Export the history as XML documents of safe size: one per node and page of time."""
+    return H.page_documents(_history(spark, data_dir), _definitions(spark, data_dir), start, end, max_rows)
+
+
+def daily_usage(spark: SparkSession, data_dir: str, as_of=WINDOW_END) -> DataFrame:
+    """Per series and day: time covered, mean weighted by time, consumption and closing value."""
+    return U.daily_usage(_history(spark, data_dir), as_of)
+
+
+def backfill_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the readings of saved API responses that the stored history lacks; return them.
+
+    Writes to ``out_dir`` what is to be added to the stored tables: ``history``
+    rows with new ``seq`` numbers, and ``definitions`` of series without one.
+    ``failed_responses`` lists the responses to request again.  What an earlier
+    run added there counts as stored, so running again adds nothing.
+    """
+    out = out_dir or run_folder(spark, "backfill")
+    history, definitions = _history(spark, data_dir), _definitions(spark, data_dir)
+    if is_directory(spark, f"{out}/history"):
+        history = history.unionByName(spark.read.schema(PROPERTY_HISTORY).parquet(f"{out}/history").select(*HISTORY_COLUMNS))
+    if is_directory(spark, f"{out}/definitions"):
+        definitions = definitions.unionByName(spark.read.schema(PROPERTY_DEFINITIONS).parquet(f"{out}/definitions"))
+    responses = read_table(spark, data_dir, "history_responses")
+    readings = durable(read_history_xml(responses))
+    last = history.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    added = numbered(B.missing_readings(readings, history), "seq", last + 1)
+    write_history(added.withColumn("associated_text", F.lit(None).cast("string")).select(*HISTORY_COLUMNS), f"{out}/history")
+    B.missing_definitions(readings, definitions).write.mode("append").parquet(f"{out}/definitions")
+    B.failed_responses(responses).write.mode("overwrite").parquet(f"{out}/failed_responses")
+    return added.select(*B.READING)
+
+
 def orphan_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with history but no definition."""
     return A.orphan_series(_history(spark, data_dir), _definitions(spark, data_dir))

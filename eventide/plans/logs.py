@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators import backfill as B
+from eventide.operators.util import durable
+from eventide.schemas import HISTORY_COLUMNS
 from eventide.session import run_folder
+from eventide.sinks.writers import write_history
 from eventide.sources import logs as L
 from eventide.sources.history_xml import read_history_xml
 from eventide.sources.tables import read_table
@@ -41,6 +45,21 @@ def callback_log_records(spark: SparkSession, data_dir: str, quarantine_dir: str
     return L.read_callback_log(lines)
 
 
+def history_from_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the event log into a property history that every history job can read.
+
+    Writes ``history``, ``definitions`` and ``quarantine`` (unreadable lines) to
+    ``out_dir`` and returns the recorded rows, each with the ``line_id`` it came from.
+    """
+    out = out_dir or run_folder(spark, "history-from-logs")
+    lines = _lines(spark, data_dir, "event")
+    _quarantine_unreadable(spark, lines, "event-log-quarantine", f"{out}/quarantine")
+    rows = durable(B.logged_history(lines))
+    write_history(rows.select(*HISTORY_COLUMNS), f"{out}/history", "overwrite")
+    B.latest_definitions(rows).write.mode("overwrite").parquet(f"{out}/definitions")
+    return rows.select(F.col("seq").alias("line_id"), "event_time", "node_address", "property_id", *B.READING[3:])
+
+
 def replayed_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Callback records rebuilt from event-log lines."""
     return L.event_log_replay(_lines(spark, data_dir, "event"))

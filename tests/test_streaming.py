@@ -1,5 +1,7 @@
 """Stream equals batch, also across a restart from the checkpoint."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def ordered(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
 @pytest.fixture(scope="module")
 def landing(spark, sf0001, tmp_path_factory):
     """Landed messages split into an early and a late file (late rows included)."""
@@ -80,22 +86,19 @@ def test_ingest_quarantine_equals_split(spark, sf0001, tmp_path):
 def test_recorded_definitions_equal_batch_upsert(spark, sf0001, tmp_path):
     from eventide.operators import filters as Fi
     from eventide.operators import history as H
+    from eventide.operators import records as R
 
     raw = read_table(spark, sf0001, "raw_events")
     base = read_table(spark, sf0001, "property_definitions")
     out = str(tmp_path / "record")
-    fn = P.record_history_fn(out)
+    fn = P.record_history_fn(out, base)
     cut = raw.approxQuantile("seq", [0.5], 0.0)[0]
     fn(raw.filter(F.col("seq") > cut), 0)
     fn(raw.filter(F.col("seq") <= cut), 1)
     fn(raw.filter(F.col("seq") <= cut), 1)
     streamed = P.read_current_definitions(spark, out, base)
     kept = Fi.recordable_events(N.parse_attribute_events(raw), ("UOM",))
-    events = kept.select(
-        F.col("node_id").alias("node_address"), F.col("control").alias("property_id"),
-        F.lit(None).cast("string").alias("property_name"), F.col("received_at").alias("event_time"), "seq",
-    )
-    assert rows(streamed) == rows(H.upsert_definitions(base, events))
+    assert ordered(streamed) == ordered(H.upsert_definitions(base, R.definition_events(kept)))
     assert P.read_recorded_history(spark, out).count() == kept.count()
 
 
@@ -121,3 +124,40 @@ def test_many_micro_batches_equal_batch(spark, sf0001, tmp_path):
     batch = I.read_ingested_events(spark, I.ingest_batch(spark, raw, str(tmp_path / "batch"), N.FEEDS))
     assert batches >= 3
     assert rows(P.read_stream_events(spark, out)) == rows(batch)
+
+
+def test_definitions_survive_restarts_and_readers_see_whole_versions(spark, tmp_path):
+    from eventide.schemas import PROPERTY_DEFINITIONS
+    from eventide.sinks.snapshots import KEEP_VERSIONS
+
+    # Made-up messages: A/ST is renamed, its late event changes nothing, B/OL loses its name, C/ST has none yet.
+    def message(node, control, name=""):
+        return f'<Event control="{control}" action="1" node="{node}"><eventInfo uom="2"/>{name}</Event>'
+
+    at = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    texts = [
+        (9, message("A", "ST", "<fmtName> New &lt;name&gt; </fmtName>")), (4, message("A", "ST", "<fmtName>Late</fmtName>")), (5, message("B", "OL", "<fmtName> </fmtName>")),
+        (6, message("C", "ST")), (7, message("C", "_4", "<fmtName>System</fmtName>")), (6, message("C", "ST")),
+    ]
+    base = spark.createDataFrame([("A", "ST", "Old", at, 100), ("B", "OL", "Level", at, None), ("D", "ST", "Kept", at, 3), ("D", "ST", "Kept", at, 3)], PROPERTY_DEFINITIONS)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    seen = []
+    for k, (seq, text) in enumerate(texts):
+        spark.createDataFrame([(seq, at, "xml_attr", text)], "seq long, received_at timestamp, feed string, payload string").coalesce(1).write.mode("append").parquet(landing)
+        # Each file is a restart of the stream from its checkpoint.
+        P.record_history_stream(spark, read_raw_events(spark, landing, streaming=True), out, f"{out}/checkpoint", base)
+        seen.append(P.read_current_definitions(spark, out, base))
+    want = {("A", "ST", "New <name>", 9), ("B", "OL", None, 5), ("C", "ST", None, 6), ("D", "ST", "Kept", 3)}
+    current = [(r.node_address, r.property_id, r.property_name, r.seq) for r in seen[-1].collect()]
+    assert len(current) == 4 and set(current) == want
+    assert [df.count() for df in seen] == [3, 3, 3, 4, 4, 4]
+
+    fn = P.record_history_fn(str(tmp_path / "long"), base)
+    raw = spark.read.parquet(landing)
+    first = None
+    for batch in range(KEEP_VERSIONS + 2):
+        fn(raw, batch)
+        first = first or P.read_current_definitions(spark, str(tmp_path / "long"), base)
+        if batch < KEEP_VERSIONS:
+            assert first.count() == 4
+    assert len(list((tmp_path / "long" / "definitions").glob("version-*"))) == KEEP_VERSIONS
