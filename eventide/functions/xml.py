@@ -7,31 +7,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import strip_space
 
-# Declaration and comments, then the root start tag; group 1 is its name, group 2 the rest of it.
+# Declaration, document type and comments, then the root start tag; group 1 is its name, group 2 the rest of it.
 _ROOT_START = (
-    r"^(?:\s++|<\?[^>]*+>|<!--(?s:.*?)-->)*+"
+    r"^(?:\s++|<\?[^>]*+>|<!--(?s:.*?)-->|<!DOCTYPE[^\[>]*+(?:\[[^\]]*+\]\s*+)?+>)*+"
     r"""<([A-Za-z_][A-Za-z0-9_.:\-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
 )
-_LAST_COMMENTS = r"(?:\s++|<!--(?s:.*?)-->)++$"
+_LAST_COMMENTS = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)++$"
 # One attribute; group 2 is its value with the quotes.
 _ATTRIBUTE = r"""([A-Za-z_][A-Za-z0-9_.:\-]*)\s*=\s*("[^"]*"|'[^']*')"""
-# The child tags read from child-form messages.
-CHILD_TAGS = ("control", "action", "node", "address", "eventInfo", "fmtName", "fmtAct")
-# Stands for an escaped "<" while a text is told from nested elements; a code point reserved for such use.
-_LESS = "\ufdd0"
+# Marks before an element's own text and before text after a nested element; code points reserved for such use.
+_OWN, _AFTER = "\ufdd0", "\ufdd1"
 
 
 def xml_well_formed(payload: Column, corrupt: Column) -> Column:
     """True when the payload is one complete XML document.
 
-    A declaration and comments may surround the root.  ``corrupt`` is the
+    A declaration, document type, comments and instructions may surround the root.  ``corrupt`` is the
     ``_corrupt_record`` field of a PERMISSIVE ``from_xml`` over the same payload.
     """
     name = F.regexp_extract(payload, _ROOT_START, 1)
@@ -50,7 +46,7 @@ def xml_well_formed(payload: Column, corrupt: Column) -> Column:
         )
 
     # One-element arrays, so that what follows the start tag is computed a single time.
-    rest = F.transform(F.array(strip_space(F.regexp_replace(payload, _ROOT_START, ""))), lambda r: F.when(r.endswith("-->"), F.regexp_replace(r, _LAST_COMMENTS, "")).otherwise(r))
+    rest = F.transform(F.array(strip_space(F.regexp_replace(payload, _ROOT_START, ""))), lambda r: F.when(r.endswith("-->") | r.endswith("?>"), F.regexp_replace(r, _LAST_COMMENTS, "")).otherwise(r))
     return payload.isNotNull() & corrupt.isNull() & (name != "") & F.transform(rest, one_root)[0]
 
 
@@ -59,31 +55,30 @@ def root_name(payload: Column) -> Column:
     return F.regexp_extract(payload, _ROOT_START, 1)
 
 
-def child_schema(tags: Sequence[str]) -> str:
-    """DDL for reading every occurrence of each child tag as text."""
-    fields = [f"`{t}` ARRAY<STRING>" for t in tags]
-    return ", ".join(fields + ["_corrupt_record STRING"])
-
-
-def parse_children(payload: Column, tags: Sequence[str]) -> Column:
-    """Struct with one ``array<string>`` per tag plus ``_corrupt_record``; read the texts by ``child_text``."""
-    marked = F.regexp_replace(payload, "&(?:lt|#0*60|#x0*3[cC]);", _LESS)
-    return F.from_xml(F.when(payload.contains("&"), marked).otherwise(payload), child_schema(tags), {"mode": "PERMISSIVE"})
-
+def child_texts(payload: Column) -> Column:
+    """``map<string,string>``: the own text of each child element of the root, by its exact name.
 
-def child_text(values: Column) -> Column:
-    """The element's own text: text before any nested element, trimmed.
-
-    Empty occurrences are skipped and the last non-empty one wins; null when
-    there is none.
+    An element's own text is what stands before any nested element, trimmed.
+    Elements without one are left out, and the last of several counts.
+    ``payload`` must be null or well-formed.
     """
+    # A mark before every text keeps it a string (not a number) and tells it from text after a nested element.
+    # The end of a document type's own declarations, "]>", is no text.
+    marked = F.regexp_replace(payload, r">(\s*+)(?=[^<])(?!\]\s*>)", f">$1{_OWN}")
+    marked = F.regexp_replace(marked, r"<!\[CDATA\[", f"<![CDATA[{_OWN}")
+    marked = F.regexp_replace(marked, rf"((?:</[^<>]*>|/>)\s*+){_OWN}", f"$1{_AFTER}")
+    root = F.from_xml(marked, "variant", {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false"})
+
     def own_text(v: Column) -> Column:
-        return strip_space(F.replace(F.substring_index(v, "<", 1), F.lit(_LESS), F.lit("<")))
+        text = strip_space(F.coalesce(*(F.try_variant_get(v, path, "string") for path in ("$._VALUE[0]", "$._VALUE", "$"))))
+        return F.when(text.startswith(_OWN), strip_space(F.replace(F.substring_index(text, _AFTER, 1), F.lit(_OWN), F.lit(""))))
+
+    def last_text(v: Column) -> Column:
+        several = F.try_variant_get(v, "$", "array<variant>")
+        return F.when(several.isNull(), own_text(v)).otherwise(F.try_element_at(F.filter(F.transform(several, own_text), lambda t: t != ""), F.lit(-1)))
 
-    # A tag almost always occurs once; that case needs no lambda evaluation.
-    single = own_text(F.try_element_at(values, F.lit(1)))
-    many = F.try_element_at(F.filter(F.transform(values, own_text), lambda v: v != ""), F.lit(-1))
-    return F.when(F.size(values) == 1, F.when(single != "", single)).otherwise(many)
+    children = F.transform_values(F.try_variant_get(root, "$", "map<string,variant>"), lambda _, v: last_text(v))
+    return F.map_filter(children, lambda k, text: (text != "") & (k != "_VALUE"))
 
 
 def _unescape(text: Column) -> Column:

@@ -50,10 +50,12 @@ VALUE_ALIASES = ("new_value", "action", "val")
 ENVELOPE_KEYS = ("source", "timestamp", "node_id", "value", "control")
 
 ATTRIBUTE_SCHEMA = (
-    "_control STRING, _action STRING, _node STRING, "
-    "eventInfo STRUCT<_uom: STRING, _prec: STRING>, fmtName ARRAY<STRING>, _corrupt_record STRING"
+    "eventInfo STRUCT<_uom: STRING, _prec: STRING>, _corrupt_record STRING"
 )
 
+# Keys of an XML event's log line that are set apart from its other child elements.
+XML_LINE_KEYS = ("source", "timestamp", "attributes", "raw_xml", "control", "action", "node", "address", "eventInfo", "fmtName", "fmtAct", "node_id", "value", "values")
+
 CANONICAL = (
     "seq",
     "received_at",
@@ -151,9 +153,7 @@ def _carry_malformed(keep_malformed: bool, payload: str) -> list[Column]:
 # ---------------------------------------------------------------------------
 
 
-def parse_xml_events(
-    raw: DataFrame, extra_tags: Sequence[str] = (), keep_malformed: bool = False
-) -> DataFrame:
+def parse_xml_events(raw: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Parse child-form XML messages (feed ``xml``) into event fields.
 
     Each child element's own text, trimmed, becomes field ``tag`` when it is
@@ -161,24 +161,23 @@ def parse_xml_events(
     attributes are ignored.  ``node_id`` is ``node``, else ``address``.  When
     control and action are both present, ``value`` is the action and
     ``values`` is ``{control: action}``.  Root attributes are kept in
-    ``attributes`` and the message text in ``raw_xml``.  Malformed messages
+    ``attributes``, the message text in ``raw_xml`` and all fields in ``fields``.  Malformed messages
     give no row, unless ``keep_malformed`` keeps them flagged in ``malformed``.
     """
-    tags = tuple(X.CHILD_TAGS) + tuple(t for t in extra_tags if t not in X.CHILD_TAGS)
     parsed = parsed_once(
         raw.filter(F.col("feed") == "xml"),
         "seq",
         "received_at",
         "payload",
-        X.parse_children(F.col("payload"), tags).alias("_x"),
-    )
-    good = _flag_or_drop(
-        parsed, X.xml_well_formed(F.col("payload"), F.col("_x._corrupt_record")), keep_malformed
+        F.from_xml(F.col("payload"), "_corrupt_record STRING", {"mode": "PERMISSIVE"}).alias("_x"),
     )
-    text = {t: X.child_text(F.col("_x").getField(t)) for t in tags}
-    control, action = text["control"], text["action"]
+    parsed = parsed_once(parsed, "seq", "received_at", "payload", X.xml_well_formed(F.col("payload"), F.col("_x._corrupt_record")).alias("_parses"))
+    good = _flag_or_drop(parsed, F.col("_parses"), keep_malformed)
+    malformed = ["_malformed"] if keep_malformed else []
+    good = parsed_once(good, "seq", "received_at", "payload", *malformed, X.child_texts(F.when(F.col("_parses"), F.col("payload"))).alias("_children"))
+    text = lambda tag: J.get_key("_children", tag)
+    control, action = text("control"), text("action")
     both = control.isNotNull() & action.isNotNull()
-    extras = [text[t].alias(t) for t in tags if t not in X.CHILD_TAGS]
     return parsed_once(
         good,
         "seq",
@@ -187,16 +186,16 @@ def parse_xml_events(
         X.root_attributes(F.col("payload")).alias("attributes"),
         control.alias("control"),
         action.alias("action"),
-        text["node"].alias("node"),
-        text["address"].alias("address"),
-        F.coalesce(text["node"], text["address"]).alias("node_id"),
+        text("node").alias("node"),
+        text("address").alias("address"),
+        F.coalesce(text("node"), text("address")).alias("node_id"),
         F.when(both, action).alias("value"),
         F.when(both, F.create_map(control, action)).alias("values"),
-        text["fmtName"].alias("fmt_name"),
-        text["fmtAct"].alias("fmt_act"),
-        text["eventInfo"].alias("event_info"),
+        text("fmtName").alias("fmt_name"),
+        text("fmtAct").alias("fmt_act"),
+        text("eventInfo").alias("event_info"),
         F.col("payload").alias("raw_xml"),
-        *extras,
+        F.col("_children").alias("fields"),
         *_malformed_cols(keep_malformed),
     ).drop("_part")
 
@@ -210,20 +209,26 @@ def _with_null_node(line: Column) -> Column:
     ).otherwise(line)
 
 
-def xml_events(raw: DataFrame, extra_tags: Sequence[str] = (), keep_malformed: bool = False) -> DataFrame:
+def _with_fields(line: Column, fields: Column) -> Column:
+    """Append the entries of a map to a JSON object line that has keys."""
+    more = F.to_json(fields)
+    return F.when(F.size(fields) > 0, F.concat(F.left(line, F.length(line) - 1), F.lit(","), F.substring(more, F.lit(2), F.length(more)))).otherwise(line)
+
+
+def xml_events(raw: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Child-form XML messages as canonical events (handler rules applied).
 
-    XML events are stamped with their arrival time.  After the handler, the
-    value is the action whenever an action is present.
+    XML events are stamped with their arrival time.  The value is the action
+    when control and action are present, else the ``value`` child, else the
+    action.  The log line has every child element.
     """
-    parsed = parse_xml_events(raw, extra_tags, keep_malformed).withColumns(
+    parsed = parse_xml_events(raw, keep_malformed).withColumns(
         {
             "timestamp": utc_iso_text(F.col("received_at")),
-            # Handler: a null value falls back to the action.
-            "value": F.coalesce(F.col("value"), F.col("action")),
+            "value": F.coalesce(F.col("value"), J.get_key("fields", "value"), F.col("action")),
         }
     )
-    cols = parsed.columns
+    others = F.map_filter("fields", lambda k, _: ~k.isin(*XML_LINE_KEYS))
     return parsed_once(
         parsed,
         "seq",
@@ -239,7 +244,7 @@ def xml_events(raw: DataFrame, extra_tags: Sequence[str] = (), keep_malformed: b
         "fmt_act",
         epoch_ms(F.col("received_at")).alias("event_time_ms"),
         _with_null_node(
-            F.to_json(
+            _with_fields(F.to_json(
                 F.struct(
                     "source",
                     "timestamp",
@@ -252,12 +257,11 @@ def xml_events(raw: DataFrame, extra_tags: Sequence[str] = (), keep_malformed: b
                     F.col("event_info").alias("eventInfo"),
                     F.col("fmt_name").alias("fmtName"),
                     F.col("fmt_act").alias("fmtAct"),
-                    *[F.col(t) for t in extra_tags if t in cols],
                     "node_id",
                     "value",
                     "values",
                 )
-            )
+            ), others)
         ).alias("log_line"),
         *_carry_malformed(keep_malformed, "raw_xml"),
     ).drop("_part")
@@ -290,19 +294,21 @@ def parse_attribute_events(raw: DataFrame, keep_malformed: bool = False) -> Data
     good = _flag_or_drop(
         parsed, X.xml_well_formed(F.col("payload"), F.col("_x._corrupt_record")), keep_malformed
     )
+    parses = ~F.col("_malformed") if keep_malformed else F.lit(True)
+    good = good.withColumn("_attributes", X.root_attributes(F.col("payload")))
     return parsed_once(
         good,
         "seq",
         "received_at",
         F.lit(XML_SOURCE).alias("source"),
-        F.col("_x._control").alias("control"),
-        F.col("_x._action").alias("action"),
-        F.col("_x._node").alias("node_id"),
-        F.col("_x._action").alias("value"),
+        J.get_key("_attributes", "control").alias("control"),
+        J.get_key("_attributes", "action").alias("action"),
+        J.get_key("_attributes", "node").alias("node_id"),
+        J.get_key("_attributes", "action").alias("value"),
         _int_text(F.col("_x.eventInfo._uom")).alias("uom"),
         _int_text(F.col("_x.eventInfo._prec")).alias("prec"),
-        X.child_text(F.col("_x.fmtName")).alias("fmt_name"),
-        X.root_attributes(F.col("payload")).alias("attributes"),
+        F.when(F.col("payload").contains("<fmtName"), J.get_key(X.child_texts(F.when(parses, F.col("payload"))), "fmtName")).alias("fmt_name"),
+        F.col("_attributes").alias("attributes"),
         F.col("payload").alias("raw_xml"),
         *_malformed_cols(keep_malformed),
     ).drop("_part")
@@ -559,9 +565,9 @@ def _json_feed_events(raw: DataFrame, feed: str, unwrap_action: bool, keep_malfo
                 "_value0": J.get_key(f, "value"),
             }
         )
-        src = J.get_key(f, "source")
-        source = F.when(src.isNotNull(), src).otherwise(F.lit(XML_SOURCE))
-        source_v = F.when(src.isNotNull(), J.get_key(fv, "source")).otherwise(
+        source_present = J.has_key(f, "source")
+        source = F.when(source_present, J.get_key(f, "source")).otherwise(F.lit(XML_SOURCE))
+        source_v = F.when(source_present, J.get_key(fv, "source")).otherwise(
             _variant(F.lit(XML_SOURCE))
         )
         ts_present = J.has_key(f, "timestamp")
@@ -648,7 +654,7 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
     nullness.  A nested action object is taken whole unless ``unwrap_action``
     asks for its inner ``value``.
     """
-    df = _json_stage(raw, "provider", typed=unwrap_action)
+    df = _json_stage(raw, "provider", typed=True)
     f = "_f"
     if unwrap_action:
         df = df.withColumn("_inner", _nested_map("_f", "_fv", "action", "string"))
@@ -675,20 +681,22 @@ def normalize_provider_events(raw: DataFrame, unwrap_action: bool = False) -> Da
 
 
 def adapt_events(raw: DataFrame) -> DataFrame:
-    """Lift direct-feed payloads to events: ``seq, received_at, source, fields``.
+    """Lift direct-feed payloads to events: ``seq, received_at, source, fields, nested_values``.
 
     A JSON object gives its keys as text (JSON nulls kept as present keys); a
     two-element array gives ``{node_id, value}``.  Anything else gives no row.
-    ``source`` is the message's own when present and non-null, else the XML tag.
+    ``source`` is the message's own when the key is present, even if null, else
+    the XML tag.  ``nested_values`` is the object under ``values``; null for
+    anything else, also for text that looks like one.
     """
-    df = _json_stage(raw, "direct", typed=False)
+    df = _json_stage(raw, "direct", typed=True)
     df = df.filter(F.col("_m").isNotNull() | (F.size(F.col("_a")) == 2))
-    src = J.get_key("_f", "source")
     return df.select(
         "seq",
         "received_at",
-        F.when(src.isNotNull(), src).otherwise(F.lit(XML_SOURCE)).alias("source"),
+        F.when(J.has_key("_f", "source"), J.get_key("_f", "source")).otherwise(F.lit(XML_SOURCE)).alias("source"),
         F.col("_f").alias("fields"),
+        F.col("_vm").alias("nested_values"),
     )
 
 
@@ -718,13 +726,13 @@ def resolve_value(events: DataFrame) -> DataFrame:
     f = "fields"
     df = (
         events.withColumn("_f", F.col(f))
-        .withColumn("_vm", _nested_map(f, None, "values", "string"))
+        .withColumnRenamed("nested_values", "_vm")
         .withColumn("_node_present", J.has_key(f, "node_id"))
         .withColumn("_node0", J.get_key(f, "node_id"))
         .withColumn("_value_present", J.has_key(f, "value"))
         .withColumn("_value0", J.get_key(f, "value"))
     )
-    keep = [c for c in events.columns if c not in ("control", "value", "node_id")]
+    keep = [c for c in events.columns if c not in ("control", "value", "node_id", "nested_values")]
     out = _with_handler(df)
     return parsed_once(out, *keep, "control", "value").drop("_part")
 
@@ -737,7 +745,6 @@ def resolve_value(events: DataFrame) -> DataFrame:
 def normalize_events(
     raw: DataFrame,
     feeds: Sequence[str] = FEEDS,
-    extra_tags: Sequence[str] = (),
     unwrap_action: bool = False,
     keep_malformed: bool = False,
 ) -> DataFrame:
@@ -751,7 +758,7 @@ def normalize_events(
     """
     k = keep_malformed
     builders = {
-        "xml": lambda: xml_events(raw, extra_tags, k),
+        "xml": lambda: xml_events(raw, k),
         "xml_attr": lambda: attribute_events(raw, k),
         "provider": lambda: provider_events(raw, unwrap_action, k),
         "direct": lambda: direct_events(raw, k),

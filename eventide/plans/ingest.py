@@ -58,7 +58,6 @@ def ingest_batch(
     out_dir: str,
     feeds: Sequence[str] = FEEDS,
     mode: str = "append",
-    extra_tags: Sequence[str] = (),
 ) -> IngestRun:
     """Run the handler over ``raw`` for ``feeds`` and write every output.
 
@@ -78,7 +77,7 @@ def ingest_batch(
         staged=f"{out_dir}/_parsed",
     )
     selected = raw.filter(F.col("feed").isin(*feeds))
-    parsed, rejected = stage_parsed(spark, selected, run.staged, feeds, extra_tags)
+    parsed, rejected = stage_parsed(spark, selected, run.staged, feeds)
     write_quarantine(rejected, run.quarantine, mode)
     write_logs(parsed, f"{out_dir}/logs", mode)
     write_events_table(complete_events(parsed).select(*EVENT_OUTPUT), run.events, mode)
@@ -91,14 +90,13 @@ def stage_parsed(
     raw: DataFrame,
     path: str,
     feeds: Sequence[str] = FEEDS,
-    extra_tags: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Parse once into a staging table; return (parsed events, rejected raw rows).
 
     Malformed messages are kept in the staging table with a flag and their raw
     payload, so the quarantine needs no second parse.
     """
-    normalize_events(raw, feeds, extra_tags, keep_malformed=True).write.mode("overwrite").parquet(path)
+    normalize_events(raw, feeds, keep_malformed=True).write.mode("overwrite").parquet(path)
     staged = spark.read.parquet(path)
     parsed = staged.filter(~F.col("malformed")).drop("malformed", "payload")
     rejected = staged.filter(F.col("malformed")).select("seq", "received_at", "feed", "payload")

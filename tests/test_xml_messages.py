@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -24,6 +25,8 @@ WHOLE = [
     '<?xml version="1.0"?><event control="ST" action="1" node="A"/>',
     "<event/><!-- end -->",
     "<event></event>",
+    f'<?xml version="1.0"?><!DOCTYPE event [<!ENTITY x "y">]><event>{BODY}</event><?done now?>\n',
+    f"<!DOCTYPE event><event>{BODY}</event>",
 ]
 BROKEN = [
     f"<event>{BODY}</event><event>{BODY}</event>",
@@ -60,3 +63,41 @@ def test_texts_and_attributes_survive(spark):
     assert row["attributes"] == {"z": "a>b", "unit": "°F", "both": '<&"', "plain": " x "}
     assert (row["action"], row["node_id"], row["event_info"]) == ("a < b & c", "N<1", "own")
     assert row["raw_xml"] == message
+
+
+def test_children_count_by_exact_name_with_their_own_text(spark):
+    messages = [
+        "<event><Node>B</Node><control>ST</control><value>1.50</value><ttl unit='s'>007</ttl></event>",
+        "<event><node><![CDATA[1 < 2]]></node><value> a </value><value> </value><value>b &lt; c</value><eventInfo><x>1</x>tail</eventInfo></event>",
+        "<event><control>ST</control><action>5</action><value>9</value><node>true</node><!-- x --><fmtAct>1e3</fmtAct></event>",
+        "<event>\n  <node>\n N 1 <b/> rest </node>\n</event>",
+        '<!DOCTYPE event [\n<!ENTITY x "y">\n]>\n<event><node> a]> &x; </node><control a="1>2">]</control></event>',
+    ]
+    rows = [r.asDict() for r in normalize.parse_xml_events(raw(spark, messages)).orderBy("seq").collect()]
+    assert [r["fields"] for r in rows] == [
+        {"Node": "B", "control": "ST", "value": "1.50", "ttl": "007"},
+        {"node": "1 < 2", "value": "b < c"},
+        {"control": "ST", "action": "5", "value": "9", "node": "true", "fmtAct": "1e3"},
+        {"node": "N 1"},
+        {"node": "a]> y", "control": "]"},
+    ]
+    assert [(r["node_id"], r["value"]) for r in rows] == [(None, None), ("1 < 2", None), ("true", "5"), ("N 1", None), ("a]> y", None)]
+    events = normalize.xml_events(raw(spark, messages)).orderBy("seq").collect()
+    assert [e["value"] for e in events] == ["1.50", "b < c", "5", None, None]
+    lines = [json.loads(e["log_line"]) for e in events]
+    assert (lines[0]["ttl"], lines[0]["Node"], lines[0]["value"], lines[0]["node_id"]) == ("007", "B", "1.50", None)
+
+
+def test_root_attributes_count_by_exact_name(spark):
+    messages = ['<event Control="OL" control="ST" action="1" node="A"><fmtName> Lamp </fmtName></event>', '<event Control="OL" node="A"/>']
+    rows = normalize.parse_attribute_events(raw(spark, messages, "xml_attr")).orderBy("seq").collect()
+    assert [(r["control"], r["value"], r["node_id"], r["fmt_name"]) for r in rows] == [("ST", "1", "A", "Lamp"), (None, None, "A", None)]
+
+
+def test_json_types_and_present_nulls_of_direct_messages(spark):
+    payloads = ['{"source":null,"node_id":"A","values":"{\\"ST\\":5}","action":7}', '{"node_id":"A","values":{"ST":5},"action":7}', '{"source":"","value":1}', '["A", 2]']
+    events = normalize.adapt_events(raw(spark, payloads, "direct"))
+    assert [r["source"] for r in events.orderBy("seq").collect()] == [None, "iox", "", "iox"]
+    assert [(r["control"], r["value"]) for r in normalize.resolve_value(events).orderBy("seq").collect()] == [(None, "7"), ("ST", "5"), (None, "1"), (None, "2")]
+    provider = normalize.normalize_provider_events(raw(spark, payloads[:2], "provider")).orderBy("seq").collect()
+    assert [r["values"] for r in provider] == [None, {"ST": "5"}]
