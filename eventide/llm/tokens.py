@@ -46,21 +46,17 @@ def _byte_names() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
-def _same_classes(pattern: str) -> str:
-    """``pattern`` with letters and digits as the tokenizers library knows them.
+def _newer_characters() -> list[int]:
+    """Letters and digits of the regex module that the tokenizers library does not know yet, in order.
 
-    The regex module follows a newer Unicode version, so the characters added
-    since are taken out of its classes.
+    The two follow different Unicode versions.
     """
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    found = []
     for kind in (r"\p{L}", r"\p{N}"):
         known = "".join(regex.findall(kind, every))
-        newer = pre_tokenizers.Split(Regex(f"{kind}+"), "removed").pre_tokenize_str(known)
-        if newer:
-            # Neighbours in the text of all members need not be neighbours in Unicode.
-            members = "".join(regex.escape(c) for run, _ in newer for c in run)
-            pattern = pattern.replace(kind, f"[{kind}--[{members}]]")
-    return f"(?V1){pattern}"
+        found += [ord(c) for run, _ in pre_tokenizers.Split(Regex(f"{kind}+"), "removed").pre_tokenize_str(known) for c in run]
+    return sorted(found)
 
 
 @dataclass
@@ -68,6 +64,7 @@ class WordBpe:
     """A word-level BPE vocabulary as arrays, small enough to travel with a task."""
 
     pattern: str
+    newer: list[int]
     specials: dict[str, int]
     names: list[str]
     plain: np.ndarray
@@ -94,7 +91,8 @@ class WordBpe:
         pairs = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], np.int64)
         order = np.argsort(pairs, kind="stable")
         return cls(
-            pattern=_same_classes(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]),
+            pattern=spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
+            newer=_newer_characters(),
             specials=specials,
             names=names,
             plain=np.array([vocab[c] for c in _byte_names()], np.int32),
@@ -133,6 +131,20 @@ class WordBpe:
 
         return chunks
 
+    def splitter(self):
+        """A function from a piece to its words."""
+        plain = regex.compile(self.pattern).findall
+        if not self.newer:
+            return plain
+        codes = np.array(self.newer)
+        cuts = np.flatnonzero(np.diff(codes) > 1)
+        ranges = "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(codes[[0, *(cuts + 1)]], codes[[*cuts, -1]]))
+        classes = {rf"\p{{{kind}}}": rf"[\p{{{kind}}}--[{ranges}]]" for kind in "LN"}
+        exact = regex.compile("(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda m: classes[m[0]], self.pattern)).findall
+        unknown = frozenset(map(chr, self.newer)).isdisjoint
+        # The exact pattern is slow, and few pieces need it.
+        return lambda piece: plain(piece) if piece.isascii() or unknown(piece) else exact(piece)
+
     def _look_up(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Merge rank of neighbouring symbols; ``NO_MERGE`` if they don't merge."""
         key = a.astype(np.int64) << 32 | b
@@ -345,7 +357,7 @@ def build_lexicon(docs: DataFrame, bpe: WordBpe, text_col: str = "text", size: i
         least = r["n"]
 
     def compiled(top: pa.Table) -> pa.Table:
-        chunks, split = bpe.chunker(), regex.compile(bpe.pattern).findall
+        chunks, split = bpe.chunker(), bpe.splitter()
         pieces = (piece.decode("utf-8", "replace") for piece in top.column("piece").to_pylist())
         found = {w for piece in pieces for c in chunks(piece) if c[:1] != " " for w in split(c)}
         words = sorted(w.encode() for w in found)
@@ -366,7 +378,7 @@ def build_lexicon(docs: DataFrame, bpe: WordBpe, text_col: str = "text", size: i
 
 def encoder(bpe: WordBpe, lexicon: str) -> Callable[[pa.Array], Iterator[bytes]]:
     """A function for use in a task: the ids of each text, as little-endian 32-bit integers."""
-    chunks, words, known = bpe.chunker(), regex.compile(bpe.pattern).findall, Lexicon(SparkFiles.get(lexicon))
+    chunks, words, known = bpe.chunker(), bpe.splitter(), Lexicon(SparkFiles.get(lexicon))
     special = {f" {name}": np.array([i], "<u4").tobytes() for name, i in bpe.specials.items()}
     memo: dict[str, bytes] = dict(special)
     held = 0
