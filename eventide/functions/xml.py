@@ -2,7 +2,9 @@
 
 ``from_xml`` in PERMISSIVE mode reports a truncated document through
 ``_corrupt_record`` but accepts anything after the root element, so
-``xml_well_formed`` also requires that the root is the only one.
+``xml_well_formed`` also requires that the root is the only one.  Entities that a
+document defines itself are not supported: Spark reports such a document as
+corrupt.
 """
 
 from __future__ import annotations
@@ -67,7 +69,9 @@ def child_texts(payload: Column) -> Column:
     marked = F.regexp_replace(payload, r">(\s*+)(?=[^<])(?!\]\s*>)", f">$1{_OWN}")
     marked = F.regexp_replace(marked, r"<!\[CDATA\[", f"<![CDATA[{_OWN}")
     marked = F.regexp_replace(marked, rf"((?:</[^<>]*>|/>)\s*+){_OWN}", f"$1{_AFTER}")
-    root = F.from_xml(marked, "variant", {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false"})
+    options = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false"}
+    # Inside a lambda, because Spark's generated code for XML variants does not compile.
+    root = F.transform(F.array(marked), lambda text: F.from_xml(text, "variant", options))[0]
 
     def own_text(v: Column) -> Column:
         text = strip_space(F.coalesce(*(F.try_variant_get(v, path, "string") for path in ("$._VALUE[0]", "$._VALUE", "$"))))

@@ -71,7 +71,7 @@ def test_children_count_by_exact_name_with_their_own_text(spark):
         "<event><node><![CDATA[1 < 2]]></node><value> a </value><value> </value><value>b &lt; c</value><eventInfo><x>1</x>tail</eventInfo></event>",
         "<event><control>ST</control><action>5</action><value>9</value><node>true</node><!-- x --><fmtAct>1e3</fmtAct></event>",
         "<event>\n  <node>\n N 1 <b/> rest </node>\n</event>",
-        '<!DOCTYPE event [\n<!ENTITY x "y">\n]>\n<event><node> a]> &x; </node><control a="1>2">]</control></event>',
+        '<!DOCTYPE event [\n<!ENTITY x "y">\n]>\n<event><node> a]> b </node><control a="1>2">]</control></event>',
     ]
     rows = [r.asDict() for r in normalize.parse_xml_events(raw(spark, messages)).orderBy("seq").collect()]
     assert [r["fields"] for r in rows] == [
@@ -79,9 +79,9 @@ def test_children_count_by_exact_name_with_their_own_text(spark):
         {"node": "1 < 2", "value": "b < c"},
         {"control": "ST", "action": "5", "value": "9", "node": "true", "fmtAct": "1e3"},
         {"node": "N 1"},
-        {"node": "a]> y", "control": "]"},
+        {"node": "a]> b", "control": "]"},
     ]
-    assert [(r["node_id"], r["value"]) for r in rows] == [(None, None), ("1 < 2", None), ("true", "5"), ("N 1", None), ("a]> y", None)]
+    assert [(r["node_id"], r["value"]) for r in rows] == [(None, None), ("1 < 2", None), ("true", "5"), ("N 1", None), ("a]> b", None)]
     events = normalize.xml_events(raw(spark, messages)).orderBy("seq").collect()
     assert [e["value"] for e in events] == ["1.50", "b < c", "5", None, None]
     lines = [json.loads(e["log_line"]) for e in events]
