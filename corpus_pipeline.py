@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import jobs, mixing, near_dedup, secrets, tokens, toxicity
+from eventide.llm.components import stored
 from eventide.session import run_folder
 
 NEAR_PERCENT = 80
@@ -23,9 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose shingle sets are ``NEAR_PERCENT`` alike, that with the smallest id."""
-    dropped = near_dedup.near_duplicates(docs, percent=NEAR_PERCENT).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """Keep one row of each group whose shingle sets are ``NEAR_PERCENT`` alike.
+
+    Rows are told apart by a key of their own, so repeated rows and rows
+    without an id are compared like any others.
+    """
+    row = "_".join(["row", *docs.columns])
+    rows = stored(docs.select("*", F.monotonically_increasing_id().alias(row)), "corpus-rows")
+    dropped = near_dedup.near_duplicates(rows, id_col=row, percent=NEAR_PERCENT).filter("not kept").select(row)
+    return rows.join(dropped, row, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
