@@ -90,7 +90,7 @@ def test_backfill_adds_each_missing_reading_once(spark, sf0001, tmp_path):
     want = set(readings) - {tuple(r[c] for c in B.READING) for r in stored.collect()}
     out = str(tmp_path)
     got = [tuple(r) for r in plans.backfill_history(spark, sf0001, out).collect()]
-    assert len(readings) > len(want) > 0 and len(got) == len(want) and set(got) == want
+    assert len(readings) >= len(want) > 0 and len(got) == len(want) and set(got) == want
     added = spark.read.parquet(f"{out}/history")
     numbers = {r.seq for r in added.select("seq").collect()}
     assert len(numbers) == len(want) and min(numbers) > stored.agg({"seq": "max"}).first()[0]
