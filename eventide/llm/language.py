@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm.wordscan import ALNUM, LOWER, mix, slices
 
-NGRAM_BYTES = 5
+# Longest first; the shorter ones judge texts in which no longer one is known.
+NGRAM_BYTES = (5, 3)
 SLOTS = 1 << 21
 PROBES = 2
 SAMPLE_DOCS = 4_000
@@ -28,23 +29,21 @@ _LETTER = ALNUM.copy()
 _LETTER[0x30:0x3A] = False
 
 
-def _ngrams(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every n-gram of consecutive texts as an integer, and the row it belongs to.
+def _ngrams(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram around every letter byte of consecutive texts as an integer, and the row it belongs to.
 
-    Bytes that are no letters count as one separator; n-grams of a lone
-    separator run are left out.
+    Bytes that are no letters count as separators, and separators stand around
+    each text, so a text of one letter has an n-gram too.
     """
-    data = np.where(_LETTER[data], LOWER[data], np.uint8(0x20))
-    n = len(data) - NGRAM_BYTES + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    grams = np.zeros(n, np.uint64)
-    for k in range(NGRAM_BYTES):
-        grams = grams << np.uint64(8) | data[k : k + n]
+    half = size // 2
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    inner = data[NGRAM_BYTES // 2 : NGRAM_BYTES // 2 + n]
-    use = (row[:n] == row[NGRAM_BYTES - 1 :]) & (inner != 0x20)
-    return grams[use], row[:n][use]
+    spaced = np.full(len(data) + half * len(at), 0x20, np.uint8)
+    spaced[np.arange(len(data)) + half * (row + 1)] = np.where(_LETTER[data], LOWER[data], np.uint8(0x20))
+    middle = np.flatnonzero(spaced != 0x20)
+    grams = np.zeros(len(middle), np.uint64)
+    for k in range(-half, half + 1):
+        grams = grams << np.uint64(8) | spaced[middle + k]
+    return grams, row[_LETTER[data]]
 
 
 def _spots(grams: np.ndarray, slots: int) -> list[np.ndarray]:
@@ -61,8 +60,20 @@ class LanguageFilters:
     false_rate: np.ndarray
 
     def votes(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Corrected counts, one row per text and one column per language, and n-grams per text."""
-        grams, row = _ngrams(data, at)
+        """Corrected counts, one row per text and one column per language, and n-grams per text.
+
+        Texts that share no n-gram with any language are judged by shorter ones.
+        """
+        votes, total = self._votes(data, at, NGRAM_BYTES[0])
+        for size in NGRAM_BYTES[1:]:
+            open_rows = np.flatnonzero((total > 0) & ~votes.any(axis=1))
+            if len(open_rows):
+                texts = [data[at[k] : at[k + 1]] for k in open_rows]
+                votes[open_rows], total[open_rows] = self._votes(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), size)
+        return votes, total
+
+    def _votes(self, data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        grams, row = _ngrams(data, at, size)
         spots = _spots(grams, len(self.table))
         masks = self.table[spots[0]]
         for spot in spots[1:]:
@@ -100,12 +111,13 @@ def fit_languages(
         for batch in batches:
             names = np.array([number[x] for x in batch.column(0).to_pylist()], np.uint64)
             for low, _, data, at in slices(batch.column(1)):
-                grams, row = _ngrams(data, at)
-                keys, n = np.unique(grams | names[low + row] << np.uint64(8 * NGRAM_BYTES), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+                for size in NGRAM_BYTES:
+                    grams, row = _ngrams(data, at, size)
+                    keys, n = np.unique(grams | names[low + row] << np.uint64(8 * NGRAM_BYTES[0]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     grams = sample.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    code, gram = F.shiftright("key", 8 * NGRAM_BYTES), F.col("key").bitwiseAND(F.lit(2 ** (8 * NGRAM_BYTES) - 1))
+    code, gram = F.shiftright("key", 8 * NGRAM_BYTES[0]), F.col("key").bitwiseAND(F.lit(2 ** (8 * NGRAM_BYTES[0]) - 1))
     totals = grams.groupBy(code.alias("code")).agg(F.sum("n").alias("total"))
     shares = grams.select(code.alias("code"), gram.alias("gram"), "n").join(F.broadcast(totals), "code").withColumn("share", F.col("n") / F.col("total"))
     best = shares.groupBy("gram").agg(F.max("share").alias("best"))
@@ -125,8 +137,8 @@ def language_of(text: str | Column, filters: LanguageFilters) -> Column:
 
     ``lang`` is the language with the most corrected votes, ``und`` when the
     text is null or has no letter; ``score`` is its lead over the runner-up as
-    a share of the text's n-grams.  Texts whose n-grams are all unknown get
-    the first language with score 0.
+    a share of the text's n-grams.  Equal votes go to the first language by
+    name, and so do, with score 0, texts whose n-grams are all unknown.
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")

@@ -36,6 +36,35 @@ SAMPLE_DOCS = 2_000
 _SPAN = "struct<start: bigint, kind_no: int, end: bigint, kind: string, value: string>"
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column], neutral: Column) -> Column:
+    """Every element combined with all before it.
+
+    Each pass combines elements twice as far apart, so n elements take n log n
+    steps; appending results one by one would copy the array for each of them.
+    """
+
+    def double(so_far: Column, k: Column) -> Column:
+        earlier = F.slice(F.concat(F.array_repeat(neutral, F.pow(F.lit(2), k).cast("int")), so_far), F.lit(1), F.size(so_far))
+        return F.zip_with(so_far, earlier, combine)
+
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    return F.aggregate(passes, values, double)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _larger(x: Column, y: Column) -> Column:
+    return F.greatest(x, y)
+
+
+def _before(running: Column, neutral: Column) -> Column:
+    """Running results of the elements before each one."""
+    return F.slice(F.concat(F.array(neutral), running), F.lit(1), F.size(running))
+
+
 def _matches(text: Column, kind: str, number: int, pattern: str, group: int, least: int) -> Column:
     """Spans of one pattern, leftmost and non-overlapping, in code points.
 
@@ -45,19 +74,23 @@ def _matches(text: Column, kind: str, number: int, pattern: str, group: int, lea
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     gaps = F.split(text, pattern, -1)
-    pieces = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value"))
     none = F.array().cast(f"array<{_SPAN}>")
 
-    def step(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + F.char_length(piece["gap"])
-        end = start + F.coalesce(F.char_length(piece["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind_no"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        good = F.char_length(piece["value"]) >= least
-        found = F.when(good, F.concat(so_far["found"], F.array(span.cast(_SPAN)))).otherwise(so_far["found"])
-        return F.struct(end.cast("long").alias("at"), found.alias("found"))
+    def measured(piece: Column) -> Column:
+        return F.struct(F.char_length(piece["gap"]).cast("long").alias("gap"), F.char_length(piece["hit"]).cast("long").alias("hit"), piece["value"].alias("value"))
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pieces, begin, step, lambda s: s["found"])).otherwise(none)
+    def spans(pieces: Column) -> Column:
+        ends = _running(F.transform(pieces, lambda p: p["gap"] + p["hit"]), lambda x, y: x + y, F.lit(0).cast("long"))
+        found = F.zip_with(
+            pieces,
+            ends,
+            lambda p, end: F.struct((end - p["hit"]).alias("start"), F.lit(number).alias("kind_no"), end.alias("end"), F.lit(kind).alias("kind"), p["value"].alias("value")),
+        )
+        return F.filter(found, lambda s: F.char_length(s["value"]) >= least).cast(f"array<{_SPAN}>")
+
+    # The text after the last match has no match of its own.
+    pieces = F.filter(F.transform(F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value")), measured), lambda p: p["hit"].isNotNull())
+    return F.when(F.regexp_like(text, F.lit(pattern)), _with(pieces, spans)).otherwise(none)
 
 
 def base_spans(text: Column) -> Column:
@@ -169,7 +202,7 @@ def random_spans(text: Column, margin: list[float], least: float = MIN_MARGIN) -
         codes = F.transform(F.split(value, ""), F.ascii)
         last = F.char_length(value) - 1
         steps = F.zip_with(F.slice(codes, 1, last), F.slice(codes, 2, last), lambda a, b: F.coalesce(F.get(table, a * 128 + b), F.lit(0.0)))
-        return F.get(F.transform(F.array(steps), best_stretch), F.lit(0))
+        return _with(steps, best_stretch)
 
     found = _matches(text, RANDOM, len(PATTERNS), CANDIDATE, 0, STRETCH)
     return F.filter(found, lambda s: surplus(s["value"]) >= least)
@@ -185,8 +218,20 @@ def find_secrets(docs: DataFrame, margin: list[float], text_col: str = "text", b
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = docs.withColumn(base, base_spans(text)).withColumn(spans, random_spans(text, margin))
-    apart = F.filter(spans, lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.withColumn(spans, F.when(F.size(spans) > 0, F.array_sort(F.concat(F.col(base), apart))).otherwise(F.col(base)))
+    both = _with(F.array_sort(F.concat(F.col(base), F.col(spans))), _without_repeats)
+    return found.withColumn(spans, F.when(F.size(spans) > 0, both).otherwise(F.col(base)))
+
+
+def _without_repeats(ordered: Column) -> Column:
+    """Ordered spans without the random-looking ones that overlap a pattern's span."""
+    none, far = F.lit(-1).cast("long"), F.lit(2**62).cast("long")
+    fixed = lambda s: s["kind_no"] < len(PATTERNS)
+    ends = F.transform(ordered, lambda s: F.when(fixed(s), s["end"]).otherwise(none))
+    starts = F.reverse(F.transform(ordered, lambda s: F.when(fixed(s), s["start"]).otherwise(far)))
+    last_end, next_start = _running(ends, _larger, none), F.reverse(_running(starts, lambda x, y: F.least(x, y), far))
+    around = F.arrays_zip(ordered.alias("span"), last_end.alias("last_end"), next_start.alias("next_start"))
+    kept = F.filter(around, lambda a: fixed(a["span"]) | ((a["last_end"] <= a["span"]["start"]) & (a["next_start"] >= a["span"]["end"])))
+    return F.transform(kept, lambda a: a["span"])
 
 
 def span_text(spans: str) -> Column:
@@ -195,15 +240,22 @@ def span_text(spans: str) -> Column:
 
 
 def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans become one."""
+    """The text with every span replaced by ``mark``; overlapping spans become one.
 
-    def step(so_far: Column, span: Column) -> Column:
-        fresh = span["start"] >= so_far["at"]
-        between = F.substring(F.col(text), (so_far["at"] + 1).cast("int"), F.greatest(span["start"] - so_far["at"], F.lit(0)).cast("int"))
-        return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"), F.when(fresh, F.concat(so_far["out"], between, F.lit(mark))).otherwise(so_far["out"]).alias("out")
-        )
+    Pieces are cut from an encoding of four bytes a character, where a position
+    is found without counting characters from the start.
+    """
+    zero = F.lit(0).cast("long")
+
+    def cut(wide: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.substring(wide, (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")), "UTF-32")
+
+    def rebuilt(known: Column) -> Column:
+        wide, ends = known["wide"], known["ends"]
+        pieces = F.zip_with(spans, _before(ends, zero), lambda s, at: F.when(s["start"] >= at, F.concat(cut(wide, at, s["start"]), F.lit(mark))).otherwise(F.lit("")))
+        tail = cut(wide, F.element_at(ends, -1), (F.octet_length(wide) / 4).cast("long"))
+        return F.concat(F.array_join(pieces, ""), tail)
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = lambda s: F.concat(s["out"], F.substring(F.col(text), (s["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(F.col(text))
+    ends = _running(F.transform(spans, lambda s: s["end"]), _larger, zero)
+    known = F.struct(F.encode(F.col(text), "UTF-32").alias("wide"), ends.alias("ends"))
+    return F.when(F.size(spans) > 0, _with(known, rebuilt)).otherwise(F.col(text))
