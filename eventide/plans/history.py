@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from eventide.operators import analysis as A
 from eventide.operators import backfill as B
+from eventide.operators import context as C
 from eventide.operators import filters as Fi
 from eventide.operators import history as H
 from eventide.operators import normalize as N
 from eventide.operators import outliers as O
 from eventide.operators import records as R
 from eventide.operators import usage as U
+from eventide.operators.demand import peak_demand as demand
 from eventide.operators.util import durable, numbered
 from eventide.schemas import HISTORY_COLUMNS, PROPERTY_DEFINITIONS, PROPERTY_HISTORY
 from eventide.session import run_folder
@@ -268,3 +270,18 @@ def history_gaps(spark: SparkSession, data_dir: str, factor: float = 5.0, min_in
 def node_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node, property and UTC hour: counts and min, max and mean value, for dashboards."""
     return A.hourly_rollup(_history(spark, data_dir))
+
+
+def peak_demand(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END, minutes: int = 15) -> DataFrame:
+    """Highest and mean combined power draw of all meters per quarter hour, to foresee peak charges."""
+    return demand(_history(spark, data_dir), start, end, minutes)
+
+
+def reading_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading with the state of its device just before it, as input for outlier models."""
+    return C.reading_context(_history(spark, data_dir))
+
+
+def daily_pattern_scores(spark: SparkSession, data_dir: str, learn_until="2026-03-22T00:00:00Z", min_history: int = 5, k: float = 3.0) -> DataFrame:
+    """New readings scored against the daily pattern that each series showed before a date."""
+    return C.daily_pattern_scores(_history(spark, data_dir), read_table(spark, data_dir, "device_logs"), learn_until, min_history, k)

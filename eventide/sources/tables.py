@@ -51,7 +51,12 @@ def read_raw_events(
     """
     if not streaming:
         return spread_narrow_scan(spark.read.schema(schemas.RAW_EVENTS).parquet(path))
-    reader = spark.readStream.schema(schemas.RAW_EVENTS)
+    return stream_table(spark, path, schemas.RAW_EVENTS, max_files_per_trigger)
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a file stream: its files so far, then those that arrive."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if not is_directory(spark, path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import normalize as N
 from eventide.plans import ingest as I
 from eventide.sources import read_raw_events, read_table
+from eventide.streaming import jobs
 from eventide.streaming import pipelines as P
 
 
@@ -161,3 +162,31 @@ def test_definitions_survive_restarts_and_readers_see_whole_versions(spark, tmp_
         if batch < KEEP_VERSIONS:
             assert first.count() == 4
     assert len(list((tmp_path / "long" / "definitions").glob("version-*"))) == KEEP_VERSIONS
+
+
+def test_archive_of_many_batches_equals_one_count_of_lines(spark, sf0001, tmp_path):
+    stored = read_table(spark, sf0001, "log_lines").filter("log = 'event'")
+    # Made-up lines: other date forms, and texts that are no event.
+    odd = [('{"timestamp":"2026-03-05 23:30:00-02:00"}', dt.date(2026, 3, 6)), ('{"timestamp":20260305}', None), ('{"a":1}', None), ("", "bad"), ("[1]", "bad"), (None, "bad")]
+    lines = stored.unionByName(spark.createDataFrame([(-k - 1, "event", text) for k, (text, _) in enumerate(odd)], "line_id long, log string, line string")).cache()
+    landing = f"{tmp_path}/in/log_lines.parquet"
+    want = {}
+    for r in lines.collect():
+        want.setdefault(r.line, []).append(r.line_id)
+    # Every line lands twice, over 20 files; the job stops half-way and starts again.
+    lines.repartition(10, "line_id").write.parquet(landing)
+    run = lambda: jobs.event_archive_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", max_files_per_trigger=1)
+    first = {r.line: r.copies for r in run().collect()}
+    assert first == {text: len(ids) for text, ids in want.items() if text in first} and len(first) > 50
+    lines.withColumn("line_id", F.col("line_id") + 10**6).repartition(10, "line_id").write.mode("append").parquet(landing)
+    got = {r.line: r for r in run().collect()}
+    quarantined = {r.line for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()}
+    assert got.keys() | quarantined == want.keys() and not got.keys() & quarantined and {"", "[1]", None} <= quarantined
+    assert all((r.line_id, r.copies) == (min(want[text]), 2 * len(want[text])) for text, r in got.items())
+    assert all(got[text].event_date == day for text, day in odd if day != "bad")
+    archive = P.event_archive(spark, f"{tmp_path}/out")
+    segments = archive.segments()
+    assert segments[:2] == [(0, 7), (8, 15)] and [k for low, high in segments for k in range(low, high + 1)] == list(range(segments[-1][1] + 1))
+    # A replayed batch changes nothing.
+    P.archive_events_fn(spark, f"{tmp_path}/out")(lines, segments[-1][1])
+    assert archive.read().count() == len(got)
