@@ -71,8 +71,18 @@ def history_predicate(
 
 
 def filter_history(history: DataFrame, nodes=None, properties=None, start=None, end=None) -> DataFrame:
-    """History rows meeting every given condition, unchanged."""
-    return history.filter(history_predicate(nodes, properties, start, end))
+    """History rows meeting every given condition, unchanged.
+
+    A table stored by date, with its ``event_date`` column, is read only for the
+    days between ``start`` and ``end``.
+    """
+    found = history.filter(history_predicate(nodes, properties, start, end))
+    if "event_date" in history.columns:
+        if start is not None:
+            found = found.filter(F.col("event_date") >= F.lit(to_instant(start).date()))
+        if end is not None:
+            found = found.filter(F.col("event_date") <= F.lit(to_instant(end).date()))
+    return found
 
 
 def anomaly_verdict(value: Column, threshold: float = 1000.0, score: int = 95) -> tuple[Column, Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.times import utc_day
 from eventide.functions.xml import escape_text
-from eventide.operators.filters import history_predicate
+from eventide.operators.filters import filter_history, history_predicate
 from eventide.operators.util import epoch_micros, to_instant
 from eventide.schemas import HISTORY_COLUMNS
 
@@ -115,7 +115,7 @@ def query_history(
     """
     order, start_i, end_i = validate_history_request(sort, start, end, limit)
     series_rows = history.filter(history_predicate(nodes, properties))
-    rows = series_rows.filter(history_predicate(start=start_i, end=end_i))
+    rows = filter_history(series_rows, start=start_i, end=end_i)
     bounds = boundary_rows(
         series_rows,
         start_i if one_before else None,

@@ -79,3 +79,18 @@ def test_per_series_results_avoid_whole_series_windows(spark, sf0001):
     # Windows over the readings themselves are cut by time chunk; only the
     # small per-chunk table is windowed by series alone.
     assert row_windows and all("_chunk" in line.rsplit("windowspecdefinition", 1)[-1] for line in row_windows)
+
+
+def test_time_range_reads_only_its_days(spark, sf0001, tmp_path):
+    from eventide.operators.history import query_history
+    from eventide.sinks.writers import write_history
+
+    history, definitions = read_table(spark, sf0001, "property_history"), read_table(spark, sf0001, "property_definitions")
+    write_history(history, str(tmp_path / "history"))
+    by_date = spark.read.parquet(str(tmp_path / "history"))
+    bounds = {"start": "2026-03-09T23:30:00-02:00", "end": "2026-03-12T00:00:00Z"}
+    found = query_history(by_date, definitions, **bounds)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0] and "2026-03-10" in plan
+    want = query_history(history, definitions, **bounds)
+    assert [r.seq for r in found.collect()] == [r.seq for r in want.collect()] != []
