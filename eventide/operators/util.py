@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,11 @@ def epoch_micros(value) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def slot_of(at: Column, length: int) -> Column:
+    """The number of the stretch of ``length`` that ``at`` (a whole number) lies in, rounded down."""
+    return ((at - F.pmod(at, F.lit(length))) / length).cast("long")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
 

@@ -18,9 +18,11 @@ from eventide.operators import filters as Fi
 from eventide.operators import history as H
 from eventide.operators import normalize as N
 from eventide.operators import outliers as O
+from eventide.operators import patterns as P
 from eventide.operators import records as R
 from eventide.operators import usage as U
 from eventide.operators.demand import peak_demand as demand
+from eventide.operators.forecast import usage_forecast as forecast
 from eventide.operators.util import durable, numbered
 from eventide.schemas import HISTORY_COLUMNS, PROPERTY_DEFINITIONS, PROPERTY_HISTORY
 from eventide.session import run_folder
@@ -285,3 +287,18 @@ def reading_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_pattern_scores(spark: SparkSession, data_dir: str, learn_until="2026-03-22T00:00:00Z", min_history: int = 5, k: float = 3.0) -> DataFrame:
     """New readings scored against the daily pattern that each series showed before a date."""
     return C.daily_pattern_scores(_history(spark, data_dir), read_table(spark, data_dir, "device_logs"), learn_until, min_history, k)
+
+
+def usage_forecast(spark: SparkSession, data_dir: str, as_of=WINDOW_END) -> DataFrame:
+    """Each meter's power use in the next 24 hours, by the forecast that did best on its last week."""
+    return forecast(_history(spark, data_dir), as_of)
+
+
+def behaviour_shift(spark: SparkSession, data_dir: str, split="2026-03-16T00:00:00Z", min_readings: int = 10) -> DataFrame:
+    """Series whose values as a whole moved between two periods, such as drifting sensors."""
+    return P.behaviour_shift(_history(spark, data_dir), split, min_readings)
+
+
+def follow_up_patterns(spark: SparkSession, data_dir: str, minutes: float = 5) -> DataFrame:
+    """Properties of a device that change soon after one another, and how much more often than by chance."""
+    return P.follow_up_patterns(_history(spark, data_dir), minutes)

@@ -61,3 +61,6 @@ CALLBACK_RECORD = (
     "source STRING, node_id STRING, control STRING, value STRING, name STRING, "
     "action STRING, event_time_ms BIGINT"
 )
+INCIDENTS = (
+    "seq BIGINT, node_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, alerts BIGINT, peak_value DOUBLE"
+)
