@@ -23,6 +23,7 @@ from eventide.llm.vectors import by_length, k_means, matrix, nearest, sample_mat
 LIST_ROWS = 1_000
 MAX_LISTS = 1_024
 BLOCK_ROWS = 4_000
+BLOCK_QUERIES = 8_000
 COLUMNS = 16
 CAUTION = 2.1
 ROUNDING = 1e-12
@@ -89,7 +90,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
 
     Lists and the number of probed ones are fitted on a bounded sample, with
     probing deep enough for nearly all neighbours in the sample; every vector
-    is indexed.  Long lists are split into blocks, so no task holds a whole one.
+    is indexed.  Long lists and the queries that probe them are split into blocks,
+    so no task holds all of either.
     """
     spark = vectors.sparkSession
     usable = valid_vectors(vectors, id_col, vec_col)
@@ -123,10 +125,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
 
     indexed = stored(usable.select("id", "vec", F.size("vec").alias("width"), home("vec").alias("list")), "neighbour-lists")
     blocks = indexed.groupBy("width", "list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    candidates = indexed.join(F.broadcast(blocks), ["width", "list"]).withColumn("block", F.pmod(F.hash("id"), F.col("blocks"))).drop("blocks")
     asking = valid_vectors(queries, id_col, vec_col).dropDuplicates(["id"])
-    asked = asking.select("id", "vec", F.size("vec").alias("width"), F.explode(probed("vec")).alias("list")).join(F.broadcast(blocks), ["width", "list"])
-    asked = asked.select("width", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vec")
+    asked = stored(asking.select("id", "vec", F.size("vec").alias("width"), F.explode(probed("vec")).alias("list")), "neighbour-queries")
+    # Both sides of a list are dealt into blocks, and each pair of blocks is one group.
+    turns = asked.groupBy("width", "list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
+    sizes = F.broadcast(blocks.join(turns, ["width", "list"]))
+    deal = lambda n: F.pmod(F.hash("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    candidates = indexed.join(sizes, ["width", "list"]).select("width", "list", deal("blocks").alias("block"), every("turns").alias("turn"), "id", "vec")
+    asked = asked.join(sizes, ["width", "list"]).select("width", "list", every("blocks").alias("block"), deal("turns").alias("turn"), "id", "vec")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
@@ -142,7 +149,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         a, b, c = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table({"query_id": pa.array(a, pa.int64()), "vec_id": pa.array(b, pa.int64()), "score": pa.array(c, pa.float64())})
 
-    found = candidates.groupBy("width", "list", "block").cogroup(asked.groupBy("width", "list", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
+    group = ["width", "list", "block", "turn"]
+    found = candidates.groupBy(*group).cogroup(asked.groupBy(*group)).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     distinct = found.filter("query_id != vec_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return distinct.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

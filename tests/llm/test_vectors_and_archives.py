@@ -20,7 +20,11 @@ def vectors(spark):
     return spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
 
 
-def test_neighbours_recall_and_order(vectors):
+@pytest.mark.parametrize("list_rows, block_rows, block_queries", [(1_000, 4_000, 8_000), (60, 40, 3)])
+def test_neighbours_recall_and_order(vectors, monkeypatch, list_rows, block_rows, block_queries):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", list_rows)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", block_queries)
     table = {r.vec_id: np.array(r.embedding) for r in vectors.filter("vec_id < 700 or vec_id = 704").collect()}
     got = {}
     for r in neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0")).orderBy("query_id", "rank").collect():
