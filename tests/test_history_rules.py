@@ -130,6 +130,14 @@ def test_adaptive_pages_match_brute_force(spark, sf0001):
         assert sorted((r.s, r.e, r.row_count) for r in rows) == want, node
 
 
+def test_adaptive_pages_do_not_copy_readings_for_each_halving(spark, sf0001, capsys):
+    from eventide.sources import read_table
+
+    history = read_table(spark, sf0001, "property_history")
+    H.adaptive_pages(history, "2026-03-01T00:00:00Z", "2026-03-31T00:00:00Z", max_rows=400).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_adaptive_pages_deep_splits_and_empty_halves(spark):
     from eventide.operators.util import epoch_micros
 
