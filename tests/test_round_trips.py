@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,18 @@ def test_history_document_reads_back_to_its_rows(spark, sf001):
         assert (g[-1] is None and w[-1] is None) or math.isclose(g[-1], w[-1], rel_tol=1e-12)
 
 
+def test_returned_log_lines_are_the_written_ones(spark, tmp_path):
+    # Made-up events whose texts differ each time they are computed.
+    text = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    fields = ("source", "node_id", "control", "value", "fmt_name", "fmt_act", "log_line")
+    events = spark.range(5).select(F.col("id").alias("seq"), F.lit(1).cast("long").alias("event_time_ms"), *(text().alias(c) for c in fields))
+    for write in (W.write_event_log, W.write_callback_log):
+        path = str(tmp_path / write.__name__)
+        returned = write(events, path).collect()
+        assert sorted(r.seq for r in returned) == [0, 1, 2, 3, 4]
+        assert sorted(r.line for r in returned) == sorted(r.value for r in spark.read.text(path).collect())
+
+
 def test_logs_read_back_to_the_events(spark, sf001, tmp_path):
     raw = read_table(spark, sf001, "raw_events")
     events = N.normalize_events(raw, ("xml", "provider"))
