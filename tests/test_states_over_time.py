@@ -144,6 +144,12 @@ def read_documents(found):
                 yield r, (node.get("id"), prop.get("id"), prop.get("name"), event.get("timestamp"), value.get("uom"), text.get("scaled"), text.get("formatted"))
 
 
+def test_paged_documents_do_not_copy_readings_for_each_halving(spark, sf0001, capsys):
+    history, definitions = read_table(spark, sf0001, "property_history"), read_table(spark, sf0001, "property_definitions")
+    H.page_documents(history, definitions, "2026-03-01T00:00:00Z", "2026-03-31T00:00:00Z", max_rows=400).explain()
+    assert "posexplode" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("max_rows", [5000, 20])
 def test_paged_documents_hold_every_row_once(spark, sf0001, max_rows):
     start, end = dt.datetime(2026, 3, 3), dt.datetime(2026, 3, 28)
