@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import math
 import random
 import xml.etree.ElementTree as ET
 
@@ -9,6 +10,8 @@ import pytest
 
 from eventide.operators import backfill as B
 from eventide.operators import history as H
+from eventide.operators import util
+from eventide.operators.filters import filter_history
 from eventide.operators.outages import OUTAGE_CODES, outages
 from eventide.operators.usage import daily_usage
 from eventide.plans import history as plans
@@ -150,6 +153,17 @@ def test_paged_documents_do_not_copy_readings_for_each_halving(spark, sf0001, ca
     assert "posexplode" not in capsys.readouterr().out
 
 
+def test_paged_documents_spread_over_tasks_by_number_of_rows(spark, sf0001, monkeypatch):
+    history, definitions = read_table(spark, sf0001, "property_history"), read_table(spark, sf0001, "property_definitions")
+    bounds = {"start": "2026-03-01T00:00:00Z", "end": "2026-03-31T00:00:00Z", "max_rows": 50}
+    want = H.page_documents(history, definitions, **bounds).collect()
+    monkeypatch.setattr(util, "ROWS_PER_TASK", 100)
+    found = H.page_documents(history, definitions, **bounds)
+    stored = filter_history(history, start=bounds["start"], end=bounds["end"]).count()
+    assert found.rdd.getNumPartitions() == math.ceil(stored / 100) > 8
+    assert sorted(found.collect()) == sorted(want)
+
+
 @pytest.mark.parametrize("max_rows", [5000, 20])
 def test_paged_documents_hold_every_row_once(spark, sf0001, max_rows):
     start, end = dt.datetime(2026, 3, 3), dt.datetime(2026, 3, 28)
